@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
-from shoplens.operators import retention
+from shoplens.operators import retention, sales
 from shoplens.plans.store import Store
 from shoplens.sources.clean import DATA_START
 
@@ -99,3 +99,88 @@ def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue of first-time buyers, returning customers and guests."""
     return retention.new_vs_returning_revenue(Store(spark, data_dir).orders, AS_OF,
                                               FIRST_MONTH, LAST_MONTH)
+
+
+# Sales and stagnation ---------------------------------------------------------
+
+def _kpis(store: Store) -> DataFrame:
+    return sales.sales_kpis(store.orders, FIRST_MONTH, LAST_MONTH)
+
+
+def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, orders, buyers, average order value and per-buyer figures."""
+    return _kpis(Store(spark, data_dir))
+
+
+def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-on-month and year-on-year growth with a three-month trailing mean."""
+    return sales.sales_growth(_kpis(Store(spark, data_dir)))
+
+
+def stagnation_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least three months in which trailing-year revenue grew at most 1%."""
+    return sales.stagnation_periods(_kpis(Store(spark, data_dir)), 12, 0.01, 3)
+
+
+def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue change split into buyer, frequency and order-value effects."""
+    return sales.revenue_drivers(Store(spark, data_dir).orders, FIRST_MONTH, LAST_MONTH)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue change explained by new, returning, growing, shrinking and lost customers."""
+    return sales.revenue_bridge(Store(spark, data_dir).orders, AS_OF,
+                                dt.date(2022, 2, 1), LAST_MONTH)
+
+
+def sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue, units and orders by category and brand with subtotals."""
+    return sales.sales_breakdown(Store(spark, data_dir).valid_lines())
+
+
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue change from 2023 to 2024 split into volume, mix, price, new and lost items."""
+    return sales.price_volume_mix(
+        Store(spark, data_dir).valid_lines(),
+        (dt.date(2023, 1, 1), dt.date(2024, 1, 1)), (dt.date(2024, 1, 1), dt.date(2025, 1, 1)),
+        "category")
+
+
+def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed A, B or C by cumulative share of net revenue."""
+    return sales.abc_classes(Store(spark, data_dir).valid_lines(), "product_id", (0.8, 0.95))
+
+
+def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal index per calendar month, to tell a seasonal dip from a stall."""
+    return sales.seasonality(_kpis(Store(spark, data_dir)))
+
+
+def stagnation_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer, frequency and order-value effects and the worst category for each stall."""
+    store = Store(spark, data_dir)
+    runs = sales.stagnation_periods(_kpis(store), 12, 0.01, 3)
+    return sales.stagnation_diagnosis(runs, store.orders, store.valid_lines(), 12)
+
+
+def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose revenue departs more than three standard deviations from the last four weeks."""
+    return sales.revenue_anomalies(Store(spark, data_dir).orders, DATA_START,
+                                   dt.date(2024, 12, 31), 28, 3.0)
+
+
+def brand_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands ranked by their change in net sales from 2023 to 2024."""
+    return sales.brand_growth_ranking(Store(spark, data_dir).valid_lines(), 2023, 2024)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders contain each number of units."""
+    return sales.basket_size_distribution(Store(spark, data_dir).valid_lines())
+
+
+def net_sales_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net sales, refunds by order month, and net after refunds."""
+    store = Store(spark, data_dir)
+    return sales.net_sales_after_returns(store.valid_lines(), store.raw("return_requests"),
+                                         store.orders, FIRST_MONTH, LAST_MONTH)

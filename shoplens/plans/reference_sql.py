@@ -15,7 +15,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Shared views in definition order; later ones may use earlier ones.
-SHARED_VIEWS = ("valid_events", "valid_lines", "purchase_days", "sessions", "order_status")
+SHARED_VIEWS = ("valid_events", "valid_lines", "purchase_days", "monthly_kpis", "sessions",
+                "order_status")
 
 
 def _read(name: str) -> str:
