@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
-from shoplens.operators import retention, sales
+from shoplens.operators import attribution, behavior, retention, sales
 from shoplens.plans.store import Store
 from shoplens.sources.clean import DATA_START
 
@@ -184,3 +184,97 @@ def net_sales_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     return sales.net_sales_after_returns(store.valid_lines(), store.raw("return_requests"),
                                          store.orders, FIRST_MONTH, LAST_MONTH)
+
+
+# Behaviour -------------------------------------------------------------------
+
+def _sessions(store: Store) -> DataFrame:
+    return behavior.sessionize(store.valid_events(), 1800)
+
+
+def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid event with its visitor's visit number (30-minute inactivity gap)."""
+    return _sessions(Store(spark, data_dir)).select(
+        "event_id", "visitor_id", "event_time", "event_type", "session_no")
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit: start, end, length, events, entry, exit, bounce and conversion."""
+    return behavior.session_summary(_sessions(Store(spark, data_dir)))
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active visitors per day with stickiness."""
+    return behavior.active_users(Store(spark, data_dir).valid_events(), DATA_START,
+                                 dt.date(2024, 12, 31))
+
+
+def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and visitors by weekday and hour of day."""
+    return behavior.activity_heatmap(Store(spark, data_dir).valid_events())
+
+
+FUNNEL_STEPS = ("product_view", "add_to_cart", "begin_checkout", "purchase")
+
+
+def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product view to add to cart, checkout and purchase within 24 hours of entry."""
+    return behavior.funnel(Store(spark, data_dir).valid_events(), FUNNEL_STEPS, 24 * 3600)
+
+
+def transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each event type follows another within a visit."""
+    return behavior.transitions(_sessions(Store(spark, data_dir)))
+
+
+def top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most common opening paths (first three event types) of visits."""
+    return behavior.top_paths(_sessions(Store(spark, data_dir)), 3, 20)
+
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of visits with an add to cart that end without a later purchase, by device."""
+    return behavior.cart_abandonment(_sessions(Store(spark, data_dir)))
+
+
+def bot_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawler visitors by declared user agent, with their share of events."""
+    return behavior.bot_visitors(Store(spark, data_dir).valid_events(), "bot")
+
+
+def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product views, viewers, add-to-carts, units sold and view-to-cart rate."""
+    store = Store(spark, data_dir)
+    return behavior.product_conversion(store.valid_events(), store.valid_lines())
+
+
+def top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty most searched normalised terms."""
+    return behavior.top_search_terms(Store(spark, data_dir).valid_events(), 50)
+
+
+def device_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit conversion, bounce and median duration by device."""
+    return behavior.device_conversion(session_summary(spark, data_dir))
+
+
+def source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, conversion and bounce by the marketing source that started the visit."""
+    return behavior.source_conversion(session_summary(spark, data_dir))
+
+
+def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase event with the visitor's latest touch within 24 hours before it."""
+    return attribution.attribute_conversions(Store(spark, data_dir).valid_events(), 86400)
+
+
+def last_touch_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web and app order revenue credited to the source of the last touch within 24 hours."""
+    store = Store(spark, data_dir)
+    return attribution.last_touch_channel_revenue(store.valid_events(), store.orders, 86400)
+
+
+def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked order revenue shared equally among touches in the seven days before purchase."""
+    store = Store(spark, data_dir)
+    return attribution.linear_touch_attribution(store.valid_events(), store.orders, 7)
