@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
-from shoplens.operators import attribution, behavior, retention, sales
+from shoplens.operators import attribution, behavior, promotion, retention, sales
 from shoplens.plans.store import Store
 from shoplens.sources.clean import DATA_START
 
@@ -278,3 +278,60 @@ def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked order revenue shared equally among touches in the seven days before purchase."""
     store = Store(spark, data_dir)
     return attribution.linear_touch_attribution(store.valid_events(), store.orders, 7)
+
+
+# Promotions ------------------------------------------------------------------
+
+def discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and accepted returns by depth of discount."""
+    store = Store(spark, data_dir)
+    return promotion.discount_bands(store.valid_lines(), store.raw("return_requests"))
+
+
+def detect_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand campaigns inferred from runs of weeks with deep gross-weighted discounts."""
+    return promotion.detect_promotions(Store(spark, data_dir).valid_lines(), AS_OF, 0.15, 2)
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental revenue and lift of finished brand campaigns against control brands."""
+    store = Store(spark, data_dir)
+    return promotion.promotion_lift(store.valid_lines(), store.raw("promotions"), AS_OF,
+                                    DATA_START)
+
+
+def promo_halo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Competing brands' sales in the promoted categories, during versus before a campaign."""
+    store = Store(spark, data_dir)
+    return promotion.promo_halo(store.valid_lines(), store.raw("promotions"),
+                                store.raw("products"), AS_OF, DATA_START)
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand slope of log monthly units on log net unit price."""
+    return promotion.price_elasticity(Store(spark, data_dir).valid_lines(), ("brand",), 3)
+
+
+def discount_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers labelled full-price, mixed or deal seeker by discounted share of spend."""
+    return promotion.discount_dependence(Store(spark, data_dir).valid_lines(), 0.05, (0.25, 0.75))
+
+
+DISCOUNT_CANDIDATES = tuple(round(i * 0.05, 2) for i in range(11))
+
+
+def best_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand the discount with the highest modelled profit given its elasticity."""
+    return promotion.best_discount(price_elasticity(spark, data_dir), DISCOUNT_CANDIDATES, 0.4)
+
+
+def coupon_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers, revenue and discount per coupon code."""
+    store = Store(spark, data_dir)
+    return promotion.coupon_performance(store.orders, store.raw("promotions"))
+
+
+def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each calendar campaign sold: lines, units, money, orders and buyers."""
+    store = Store(spark, data_dir)
+    return promotion.campaign_results(store.valid_lines(), store.raw("promotions"))
