@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
-from shoplens.operators import attribution, behavior, promotion, retention, sales
+from shoplens.operators import attribution, behavior, orders, promotion, retention, sales
 from shoplens.plans.store import Store
 from shoplens.sources.clean import DATA_START
 
@@ -335,3 +335,47 @@ def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each calendar campaign sold: lines, units, money, orders and buyers."""
     store = Store(spark, data_dir)
     return promotion.campaign_results(store.valid_lines(), store.raw("promotions"))
+
+
+# Orders, fulfilment and returns --------------------------------------------------
+
+STATUS_MOMENT = dt.datetime(2024, 7, 1)
+
+
+def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status of every order with the time of each milestone."""
+    store = Store(spark, data_dir)
+    return orders.merge_order_updates(store.orders, store.raw("order_updates"))[0]
+
+
+def order_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's status as it stood at 2024-07-01 00:00."""
+    store = Store(spark, data_dir)
+    return orders.order_status_as_of(store.orders, store.raw("order_updates"), STATUS_MOMENT)
+
+
+def fulfillment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median hours to ship and in transit, and 90th percentile to delivery."""
+    store = Store(spark, data_dir)
+    status = orders.merge_order_updates(store.orders, store.raw("order_updates"))[0]
+    return orders.fulfillment_times(store.orders, status, FIRST_MONTH, LAST_MONTH)
+
+
+def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders cancelled by order month and payment method."""
+    store = Store(spark, data_dir)
+    return orders.cancellation_rates(store.orders, store.raw("order_updates"))
+
+
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return rate, refunds and top return reason per product category."""
+    store = Store(spark, data_dir)
+    return orders.return_rates(store.valid_lines(), store.raw("return_requests"),
+                               store.raw("products"))
+
+
+def purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked purchase events against recorded web and app orders per month."""
+    store = Store(spark, data_dir)
+    return orders.purchase_reconciliation(store.valid_events(), store.orders, FIRST_MONTH,
+                                          LAST_MONTH)
