@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
-from shoplens.operators import attribution, behavior, orders, promotion, retention, sales
+from shoplens.operators import (
+    attribution, behavior, customers, orders, promotion, retention, sales,
+)
 from shoplens.plans.store import Store
 from shoplens.sources.clean import DATA_START
 
@@ -379,3 +381,62 @@ def purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     return orders.purchase_reconciliation(store.valid_events(), store.orders, FIRST_MONTH,
                                           LAST_MONTH)
+
+
+# Customers --------------------------------------------------------------------
+
+def _profile_feed(store: Store):
+    return customers.split_profile_updates(store.raw("shoppers"), store.raw("shopper_updates"))
+
+
+def shopper_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of e-mail, city, loyalty tier and marketing opt-in per customer."""
+    store = Store(spark, data_dir)
+    good, _ = _profile_feed(store)
+    return customers.shopper_history(store.raw("shoppers"), good).select(
+        *customers.HISTORY_COLUMNS)
+
+
+def shopper_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current profile of every open account."""
+    store = Store(spark, data_dir)
+    good, _ = _profile_feed(store)
+    return customers.shopper_current(store.raw("shoppers"), good)
+
+
+def shopper_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts sharing an e-mail address and the primary account of each person."""
+    return customers.shopper_dedup(Store(spark, data_dir).raw("shoppers"))
+
+
+def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor cookies and customer accounts linked into persons."""
+    store = Store(spark, data_dir)
+    return customers.identity_stitching(store.valid_events(), store.orders)
+
+
+def customer_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer profile: orders, revenue, returns, refunds, web activity, top brand."""
+    store = Store(spark, data_dir)
+    return customers.customer_profiles(store.raw("shoppers"), store.orders, store.valid_lines(),
+                                       store.raw("return_requests"), store.valid_events())
+
+
+def sales_by_loyalty_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and buyers by the loyalty tier held at the moment of ordering."""
+    store = Store(spark, data_dir)
+    good, _ = _profile_feed(store)
+    history = customers.shopper_history(store.raw("shoppers"), good)
+    return customers.sales_by_loyalty_tier(store.orders, history)
+
+
+def export_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contactable win-back candidates: opted-in open accounts with an e-mail."""
+    store = Store(spark, data_dir)
+    good, _ = _profile_feed(store)
+    current = customers.shopper_current(store.raw("shoppers"), good)
+    cands = retention.winback_candidates(store.orders, AS_OF, 2.0, 3)
+    return (cands.join(current, "customer_id")
+            .where(F.col("marketing_opt_in") & F.col("email").isNotNull())
+            .select("customer_id", "email_key", "loyalty_tier", "recency_days",
+                    "median_gap_days", "revenue"))

@@ -16,7 +16,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Shared views in definition order; later ones may use earlier ones.
 SHARED_VIEWS = ("valid_events", "valid_lines", "purchase_days", "monthly_kpis", "sessions",
-                "order_status")
+                "order_status", "profile_versions")
 
 
 def _read(name: str) -> str:
