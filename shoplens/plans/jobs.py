@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
 from shoplens.operators import (
-    attribution, behavior, customers, orders, promotion, retention, sales,
+    approx, attribution, audit, baskets, behavior, customers, orders, promotion, retention, sales,
 )
 from shoplens.plans.store import Store
 from shoplens.sources.clean import DATA_START
@@ -440,3 +440,50 @@ def export_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("marketing_opt_in") & F.col("email").isNotNull())
             .select("customer_id", "email_key", "loyalty_tier", "recency_days",
                     "median_gap_days", "revenue"))
+
+
+# Baskets ---------------------------------------------------------------------
+
+def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand pairs bought together in at least five orders, with support, confidence and lift."""
+    return baskets.basket_affinity(Store(spark, data_dir).valid_lines(), "brand", 5)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sets of up to three bought together in at least 0.1% of orders."""
+    return baskets.frequent_itemsets(Store(spark, data_dir).valid_lines(), 0.001)
+
+
+def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs viewed in the same visit in at least twenty visits."""
+    return baskets.co_viewed_products(
+        behavior.sessionize(Store(spark, data_dir).valid_events(), 1800), 20)
+
+
+# Approximate metrics -----------------------------------------------------------
+
+def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and estimated distinct visitors per day."""
+    return approx.approx_daily_visitors(Store(spark, data_dir).valid_events(), 0.01)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly approximate median, 90th and 99th percentile of order totals."""
+    return approx.approx_order_value_quantiles(Store(spark, data_dir).orders, FIRST_MONTH,
+                                               LAST_MONTH)
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with more than 1% of all product views."""
+    return approx.heavy_hitter_products(Store(spark, data_dir).valid_events(), 0.01)
+
+
+# Data quality -----------------------------------------------------------------
+
+def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations per raw table and check."""
+    store = Store(spark, data_dir)
+    return audit.data_quality_audit(
+        store.raw("web_events"), store.orders, store.raw("order_lines"),
+        store.raw("order_updates"), store.raw("return_requests"), store.raw("shoppers"),
+        store.raw("products"))
