@@ -19,6 +19,7 @@ from shoplens.operators import (
     approx, attribution, audit, baskets, behavior, customers, orders, promotion, retention, sales,
 )
 from shoplens.plans.store import Store
+from shoplens.session import scratch_path
 from shoplens.sources.clean import DATA_START
 
 # Standard report parameters: orders on or after AS_OF are ignored, and monthly
@@ -430,18 +431,25 @@ def sales_by_loyalty_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.sales_by_loyalty_tier(store.orders, history)
 
 
-def export_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contactable win-back candidates: opted-in open accounts with an e-mail."""
-    store = Store(spark, data_dir)
+def winback_export_rows(store: Store, as_of=AS_OF) -> DataFrame:
+    """Win-back candidates whose open account is opted in and has an e-mail."""
     good, _ = _profile_feed(store)
     current = customers.shopper_current(store.raw("shoppers"), good)
-    cands = retention.winback_candidates(store.orders, AS_OF, 2.0, 3)
+    cands = retention.winback_candidates(store.orders, as_of, 2.0, 3)
     return (cands.join(current, "customer_id")
             .where(F.col("marketing_opt_in") & F.col("email").isNotNull())
             .select("customer_id", "email_key", "loyalty_tier", "recency_days",
                     "median_gap_days", "revenue"))
 
 
+def export_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contactable win-back list written as CSV per loyalty tier and read back."""
+    from shoplens.plans import maintain
+    out = scratch_path(spark, "winback_export")
+    maintain.export_winback(spark, data_dir, out, AS_OF)
+    return maintain.read_winback_export(spark, out)
+
+
 # Baskets ---------------------------------------------------------------------
 
 def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,3 +495,23 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         store.raw("web_events"), store.orders, store.raw("order_lines"),
         store.raw("order_updates"), store.raw("return_requests"), store.raw("shoppers"),
         store.raw("products"))
+
+
+# Maintained tables ---------------------------------------------------------------
+
+def daily_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales by date, brand and category, built incrementally and read back."""
+    from shoplens.plans import maintain
+    table = scratch_path(spark, "daily_sales")
+    maintain.build_daily_sales(spark, data_dir, table, DATA_START, dt.date(2024, 12, 31),
+                               batch_days=366)
+    return maintain.read_daily_sales(spark, table)
+
+
+def customer_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer order metrics merged day by day into a resumable state table."""
+    from shoplens.plans import maintain
+    root = scratch_path(spark, "customer_metrics")
+    last = Store(spark, data_dir).orders.agg(F.max(F.to_date("order_ts")).alias("d")).first()["d"]
+    path = maintain.run_customer_metrics(spark, data_dir, root, last, batch_days=92)
+    return spark.read.parquet(path).select(*maintain.METRIC_COLUMNS)
