@@ -20,6 +20,7 @@ from shoplens.operators import (
 )
 from shoplens.plans.store import Store
 from shoplens.session import scratch_path
+from shoplens.sources.tables import store_stream_path
 from shoplens.sources.clean import DATA_START
 
 # Standard report parameters: orders on or after AS_OF are ignored, and monthly
@@ -515,3 +516,32 @@ def customer_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFram
     last = Store(spark, data_dir).orders.agg(F.max(F.to_date("order_ts")).alias("d")).first()["d"]
     path = maintain.run_customer_metrics(spark, data_dir, root, last, batch_days=92)
     return spark.read.parquet(path).select(*maintain.METRIC_COLUMNS)
+
+
+# Streams -----------------------------------------------------------------------
+
+def stream_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events appended by a stream over the raw clickstream, read back."""
+    from shoplens.streaming import events as stream_events
+    root = scratch_path(spark, "stream_web_events")
+    source = store_stream_path(data_dir, "web_events")
+    stream_events.stream_web_events(spark, source, f"{root}/table", f"{root}/quarantine", root)
+    return stream_events.read_stream_events(spark, f"{root}/table")
+
+
+def stream_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order status table maintained by streaming upserts of the status feed."""
+    from shoplens.streaming import orders as stream_orders
+    store = Store(spark, data_dir)
+    root = scratch_path(spark, "stream_order_updates")
+    stream_orders.stream_order_updates(spark, store.orders,
+                                       store_stream_path(data_dir, "order_updates"), root)
+    return stream_orders.order_status_from_stream(spark, store.orders, root)
+
+
+def stream_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly orders, revenue and buyers maintained by a stateful stream."""
+    from shoplens.streaming import orders as stream_orders
+    root = scratch_path(spark, "stream_order_kpis")
+    stream_orders.stream_order_kpis(spark, store_stream_path(data_dir, "shop_orders"), root)
+    return stream_orders.hourly_kpis_from_stream(spark, root)

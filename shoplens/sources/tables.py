@@ -37,6 +37,16 @@ def store_table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def store_stream_path(data_dir: str, name: str) -> str:
+    """A streaming source path for one exported table file.
+
+    File stream sources take a folder or a glob pattern; a character class on
+    the last letter makes a pattern that matches exactly the one file.
+    """
+    path = store_table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_store_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the store's raw tables from ``data_dir`` with its declared schema."""
     return read_table(spark, store_table_path(data_dir, name), "parquet", STORE_SCHEMAS[name])
