@@ -545,3 +545,11 @@ def stream_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_order_kpis")
     stream_orders.stream_order_kpis(spark, store_stream_path(data_dir, "shop_orders"), root)
     return stream_orders.hourly_kpis_from_stream(spark, root)
+
+
+def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit summaries emitted by a sessionising stream that drops events over 48 hours late."""
+    from shoplens.streaming import sessions as stream_sess
+    root = scratch_path(spark, "stream_sessions")
+    stream_sess.stream_sessions(spark, store_stream_path(data_dir, "web_events"), root)
+    return stream_sess.final_sessions(spark, root)
