@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
 from shoplens.operators import (
-    approx, attribution, audit, baskets, behavior, customers, orders, promotion, retention, sales,
+    approx, attribution, audit, baskets, behavior, customers, models, orders, promotion, retention,
+    sales,
 )
 from shoplens.plans.store import Store
 from shoplens.session import scratch_path
@@ -553,3 +554,41 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_sessions")
     stream_sess.stream_sessions(spark, store_stream_path(data_dir, "web_events"), root)
     return stream_sess.final_sessions(spark, root)
+
+
+# Predictive models ----------------------------------------------------------------
+
+MODEL_CUTOFF = dt.date(2024, 7, 1)
+
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's probability of not ordering in the six months after 2024-07-01."""
+    store = Store(spark, data_dir)
+    return models.churn_propensity(store.orders, store.valid_events(),
+                                   store.raw("return_requests"), MODEL_CUTOFF, 6)
+
+
+def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's forecast revenue for the six months after 2024-07-01."""
+    store = Store(spark, data_dir)
+    return models.clv_forecast(store.orders, store.valid_events(), store.raw("return_requests"),
+                               MODEL_CUTOFF, 6)
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue forecast for July to December 2024 from the months before."""
+    return models.sales_forecast(_kpis(Store(spark, data_dir)), MODEL_CUTOFF,
+                                 dt.date(2024, 12, 1))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behavioural customer clusters from recency, frequency, spend, discounts and returns."""
+    store = Store(spark, data_dir)
+    return models.customer_clusters(store.orders, store.valid_lines(),
+                                    store.raw("return_requests"), AS_OF, 5)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommended products per customer from purchases and product views."""
+    store = Store(spark, data_dir)
+    return models.product_recommendations(store.valid_lines(), store.valid_events(), 10)
