@@ -1,6 +1,7 @@
 """Sessionise the clickstream as it arrives and emit each visit once it is closed.
 
-Input arrives in ``received_at`` order. An event counts only when it arrives
+Input arrives in ``received_at`` order (the file source takes files in
+modification-time order, so files must be delivered in arrival order). An event counts only when it arrives
 at most ``max_lag`` after its ``event_time`` (earlier or negative lags count);
 later arrivals are dropped and counted per micro-batch in a side table.
 
