@@ -34,11 +34,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row DataFrame (totals, cut points) to every row.
 
-    Implemented as an equi-join on a constant key with the one-row side
-    broadcast, so it is a hash join against a single row, never a cartesian
-    product, and the plan stays lazy.
+    The one-row side is evaluated once as a scalar subquery and its values are
+    projected onto each row, so there is no join (and no cross join) in the
+    plan. A second row in ``one_row`` is an error at run time.
     """
-    key = "_one_row_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-            .drop(key))
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("_one_row")).scalar()
+    out = df.withColumn("_one_row", packed)
+    return out.select(*df.columns, *[F.col(f"_one_row.{c}").alias(c) for c in cols])

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money, ratio
+from shoplens.functions.joins import with_one_row
 from shoplens.functions.periods import date_lit, ts_lit
 
 FEATURES = ("log_recency", "log_tenure", "log_orders", "log_revenue", "orders_90d",
@@ -142,7 +143,7 @@ def clv_forecast(orders: DataFrame, events: DataFrame, returns: DataFrame,
     scored = raw(_labelled(orders, events, returns, cutoff, months))
     actual = _outcome(orders, cutoff, _add_months(cutoff, months))
     pred = F.greatest(F.col("_raw") * F.coalesce("_scale", F.lit(1.0)), F.lit(0.0))
-    return (scored.join(F.broadcast(calib), how="left")
+    return (with_one_row(scored, calib)
             .select("customer_id", pred.alias("predicted_revenue"))
             .join(actual, "customer_id", "left")
             .select("customer_id", "predicted_revenue",
@@ -161,13 +162,13 @@ def sales_forecast(kpis: DataFrame, first: dt.date, last: dt.date,
     recent = known.where(F.col("month") >= date_lit(_add_months(first, -trend_months)))
     prior = known.where((F.col("month") >= date_lit(_add_months(first, -12 - trend_months)))
                         & (F.col("month") < date_lit(_add_months(first, -12))))
-    trend = (recent.agg(F.sum("revenue").alias("r"))
-             .join(prior.agg(F.sum("revenue").alias("p")), how="left")
-             .select(F.coalesce(ratio("r", "p"), F.lit(1.0)).alias("trend")))
+    trend = with_one_row(recent.agg(F.sum("revenue").alias("r")),
+                         prior.agg(F.sum("revenue").alias("p"))).select(
+        F.coalesce(ratio("r", "p"), F.lit(1.0)).alias("trend"))
     target = kpis.where((F.col("month") >= date_lit(first)) & (F.col("month") <= date_lit(last)))
     last_year = kpis.select(F.add_months("month", 12).alias("month"),
                             F.col("revenue").alias("naive"))
-    j = target.join(last_year, "month", "left").join(F.broadcast(trend), how="left")
+    j = with_one_row(target.join(last_year, "month", "left"), trend)
     return j.select("month", (F.col("naive").cast("double") * F.col("trend")).alias("forecast"),
                     F.col("revenue").alias("actual"), money("naive").alias("naive"))
 

@@ -17,9 +17,13 @@ from shoplens.sources.tables import read_store_table
 class Store:
     """The raw and cleaned tables of one store data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, clean_events_table: str | None = None):
+        """``clean_events_table`` optionally names the table written by the event load
+        (:func:`shoplens.plans.maintain.load_web_events`); reports then read it, pruned
+        to their columns and dates, instead of re-cleaning the raw clickstream."""
         self.spark = spark
         self.data_dir = data_dir
+        self.clean_events_table = clean_events_table
 
     def raw(self, name: str) -> DataFrame:
         """A raw table read with its declared schema."""
@@ -35,6 +39,9 @@ class Store:
 
     def valid_events(self) -> DataFrame:
         """Valid, deduplicated clickstream events."""
+        if self.clean_events_table:
+            from shoplens.sources.clean import CLEAN_EVENT_COLUMNS
+            return self.spark.read.parquet(self.clean_events_table).select(*CLEAN_EVENT_COLUMNS)
         return self.clean_events()[0]
 
     def clean_orders(self) -> tuple[DataFrame, DataFrame]:

@@ -29,6 +29,10 @@ def build_session(master: str = "local[*]", app_name: str = "shoplens",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if master.startswith("local"):
+        # One machine: listing partition folders on the driver beats launching
+        # a distributed listing job for every partitioned read.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

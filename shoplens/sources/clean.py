@@ -43,6 +43,14 @@ def event_reject_reason(start: dt.date = DATA_START, end: dt.date = DATA_END):
             .when(etype.isNull() | ~etype.isin(*EVENT_TYPES), F.lit("bad_type")))
 
 
+def event_is_valid(start: dt.date = DATA_START, end: dt.date = DATA_END):
+    """The negation of :func:`event_reject_reason` as plain conjuncts Parquet can push down."""
+    t = F.col("event_time")
+    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    return t.isNotNull() & (t >= lo) & (t < hi) & norm_key("event_type").isin(*EVENT_TYPES)
+
+
 def parse_attrs(payload="payload"):
     """Payload JSON object as ``map<string,string>``; null unless it is a JSON object.
 
@@ -63,7 +71,7 @@ def clean_web_events(raw: DataFrame, start: dt.date = DATA_START,
     """
     tagged = raw.withColumn("reject_reason", event_reject_reason(start, end))
     quarantine = tagged.where(F.col("reject_reason").isNotNull())
-    good = (tagged.where(F.col("reject_reason").isNull())
+    good = (raw.where(event_is_valid(start, end)).withColumn("reject_reason", F.lit(None))
             .withColumn("event_type", norm_key("event_type")))
     payload_cols = [c for c in good.columns
                     if c not in ("event_id", "reject_reason", "referrer")]
