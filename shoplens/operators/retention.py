@@ -275,3 +275,19 @@ def new_vs_returning_revenue(orders: DataFrame, as_of, first_month,
         F.coalesce("returning_customers", F.lit(0)).cast("bigint").alias("returning_customers"),
         money(F.coalesce(money("returning_revenue"), zero)).alias("returning_revenue"),
         money(F.coalesce(money("guest_revenue"), zero)).alias("guest_revenue"))
+
+
+def segment_migration(orders: DataFrame, before, after, bins: int = 5) -> DataFrame:
+    """How customers moved between RFM segments from one cutoff to a later one.
+
+    Each customer is scored at both cutoffs with :func:`rfm_segments`;
+    customers whose first order falls between them come from ``(new)``.
+    ``share`` is the part of the from-segment that moved to each to-segment.
+    """
+    a = rfm_segments(orders, before, bins).select("customer_id", F.col("segment").alias("from_segment"))
+    b = rfm_segments(orders, after, bins).select("customer_id", F.col("segment").alias("to_segment"))
+    moves = (b.join(a, "customer_id", "left")
+             .select(F.coalesce("from_segment", F.lit("(new)")).alias("from_segment"), "to_segment"))
+    agg = moves.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+    w = Window.partitionBy("from_segment")
+    return agg.withColumn("share", ratio("customers", F.sum("customers").over(w)))

@@ -58,8 +58,8 @@ def sales_kpis(orders: DataFrame, first_month: dt.date, last_month: dt.date) ->
         ratio("identified_orders", "buyers").alias("orders_per_buyer"))
 
 
-def _series_window():
-    return Window.orderBy("month")
+def _series_window(by: Sequence[str] = ()):
+    return Window.partitionBy(*by).orderBy("month") if by else Window.orderBy("month")
 
 
 def sales_growth(kpis: DataFrame) -> DataFrame:
@@ -79,10 +79,11 @@ def sales_growth(kpis: DataFrame) -> DataFrame:
         F.when(n >= 3, mean3).alias("trailing_mean_3"))
 
 
-def trailing_windows(kpis: DataFrame, window: int = 12) -> DataFrame:
+def trailing_windows(kpis: DataFrame, window: int = 12, by: Sequence[str] = ()) -> DataFrame:
     """Adds ``t_rev`` (revenue of the ``window`` months ending here) and ``p_rev``
-    (the ``window`` months before those), null until both are inside the series."""
-    w = _series_window()
+    (the ``window`` months before those), null until both are inside the series.
+    With ``by``, each group is its own calendar-complete series."""
+    w = _series_window(by)
     n = F.row_number().over(w)
     t = F.sum("revenue").over(w.rowsBetween(-(window - 1), 0))
     p = F.sum("revenue").over(w.rowsBetween(-(2 * window - 1), -window))
@@ -91,23 +92,43 @@ def trailing_windows(kpis: DataFrame, window: int = 12) -> DataFrame:
 
 
 def stagnation_periods(kpis: DataFrame, window: int = 12, max_growth: float = 0.01,
-                       min_run: int = 3) -> DataFrame:
+                       min_run: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """Runs of months whose trailing-``window`` revenue grew at most ``max_growth``.
 
     Declines count. Both windows must be full and the earlier one positive.
     The threshold is compared exactly in decimal. Runs are found by the
     difference between a month's index and its rank among flagged months.
     """
-    tw = trailing_windows(kpis, window)
+    by = list(by)
+    tw = trailing_windows(kpis, window, by)
     factor = F.lit(str(1 + max_growth)).cast("decimal(10,6)")
     flagged = tw.where((F.col("p_rev") > 0) & (F.col("t_rev") <= F.col("p_rev") * factor))
-    grp = month_index("month") - F.row_number().over(_series_window())
-    runs = (flagged.withColumn("_grp", grp).groupBy("_grp")
+    grp = month_index("month") - F.row_number().over(_series_window(by))
+    runs = (flagged.withColumn("_grp", grp).groupBy(*by, "_grp")
             .agg(F.min("month").alias("start_month"), F.max("month").alias("end_month"),
                  F.count(F.lit(1)).cast("int").alias("months"),
                  F.max_by(ratio("t_rev", "p_rev") - 1, "month").alias("growth_at_end")))
     return runs.where(F.col("months") >= min_run).select(
-        "start_month", "end_month", "months", "growth_at_end")
+        *by, "start_month", "end_month", "months", "growth_at_end")
+
+
+def monthly_net_by(lines: DataFrame, by: Sequence[str], first_month: dt.date,
+                   last_month: dt.date) -> DataFrame:
+    """Calendar-complete monthly line net (as ``revenue``) per group; null groups kept.
+
+    Groups (e.g. categories) are few, so each is crossed with the calendar by
+    exploding a month sequence per group rather than by a join.
+    """
+    by = list(by)
+    d = F.col("order_date")
+    per = (lines.where((d >= date_lit(first_month)) & (d < date_lit(_next_month(last_month))))
+           .groupBy(*by, month_start("order_date").alias("month"))
+           .agg(F.sum("net").alias("revenue")))
+    groups = lines.select(*by).distinct().withColumn(
+        "month", F.explode(F.sequence(date_lit(first_month), date_lit(last_month),
+                                      F.expr("interval 1 month"))))
+    out = join_null_safe(groups, per, [*by, "month"], "left")
+    return out.select(*by, "month", F.coalesce(money("revenue", 6), _zero(6)).alias("revenue"))
 
 
 def _bfa(buyers, orders, revenue):

@@ -84,6 +84,11 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.rfm_segments(Store(spark, data_dir).orders, AS_OF, 5)
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between RFM segments from 2024-07-01 to 2025-01-01."""
+    return retention.segment_migration(Store(spark, data_dir).orders, dt.date(2024, 7, 1), AS_OF, 5)
+
+
 def customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly new, retained, resurrected and churned customers."""
     return retention.customer_lifecycle(Store(spark, data_dir).orders, AS_OF,
@@ -161,6 +166,13 @@ def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.seasonality(_kpis(Store(spark, data_dir)))
 
 
+def category_stagnation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stagnation runs of each category's monthly line net, to trace a site-wide stall."""
+    net = sales.monthly_net_by(Store(spark, data_dir).valid_lines(), ["category"], FIRST_MONTH,
+                               LAST_MONTH)
+    return sales.stagnation_periods(net, 12, 0.01, 3, by=["category"])
+
+
 def stagnation_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer, frequency and order-value effects and the worst category for each stall."""
     store = Store(spark, data_dir)
