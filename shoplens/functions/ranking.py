@@ -51,3 +51,49 @@ def running_total_desc(df: DataFrame, value: str, tiebreak: str, buckets: int =
         (F.col("_n_before") + F.col("_rn")).cast("bigint").alias(f"{prefix}rank"),
         (F.coalesce("_s_before", zero) + F.coalesce("_in_before", zero)).alias(f"{prefix}sum_before"))
     return with_one_row(out, total)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs, buckets: int = 64) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` as a one-row ``q`` array.
+
+    Same definition as Spark's ``percentile`` (position ``p * (n - 1)``,
+    interpolated between the two closest ranks), but without one counter per
+    distinct value in a single task: rows are bucketed by value range (bounds
+    from ``approxQuantile`` only balance the buckets; equal values share a
+    bucket), ranked inside their bucket, shifted by broadcast bucket offsets,
+    and only the rows at the target ranks are kept.
+    """
+    probs = [float(p) for p in probs]
+    v = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    step = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(v.approxQuantile("_v", step, 0.001))) if buckets > 1 else []
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(F.col("_v") > F.lit(b), 1).otherwise(0)
+    vb = v.withColumn("_bucket", bucket.cast("int"))
+    per_bucket = vb.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                .alias("_off"))
+    inner = Window.partitionBy("_bucket").orderBy("_v")
+    ranked = (vb.withColumn("_rn", F.row_number().over(inner))
+              .join(F.broadcast(offsets), "_bucket")
+              .select("_v", (F.col("_off") + F.col("_rn") - 1).alias("_rank")))
+    n = F.col("_count")
+    ranked = with_one_row(ranked, v.agg(F.count(F.lit(1)).alias("_count")))
+    pos = [F.lit(p) * (n - 1) for p in probs]
+    lo = [F.floor(x) for x in pos]
+    hi = [F.ceil(x) for x in pos]
+    wanted = None
+    for a, b in zip(lo, hi):
+        cond = (F.col("_rank") == a) | (F.col("_rank") == b)
+        wanted = cond if wanted is None else wanted | cond
+    picked = ranked.where(wanted)
+    aggs = []
+    for i, (a, b, x) in enumerate(zip(lo, hi, pos)):
+        v_lo = F.max(F.when(F.col("_rank") == a, F.col("_v")))
+        v_hi = F.max(F.when(F.col("_rank") == b, F.col("_v")))
+        frac = F.max(x - a)
+        aggs.append((v_lo + frac * (v_hi - v_lo)).alias(f"_q{i}"))
+    one = picked.agg(*aggs)
+    return one.select(F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias("q"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money, ratio
 from shoplens.functions.joins import join_null_safe, with_one_row
+from shoplens.functions.ranking import exact_quantiles
 from shoplens.functions.periods import (
     date_lit, last_complete_month, month_calendar, month_index, month_start, ts_lit,
 )
@@ -153,10 +154,14 @@ def rfm_segments(orders: DataFrame, as_of, bins: int = 5) -> DataFrame:
                 money(F.sum("total_amount")).alias("monetary"))
            .withColumn("recency_days", F.datediff(date_lit(as_of), "last_day").cast("int")))
     probs = [i / bins for i in range(1, bins)]
+    # Recency and frequency take few distinct values, so Spark's exact percentile
+    # keeps little state; money is near-unique per customer, so its cut points use
+    # the distributed exact quantile.
     cuts = per.agg(
         F.percentile(F.col("recency_days").cast("double"), probs).alias("r_cuts"),
-        F.percentile(F.col("frequency").cast("double"), probs).alias("f_cuts"),
-        F.percentile(F.col("monetary").cast("double"), probs).alias("m_cuts"))
+        F.percentile(F.col("frequency").cast("double"), probs).alias("f_cuts"))
+    cuts = with_one_row(cuts, exact_quantiles(per, "monetary", probs)
+                        .select(F.col("q").alias("m_cuts")))
 
     def below(cuts_col: str, value: str):
         return F.aggregate(F.col(cuts_col), F.lit(0),
