@@ -1,11 +1,11 @@
-"""Exact global running totals without funnelling all rows into one task."""
+"""Exact running totals and quantiles without funnelling all rows into one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import with_one_row
+from shoplens.functions.joins import join_null_safe, with_one_row
 
 
 def running_total_desc(df: DataFrame, value: str, tiebreak: str, buckets: int = 64,
@@ -97,3 +97,59 @@ def exact_quantiles(df: DataFrame, value: str, probs, buckets: int = 64) -> Data
         aggs.append((v_lo + frac * (v_hi - v_lo)).alias(f"_q{i}"))
     one = picked.agg(*aggs)
     return one.select(F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias("q"))
+
+
+def grouped_exact_quantiles(df: DataFrame, keys, value: str, probs, buckets: int = 128,
+                            out: str = "q", accuracy: int = 100000) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+
+    Returns one row per group with at least one non-null value: the keys and an
+    ``out`` array holding one quantile per entry of ``probs``. The definition is
+    Spark's ``percentile`` (position ``p * (n - 1)``, weighted between the two
+    closest ranks); a null key is a group of its own.
+
+    Spark's ``percentile`` merges one counter per distinct value of a group in a
+    single task, which a continuous measure over a hot group cannot afford.
+    Here each group's values are split into ``buckets`` value ranges (bounds
+    from ``percentile_approx``, only to balance them; equal values share a
+    bucket). Bucket sizes give each bucket's first rank; the few target ranks
+    are located in their buckets from that small table, and only the rows of
+    those buckets are sorted.
+    """
+    keys = list(keys)
+    if not keys:
+        raise ValueError("grouped_exact_quantiles needs at least one key; "
+                         "use exact_quantiles for a global quantile")
+    probs = [float(p) for p in probs]
+    v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    step = [i / buckets for i in range(1, buckets)]
+    bounds = v.groupBy(*keys).agg(F.percentile_approx("_v", step, accuracy).alias("_b"),
+                                  F.count(F.lit(1)).alias("_n"))
+    # A bucket number counts the bounds below the value, so bucket order is value order.
+    vb = join_null_safe(v, bounds, keys).select(
+        *keys, "_v", "_n", F.size(F.filter("_b", lambda b: F.col("_v") > b)).alias("_bucket"))
+    per = vb.groupBy(*keys, "_n", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[F.floor(x) for x in pos], *[F.ceil(x) for x in pos]))
+    targets = (offsets.withColumn("_rank", F.explode(ranks))
+               .where((F.col("_rank") >= F.col("_off"))
+                      & (F.col("_rank") < F.col("_off") + F.col("_c"))))
+    hot = targets.select(*keys, "_bucket", "_off").distinct()
+    cand = join_null_safe(vb, hot, keys + ["_bucket"])
+    inner = Window.partitionBy(*keys, "_bucket").orderBy("_v")
+    ranked = cand.withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1)
+    picked = join_null_safe(ranked.select(*keys, "_bucket", "_rank", "_v", "_n"),
+                            targets.select(*keys, "_bucket", "_rank"),
+                            keys + ["_bucket", "_rank"])
+    quantiles = []
+    for x in pos:
+        lo, hi = F.floor(x), F.ceil(x)
+        v_lo = F.max(F.when(F.col("_rank") == lo, F.col("_v")))
+        v_hi = F.max(F.when(F.col("_rank") == hi, F.col("_v")))
+        at = F.max(x)
+        quantiles.append(F.when(F.floor(at) == F.ceil(at), v_lo).otherwise(
+            (F.ceil(at) - at) * v_lo + (at - F.floor(at)) * v_hi))
+    return picked.groupBy(*keys).agg(F.array(*quantiles).alias(out))

@@ -19,8 +19,9 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from shoplens.functions.columns import ratio
-from shoplens.functions.joins import with_one_row
+from shoplens.functions.joins import join_null_safe, with_one_row
 from shoplens.functions.periods import day_calendar
+from shoplens.functions.ranking import grouped_exact_quantiles
 from shoplens.operators.timeline import sessionize
 
 __all__ = [
@@ -132,9 +133,10 @@ def funnel(events: DataFrame, steps: Sequence[str], within_seconds: int) -> Data
             F.lit(k).alias("step"), F.lit(step).alias("event_type"),
             F.col(f"r{k}").isNotNull().alias("hit"), secs.alias("secs")))
     rows = reach.select(F.explode(F.array(*per_step)).alias("s")).select("s.*")
-    agg = rows.groupBy("step", "event_type").agg(
-        F.count_if("hit").alias("visitors"),
-        F.percentile(F.when(F.col("hit"), F.col("secs")), 0.5).alias("median_seconds"))
+    medians = grouped_exact_quantiles(rows.where("hit"), ["step", "event_type"], "secs", [0.5])
+    agg = (rows.groupBy("step", "event_type").agg(F.count_if("hit").alias("visitors"))
+           .join(medians.select("step", "event_type", F.col("q")[0].alias("median_seconds")),
+                 ["step", "event_type"], "left"))
     w = Window.orderBy("step")
     first = F.first("visitors").over(w.rowsBetween(Window.unboundedPreceding,
                                                    Window.unboundedFollowing))
@@ -270,11 +272,13 @@ def top_search_terms(events: DataFrame, k: int = 50) -> DataFrame:
 
 def device_conversion(summary: DataFrame) -> DataFrame:
     """Visit conversion, bounce and median duration by device (null its own group)."""
-    return summary.groupBy("device").agg(
+    rates = summary.groupBy("device").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if("converted").alias("converted"),
         ratio(F.count_if("converted"), F.count(F.lit(1))).alias("conversion_rate"),
-        ratio(F.count_if("bounce"), F.count(F.lit(1))).alias("bounce_rate"),
-        F.percentile("duration_seconds", 0.5).alias("median_duration_seconds"))
+        ratio(F.count_if("bounce"), F.count(F.lit(1))).alias("bounce_rate"))
+    medians = grouped_exact_quantiles(summary, ["device"], "duration_seconds", [0.5])
+    return join_null_safe(rates, medians, ["device"], "left").select(
+        *rates.columns, F.col("q")[0].alias("median_duration_seconds"))
 
 
 def source_conversion(summary: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import money, norm_key, ratio
 from shoplens.functions.joins import join_null_safe
 from shoplens.functions.periods import month_calendar, month_start, ts_lit
+from shoplens.functions.ranking import grouped_exact_quantiles
 
 # Order lifecycle stages, earliest first; at equal change times the later stage wins.
 STAGES = ("placed", "paid", "shipped", "delivered", "returned", "cancelled")
@@ -99,11 +100,21 @@ def fulfillment_times(orders: DataFrame, status: DataFrame, first_month: dt.date
     ship = hours_between("order_ts", "shipped_at")
     transit = hours_between("shipped_at", "delivered_at")
     deliver = hours_between("order_ts", "delivered_at")
-    per = j.groupBy(month_start("order_ts").alias("month")).agg(
-        F.count("shipped_at").alias("shipped"), F.count("delivered_at").alias("delivered"),
-        F.percentile(ship, 0.5).alias("median_hours_to_ship"),
-        F.percentile(transit, 0.5).alias("median_hours_in_transit"),
-        F.percentile(deliver, 0.9).alias("p90_hours_to_delivery"))
+    j = j.withColumn("month", month_start("order_ts"))
+    counts = j.groupBy("month").agg(F.count("shipped_at").alias("shipped"),
+                                    F.count("delivered_at").alias("delivered"))
+    # The three durations in long form, so one pass ranks them all.
+    spans = j.select("month", F.explode(F.array(
+        F.struct(F.lit("ship").alias("span"), ship.alias("hours")),
+        F.struct(F.lit("transit").alias("span"), transit.alias("hours")),
+        F.struct(F.lit("deliver").alias("span"), deliver.alias("hours")))).alias("s"))
+    q = grouped_exact_quantiles(spans.select("month", "s.*"), ["month", "span"], "hours",
+                                [0.5, 0.9])
+    wide = q.groupBy("month").agg(
+        F.max(F.when(F.col("span") == "ship", F.col("q")[0])).alias("median_hours_to_ship"),
+        F.max(F.when(F.col("span") == "transit", F.col("q")[0])).alias("median_hours_in_transit"),
+        F.max(F.when(F.col("span") == "deliver", F.col("q")[1])).alias("p90_hours_to_delivery"))
+    per = counts.join(wide, "month", "left")
     cal = month_calendar(orders.sparkSession, first_month, last_month, "month")
     z = F.lit(0).cast("bigint")
     return F.broadcast(cal).join(per, "month", "left").select(
