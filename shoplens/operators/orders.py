@@ -10,6 +10,7 @@ nothing. That is what makes reruns and streamed micro-batches idempotent.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,22 +46,25 @@ def split_updates(orders: DataFrame, updates: DataFrame) -> tuple[DataFrame, Dat
     return good, bad
 
 
-def fold_updates(updates: DataFrame) -> DataFrame:
-    """Partial status state per order from normalised feed rows."""
+def fold_updates(updates: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Partial status state per order from normalised feed rows.
+
+    ``carry`` names columns fixed per order (such as its month) kept in the state.
+    """
     rank = stage_rank(F.col("status"))
-    return updates.groupBy("order_id").agg(
+    return updates.groupBy("order_id", *carry).agg(
         F.max(F.struct(F.col("changed_at"), rank.alias("rank"), F.col("status")))
         .alias("latest"),
         *[F.min(F.when(F.col("status") == m, F.col("changed_at"))).alias(f"{m}_at")
           for m in MILESTONES])
 
 
-def combine_states(*states: DataFrame) -> DataFrame:
+def combine_states(*states: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Merge partial states (existing table and new batches) into one state per order."""
     allrows = states[0]
     for s in states[1:]:
         allrows = allrows.unionByName(s)
-    return allrows.groupBy("order_id").agg(
+    return allrows.groupBy("order_id", *carry).agg(
         F.max("latest").alias("latest"), *[F.min(f"{m}_at").alias(f"{m}_at") for m in MILESTONES])
 
 

@@ -23,19 +23,39 @@ def stream_order_updates(spark: SparkSession, orders: DataFrame, source: str, ro
     The state is the order-insensitive fold of :mod:`shoplens.operators.orders`
     (latest update, earliest milestone times): an older or repeated update can
     never overwrite a newer one. Updates for unknown orders are quarantined.
+
+    The state is stored per order month and each micro-batch rewrites only the
+    months its updates touch (status changes concern mostly recent orders), as
+    ``state/batch=N/month_key=M``. A small manifest per batch maps every month
+    to the batch holding its latest version; a batch counts once its manifest
+    is committed, and a replayed batch reads only versions older than itself.
     """
-    known = orders.select("order_id")
+    known = orders.select("order_id", F.date_format("order_ts", "yyyy-MM").alias("order_month"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         norm = batch.withColumn("status", F.lower(F.trim("status")))
-        good = norm.join(known, "order_id", "left_semi")
+        good = norm.join(known, "order_id")
         bad = norm.join(known, "order_id", "left_anti").withColumn(
             "reject_reason", F.lit("unknown_order"))
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/{snapshot_name(batch_id)}")
-        partial = order_ops.fold_updates(good)
-        prev = latest_snapshot(spark, f"{root}/state", below=batch_id)
-        state = partial if prev is None else order_ops.combine_states(prev, partial)
-        state.write.mode("overwrite").parquet(f"{root}/state/{snapshot_name(batch_id)}")
+        partial = order_ops.fold_updates(good, carry=("order_month",)).persist()
+        # One entry per order month: bounded by the calendar, not by the data.
+        touched = sorted(r["order_month"] for r in partial.select("order_month").distinct()
+                         .collect())
+        versions = month_versions(spark, root, below=batch_id)
+        prev = [state_path(root, versions[m], m) for m in touched if m in versions]
+        state = partial
+        if prev:
+            state = order_ops.combine_states(spark.read.parquet(*prev), partial,
+                                             carry=("order_month",))
+        if touched:
+            (state.withColumn("month_key", F.col("order_month")).write.mode("overwrite")
+             .partitionBy("month_key").parquet(f"{root}/state/{snapshot_name(batch_id)}"))
+        partial.unpersist()
+        versions.update({m: batch_id for m in touched})
+        manifest = spark.createDataFrame(sorted(versions.items()), "month_key string, batch bigint")
+        manifest.coalesce(1).write.mode("overwrite").parquet(
+            f"{root}/manifest/{snapshot_name(batch_id)}")
 
     feed = (spark.readStream.schema(ORDER_UPDATES).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source))
@@ -47,13 +67,27 @@ def stream_order_updates(spark: SparkSession, orders: DataFrame, source: str, ro
     return q
 
 
+def state_path(root: str, batch_id: int, month_key: str) -> str:
+    return f"{root}/state/{snapshot_name(batch_id)}/month_key={month_key}"
+
+
+def month_versions(spark: SparkSession, root: str, below: int | None = None) -> dict[str, int]:
+    """Order month -> batch holding its latest state, from the last committed manifest."""
+    manifest = latest_snapshot(spark, f"{root}/manifest", below=below)
+    if manifest is None:
+        return {}
+    return {r["month_key"]: int(r["batch"]) for r in manifest.collect()}
+
+
 def order_status_from_stream(spark: SparkSession, orders: DataFrame, root: str) -> DataFrame:
     """The order status table as of the last committed micro-batch."""
-    state = latest_snapshot(spark, f"{root}/state")
-    if state is None:
-        state = order_ops.fold_updates(
-            spark.createDataFrame([], ORDER_UPDATES).withColumn("status", F.col("status")))
-    return order_ops.status_table(orders, state)
+    versions = month_versions(spark, root)
+    if versions:
+        state = spark.read.parquet(*[state_path(root, b, m) for m, b in versions.items()])
+    else:
+        state = order_ops.fold_updates(spark.createDataFrame([], ORDER_UPDATES))
+    return order_ops.status_table(orders, state.select(*[c for c in state.columns
+                                                         if c != "order_month"]))
 
 
 def stream_order_kpis(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
