@@ -317,6 +317,12 @@ def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
                                     DATA_START)
 
 
+def campaign_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promoted brand's net after each campaign against expectation: pulled-forward sales."""
+    store = Store(spark, data_dir)
+    return promotion.campaign_pull_forward(store.valid_lines(), store.raw("promotions"), AS_OF,
+                                           DATA_START)
+
 def promo_halo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competing brands' sales in the promoted categories, during versus before a campaign."""
     store = Store(spark, data_dir)

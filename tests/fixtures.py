@@ -67,6 +67,15 @@ def lines(spark):
     return spark.createDataFrame(out, LINE_SCHEMA)
 
 
+def lines_with_week_after(spark):
+    """``lines`` plus one order of each brand in the week after the campaign."""
+    extra = [(5, 1, dt.date(2024, 1, 16), 5, 15, "a", "skincare", 8, Decimal("10.00"),
+              Decimal("0.00"), None, Decimal("80.00"), Decimal("80.00")),
+             (6, 1, dt.date(2024, 1, 20), 6, 16, "b", "skincare", 11, Decimal("11.00"),
+              Decimal("0.00"), None, Decimal("121.00"), Decimal("121.00"))]
+    return lines(spark).unionByName(spark.createDataFrame(extra, LINE_SCHEMA))
+
+
 PROMO_SCHEMA = ("promo_id bigint, promo_name string, brand string, category string, "
                 "start_date date, end_date date, discount_rate decimal(5,4), coupon_code string, "
                 "channel string")

@@ -115,6 +115,25 @@ def test_promotion_lift_against_control_brand(spark):
     assert r["incremental"] == pytest.approx(50.0) and r["lift"] == pytest.approx(0.454545, abs=1e-6)
 
 
+def test_pull_forward_compares_the_week_after_with_control_growth(spark):
+    r = promotion.campaign_pull_forward(fixtures.lines_with_week_after(spark),
+                                        fixtures.promotions(spark), D(2024, 1, 22),
+                                        D(2024, 1, 1)).first()
+    assert (r["treated_pre"], r["treated_during"], r["treated_post"]) == (100.0, 160.0, 80.0)
+    assert r["expected_during"] == pytest.approx(110.0) and r["expected_post"] == pytest.approx(121.0)
+    assert r["incremental_during"] == pytest.approx(50.0) and r["post_change"] == pytest.approx(-41.0)
+    assert r["payback_share"] == pytest.approx(0.82)
+
+
+def test_pull_forward_leaves_post_figures_open_until_the_week_after_is_over(spark):
+    r = promotion.campaign_pull_forward(fixtures.lines_with_week_after(spark),
+                                        fixtures.promotions(spark), D(2024, 1, 21),
+                                        D(2024, 1, 1)).first()
+    assert r["incremental_during"] == pytest.approx(50.0)
+    assert (r["treated_post"], r["expected_post"], r["post_change"], r["payback_share"]) == (
+        None, None, None, None)
+
+
 def test_weekly_elasticity_and_best_discount(spark):
     e = promotion.price_elasticity(fixtures.lines(spark), ("brand",), 2, grain="week")
     got = dict(rows(e, "brand", "elasticity"))
