@@ -20,6 +20,7 @@ from shoplens.functions.periods import month_start, ts_lit
 from shoplens.operators import audit, customers
 from shoplens.plans.store import Store
 from shoplens.sources import fs
+from shoplens.sources.clean import valid_lines
 from shoplens.sources.tables import write_table
 
 
@@ -86,10 +87,10 @@ def build_daily_sales(spark: SparkSession, data_dir: str, table: str, first_day:
     done = set() if rebuild else _done_days(spark, markers)
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     todo = [d for d in days if d.isoformat() not in done]
-    lines = Store(spark, data_dir).valid_lines()
+    store = Store(spark, data_dir)
     for i in range(0, len(todo), batch_days):
         chunk = todo[i:i + batch_days]
-        part = lines.where(F.col("order_date").isin(*chunk))
+        part = _lines_of_days(store, chunk)
         # The daily table is small per date: one file per date partition.
         out = daily_sales(part).repartition("order_date")
         write_table(out, table, partition_by=["order_date"], mode="overwrite")
@@ -97,6 +98,21 @@ def build_daily_sales(spark: SparkSession, data_dir: str, table: str, first_day:
                       "\n".join(d.isoformat() for d in chunk))
 
 
+def _lines_of_days(store: Store, days: list[dt.date]) -> DataFrame:
+    """Valid lines of orders placed on ``days``, cleaned from those orders only.
+
+    The order timestamp range reaches the Parquet scan, and lines are cut to
+    the batch's orders before de-duplication and enrichment, so a batch
+    shuffles its own lines rather than the whole history.
+    """
+    orders = store.orders.where(
+        (F.col("order_ts") >= ts_lit(days[0]))
+        & (F.col("order_ts") < ts_lit(days[-1] + dt.timedelta(days=1)))
+        & F.to_date("order_ts").isin(*days))
+    lines = store.raw("order_lines").join(orders.select("order_id"), "order_id", "left_semi")
+    return valid_lines(lines, orders, store.raw("products"))
+
+
 def read_daily_sales(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*DAILY_SALES_COLUMNS)
 
