@@ -66,21 +66,26 @@ def stream_web_events(spark: SparkSession, source: str, table: str, quarantine:
     ``received_at`` order; ``root`` holds the checkpoint and the state.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reject_reason", event_reject_reason())
-        bad = tagged.where(F.col("reject_reason").isNotNull())
-        bad.write.mode("overwrite").parquet(f"{quarantine}/{snapshot_name(batch_id)}")
-        good = (tagged.where(F.col("reject_reason").isNull())
-                .withColumn("event_type", norm_key("event_type")).drop("reject_reason", "referrer"))
-        state = latest_snapshot(spark, f"{root}/state", below=batch_id)
-        kept, new_state = dedup_batch(good, state)
-        out = kept.select(
-            "event_id", "visitor_id", "customer_id", "event_time", "event_type", "product_id",
-            "order_id", "page_url", "utm_source", "device", "search_query",
-            parse_attrs("payload").alias("attrs"), "received_at",
-            F.to_date("event_time").alias("event_date"), F.lit(batch_id).alias("batch"))
-        write_table(out.repartition("event_date"), table, partition_by=["event_date", "batch"],
-                    mode="overwrite")
-        new_state.write.mode("overwrite").parquet(f"{root}/state/{snapshot_name(batch_id)}")
+        # Read by the quarantine, the appended rows and the new state.
+        tagged = batch.withColumn("reject_reason", event_reject_reason()).persist()
+        try:
+            bad = tagged.where(F.col("reject_reason").isNotNull())
+            bad.write.mode("overwrite").parquet(f"{quarantine}/{snapshot_name(batch_id)}")
+            good = (tagged.where(F.col("reject_reason").isNull())
+                    .withColumn("event_type", norm_key("event_type"))
+                    .drop("reject_reason", "referrer"))
+            state = latest_snapshot(spark, f"{root}/state", below=batch_id)
+            kept, new_state = dedup_batch(good, state)
+            out = kept.select(
+                "event_id", "visitor_id", "customer_id", "event_time", "event_type", "product_id",
+                "order_id", "page_url", "utm_source", "device", "search_query",
+                parse_attrs("payload").alias("attrs"), "received_at",
+                F.to_date("event_time").alias("event_date"), F.lit(batch_id).alias("batch"))
+            write_table(out.repartition("event_date"), table, partition_by=["event_date", "batch"],
+                        mode="overwrite")
+            new_state.write.mode("overwrite").parquet(f"{root}/state/{snapshot_name(batch_id)}")
+        finally:
+            tagged.unpersist()
 
     raw = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(source))

@@ -81,27 +81,35 @@ def stream_sessions(spark: SparkSession, source: str, root: str, gap_seconds: in
         newest = batch.agg(F.max("received_at").alias("newest"))
         if clock is not None:
             newest = newest.unionByName(clock).agg(F.max("newest").alias("newest"))
-        numbered = _numbered(allp, counts, gap_seconds)
-        ends = numbered.groupBy("visitor_id", "session_no").agg(F.max("event_time").alias("_end"))
-        closed_keys = (with_one_row(ends, newest)
-                       .where(F.col("_end") + gap < F.col("newest") - lag)
-                       .select("visitor_id", "session_no"))
-        closed = numbered.join(closed_keys, ["visitor_id", "session_no"], "left_semi")
-        summary = (session_summary(closed)
-                   .join(numbered.select("visitor_id", "_emitted").distinct(), "visitor_id")
-                   .withColumn("session_no", (F.col("session_no") + F.col("_emitted")).cast("int"))
-                   .drop("_emitted"))
-        summary.write.mode("overwrite").parquet(f"{root}/sessions/{snapshot_name(batch_id)}")
-        still = numbered.join(closed_keys, ["visitor_id", "session_no"], "left_anti")
-        still.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
-            f"{root}/pending/{snapshot_name(batch_id)}")
-        emitted_now = closed_keys.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n"))
-        old = counts if counts is not None else spark.createDataFrame(
-            [], "visitor_id bigint, emitted bigint")
-        new_counts = (old.unionByName(emitted_now.select("visitor_id", F.col("n").alias("emitted")))
-                      .groupBy("visitor_id").agg(F.sum("emitted").cast("bigint").alias("emitted")))
-        new_counts.write.mode("overwrite").parquet(f"{root}/counts/{snapshot_name(batch_id)}")
-        newest.write.mode("overwrite").parquet(f"{root}/clock/{snapshot_name(batch_id)}")
+        # Read by four outputs below; kept for this batch only (bounded by the
+        # lateness horizon) and rebuilt from the replayable batch if lost.
+        numbered = _numbered(allp, counts, gap_seconds).persist()
+        try:
+            ends = (numbered.groupBy("visitor_id", "session_no")
+                    .agg(F.max("event_time").alias("_end")))
+            closed_keys = (with_one_row(ends, newest)
+                           .where(F.col("_end") + gap < F.col("newest") - lag)
+                           .select("visitor_id", "session_no"))
+            closed = numbered.join(closed_keys, ["visitor_id", "session_no"], "left_semi")
+            summary = (session_summary(closed)
+                       .join(numbered.select("visitor_id", "_emitted").distinct(), "visitor_id")
+                       .withColumn("session_no",
+                                   (F.col("session_no") + F.col("_emitted")).cast("int"))
+                       .drop("_emitted"))
+            summary.write.mode("overwrite").parquet(f"{root}/sessions/{snapshot_name(batch_id)}")
+            still = numbered.join(closed_keys, ["visitor_id", "session_no"], "left_anti")
+            still.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
+                f"{root}/pending/{snapshot_name(batch_id)}")
+            emitted_now = closed_keys.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n"))
+            old = counts if counts is not None else spark.createDataFrame(
+                [], "visitor_id bigint, emitted bigint")
+            now = emitted_now.select("visitor_id", F.col("n").alias("emitted"))
+            new_counts = (old.unionByName(now).groupBy("visitor_id")
+                          .agg(F.sum("emitted").cast("bigint").alias("emitted")))
+            new_counts.write.mode("overwrite").parquet(f"{root}/counts/{snapshot_name(batch_id)}")
+            newest.write.mode("overwrite").parquet(f"{root}/clock/{snapshot_name(batch_id)}")
+        finally:
+            numbered.unpersist()
 
     raw = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(source))
