@@ -100,11 +100,13 @@ def exact_quantiles(df: DataFrame, value: str, probs, buckets: int = 64) -> Data
 
 
 def grouped_exact_quantiles(df: DataFrame, keys, value: str, probs, buckets: int = 128,
-                            out: str = "q", accuracy: int = 100000) -> DataFrame:
+                            out: str = "q", accuracy: int = 100000,
+                            count_out: str | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group with at least one non-null value: the keys and an
-    ``out`` array holding one quantile per entry of ``probs``. The definition is
+    ``out`` array holding one quantile per entry of ``probs``, plus the group's
+    number of non-null values as ``count_out`` when that is given. The definition is
     Spark's ``percentile`` (position ``p * (n - 1)``, weighted between the two
     closest ranks); a null key is a group of its own.
 
@@ -141,9 +143,8 @@ def grouped_exact_quantiles(df: DataFrame, keys, value: str, probs, buckets: int
     cand = join_null_safe(vb, hot, keys + ["_bucket"])
     inner = Window.partitionBy(*keys, "_bucket").orderBy("_v")
     ranked = cand.withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1)
-    picked = join_null_safe(ranked.select(*keys, "_bucket", "_rank", "_v", "_n"),
-                            targets.select(*keys, "_bucket", "_rank"),
-                            keys + ["_bucket", "_rank"])
+    # Every row carries its group size, so the target ranks are known on the row.
+    picked = ranked.where(F.array_contains(ranks, F.col("_rank")))
     quantiles = []
     for x in pos:
         lo, hi = F.floor(x), F.ceil(x)
@@ -152,4 +153,7 @@ def grouped_exact_quantiles(df: DataFrame, keys, value: str, probs, buckets: int
         at = F.max(x)
         quantiles.append(F.when(F.floor(at) == F.ceil(at), v_lo).otherwise(
             (F.ceil(at) - at) * v_lo + (at - F.floor(at)) * v_hi))
-    return picked.groupBy(*keys).agg(F.array(*quantiles).alias(out))
+    aggs = [F.array(*quantiles).alias(out)]
+    if count_out:
+        aggs.append(F.max("_n").alias(count_out))
+    return picked.groupBy(*keys).agg(*aggs)

@@ -110,22 +110,27 @@ def funnel(events: DataFrame, steps: Sequence[str], within_seconds: int) -> Data
     A visitor enters at its first step-1 event; each next step is its earliest
     event of that type after the previous step's event and at most
     ``within_seconds`` after entry. Each step is one aggregate and one
-    equi-join on visitor against a one-row-per-visitor table, so no pairs of
-    events are built.
+    equi-join on visitor against the one-row-per-visitor table of the step
+    before, so no pairs of events are built.
     """
     order = F.struct("event_time", "event_id")
-    reach = (events.where(F.col("event_type") == steps[0]).groupBy("visitor_id")
-             .agg(F.min(order).alias("r")).select(
-                 "visitor_id", F.col("r.event_time").alias("entry_t"), F.col("r").alias("r1")))
+    entered = (events.where(F.col("event_type") == steps[0]).groupBy("visitor_id")
+               .agg(F.min(order).alias("r")).select(
+                   "visitor_id", F.col("r.event_time").alias("entry_t"), F.col("r").alias("r1")))
     horizon = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
+    # Step k is computed from the visitors that reached step k - 1 only, so
+    # each step reads the previous one once; one join per step assembles them.
+    reached = [entered]
     for k, step in enumerate(steps[1:], start=2):
         cand = events.where(F.col("event_type") == step).select(
             "visitor_id", F.struct("event_time", "event_id").alias("c"))
-        nxt = (cand.join(reach.select("visitor_id", "entry_t", f"r{k - 1}"), "visitor_id")
-               .where((F.col("c") > F.col(f"r{k - 1}"))
-                      & (F.col("c.event_time") <= F.col("entry_t") + horizon))
-               .groupBy("visitor_id").agg(F.min("c").alias(f"r{k}")))
-        reach = reach.join(nxt, "visitor_id", "left")
+        prev = reached[-1].select("visitor_id", "entry_t", F.col(f"r{k - 1}").alias("p"))
+        in_time = (F.col("c") > F.col("p")) & (F.col("c.event_time") <= F.col("entry_t") + horizon)
+        reached.append(cand.join(prev, "visitor_id").where(in_time)
+                       .groupBy("visitor_id", "entry_t").agg(F.min("c").alias(f"r{k}")))
+    reach = entered
+    for k, nxt in enumerate(reached[1:], start=2):
+        reach = reach.join(nxt.select("visitor_id", f"r{k}"), "visitor_id", "left")
     per_step = []
     for k, step in enumerate(steps, start=1):
         secs = seconds_between("entry_t", f"r{k}.event_time")
@@ -133,10 +138,10 @@ def funnel(events: DataFrame, steps: Sequence[str], within_seconds: int) -> Data
             F.lit(k).alias("step"), F.lit(step).alias("event_type"),
             F.col(f"r{k}").isNotNull().alias("hit"), secs.alias("secs")))
     rows = reach.select(F.explode(F.array(*per_step)).alias("s")).select("s.*")
-    medians = grouped_exact_quantiles(rows.where("hit"), ["step", "event_type"], "secs", [0.5])
-    agg = (rows.groupBy("step", "event_type").agg(F.count_if("hit").alias("visitors"))
-           .join(medians.select("step", "event_type", F.col("q")[0].alias("median_seconds")),
-                 ["step", "event_type"], "left"))
+    medians = grouped_exact_quantiles(rows.where("hit"), ["step", "event_type"], "secs", [0.5],
+                                      count_out="visitors")
+    agg = medians.select("step", "event_type", "visitors",
+                         F.col("q")[0].alias("median_seconds"))
     w = Window.orderBy("step")
     first = F.first("visitors").over(w.rowsBetween(Window.unboundedPreceding,
                                                    Window.unboundedFollowing))
