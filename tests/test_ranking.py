@@ -40,6 +40,15 @@ def test_grouped_quantiles_equal_spark_percentile(spark, seed, buckets):
             assert _close(q, mine[g]), g
 
 
+@pytest.mark.parametrize("seed,buckets", [(6, 4), (7, 128)])
+def test_grouped_quantiles_count_non_null_values(spark, seed, buckets):
+    df = spark.createDataFrame(_rows(seed), "g string, x double")
+    out = grouped_exact_quantiles(df, ["g"], "x", [0.5], buckets=buckets, count_out="n")
+    mine = {r["g"]: r["n"] for r in out.collect()}
+    ref = {r["g"]: r["n"] for r in df.groupBy("g").agg(F.count("x").alias("n")).collect()}
+    assert mine == {g: n for g, n in ref.items() if n > 0}
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_global_quantiles_equal_spark_percentile(spark, seed):
     df = spark.createDataFrame(_rows(seed), "g string, x double")
