@@ -2,85 +2,65 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "shoplens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the library expects.
 
     Store timestamps carry no zone, so the session zone is pinned to UTC to keep
     date and hour arithmetic stable. Adaptive execution is on so Spark can
     coalesce small shuffles, split skewed join partitions and switch joins to
-    broadcast once it has measured the real size of a side.
+    broadcast once it has measured the real size of a side. The number of shuffle
+    partitions is Spark's own unless the caller names one.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
-    if master.startswith("local"):
-        # One machine: listing partition folders on the driver beats launching
-        # a distributed listing job for every partitioned read.
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def shared_root(spark: SparkSession) -> str:
+    """A folder that the driver and every executor reach.
 
+    It is the one named by ``spark.checkpoint.dir``; where that is unset, a folder
+    in the user's home on the cluster's default file system.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+        fs = hadoop.get(spark.sparkContext._jsc.hadoopConfiguration())
+        root = f"{fs.getHomeDirectory()}/.shoplens"
+    return root.rstrip("/")
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a private one only for local sessions.
 
-    On a cluster the folder must be shared storage chosen by the operator, so an
-    unset value there is an error rather than something to guess.
-    """
-    root = checkpoint_root(spark)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir() or root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    local = tempfile.mkdtemp(prefix="shoplens-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Let ``DataFrame.checkpoint`` write below the shared folder; returns the folder in use."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the shared checkpoint folder for one run of ``job``.
+    """A fresh folder below the shared folder for one run of ``job``.
 
     Jobs that must materialise tables (streams, incremental merges) write here
     when the caller gives no explicit location.
     """
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/shoplens/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+    return f"{shared_root(spark)}/shoplens/{job}/{uuid.uuid4().hex}"

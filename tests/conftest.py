@@ -6,8 +6,10 @@ from shoplens.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", "shoplens-tests", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    session = build_session("local[4]", "shoplens-tests", shuffle_partitions=8, extra={
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"})
     yield session
 
 
