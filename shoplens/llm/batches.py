@@ -6,10 +6,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoplens.session import scratch_path
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """Write rows to a compressed table in the shared folder and read them back.
+
+    Like ``checkpoint`` this ends the plan, so a lost executor costs no earlier work.
+    """
+    path = scratch_path(rows.sparkSession, job)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_enough(rows: DataFrame, most: int) -> DataFrame:
+    """Mark stored rows for a broadcast join if they are no more than ``most``."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def slices(data, rows: int = 512) -> Iterator:
     """Cut an Arrow array or batch into pieces of at most ``rows`` rows.
 

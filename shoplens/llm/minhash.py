@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.graph import connected_components
-from shoplens.llm.batches import lower_table, raw_texts, slices, word_codes
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.llm.batches import lower_table, raw_texts, slices, small_enough, stored, word_codes
 
 SHINGLE = 5
 ROWS, BANDS, BITS = 4, 32, 4
 MINIMA = ROWS * BANDS
+MARGIN = 0.2  # five standard errors of the estimated similarity
+BROADCAST_ROWS = 1_000_000  # 16 MB of ids; more are joined by a shuffle
 WORDS = lower_table()
 FACTORS = np.random.default_rng(20).integers(1, 1 << 62, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -95,11 +96,18 @@ def estimated(a: Column, b: Column) -> Column:
     return (1 - differing / MINIMA - chance) / (1 - chance)
 
 
+def _likely(x: str, y: str, percent: int) -> Column:
+    """Whether two nodes may be similar enough, by the sizes of their sets and by their signatures."""
+    n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & (estimated(F.col(f"{x}.planes"), F.col(f"{y}.planes")) >= percent / 100 - MARGIN))
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose full shingle sets are similar enough."""
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs, "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = ends.join(nodes.select("node", "doc_id"), "node").select("doc_id", F.col("node").alias("wanted"))
+    wanted = stored(ends.join(nodes.select("node", "doc_id"), "node").select("doc_id", F.col("node").alias("wanted")), "ends")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +119,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int
                                                   pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))],
                                                  ["wanted", "node", "found"])
 
-    full = (wanted.join(docs, "doc_id").select("wanted", "text")
+    full = (docs.join(small_enough(wanted, BROADCAST_ROWS), "doc_id").select("wanted", "text")
             .mapInArrow(sets, "wanted bigint, node bigint, found array<bigint>")
             .where("node = wanted").select("node", "found").dropDuplicates(["node"]))
     both = (pairs.join(full.select(F.col("node").alias("a"), F.col("found").alias("of_a")), "a")
@@ -130,39 +138,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept only if no document of their group has an id. A pair right at 75 % has a chance
     of 5 in a million to share no band.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    described = docs.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>, "
-                                           "planes array<bigint>").checkpoint()
-    nodes = described.where("node is not null").groupBy("node").agg(
+    described = stored(docs.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>, "
+                                                  "planes array<bigint>"), "described")
+    nodes = stored(described.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first(F.struct("bands", "planes", "n_shingles")).alias("s"))
-    nodes = nodes.select("node", "doc_id", "s.*").checkpoint()
-
-    members = nodes.select("node", "planes", "n_shingles", F.explode("bands").alias("band"))
-    ends = (members.groupBy("band").agg(F.count("*").alias("size"), *[
-        f(F.struct("node", "planes", "n_shingles")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))])
-        .where("size > 1").select("band", F.explode(F.array("low", "high")).alias("end")))
-    # The sizes of two sets alone bound their similarity.
-    sizes = 100 * F.least("n_shingles", "end.n_shingles") >= percent * F.greatest("n_shingles", "end.n_shingles")
-    likely = (percent / 100) - 0.2  # five standard errors of the estimate
-    stars = (members.join(ends, "band").where((F.col("node") != F.col("end.node")) & sizes)
-             .where(estimated(F.col("planes"), F.col("end.planes")) >= likely)
-             .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
-    links = _confirmed(stars, nodes, docs, percent).checkpoint()
+        .select("node", "doc_id", "s.*"), "nodes")
+
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    ends = (members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"))
+    members = stored(members.join(ends, "band"), "members")  # most bands hold a single node and end here
+    stars = members.select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end").select(
+        F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    signs = nodes.select("node", F.struct("planes", "n_shingles").alias("sign"))
+    stars = (stars.join(signs.toDF("a", "x"), "a").join(signs.toDF("b", "y"), "b").where(_likely("x", "y", percent))
+             .select("a", "b"))
+    links = stored(_confirmed(stars, nodes, docs, percent), "links")
     groups = connected_components(links)
 
-    placed = (nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-              .select("node", "planes", "n_shingles", "component", F.explode("bands").alias("band")))
+    placed = (members.select("band", "node").join(groups, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
     main = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
             .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1"))
-    outside = (placed.join(main, "band").where("component <> main")
-               .select("band", F.struct("node", "planes", "n_shingles", "component").alias("end")))
-    rest = (placed.join(outside, "band").where((F.col("component") != F.col("end.component")) & sizes)
-            .where(estimated(F.col("planes"), F.col("end.planes")) >= likely)
-            .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    more = _confirmed(rest, nodes, docs, percent).checkpoint()
+            .where("parts > 1").drop("parts"))
+    split = stored(placed.join(main, "band").join(signs, "node"), "split")
+    outside = split.where("component <> main").select("band", F.col("node").alias("end"), F.col("component").alias("other"),
+                                                      F.col("sign").alias("end_sign"))
+    rest = (split.join(outside, "band").where("component <> other").where(_likely("sign", "end_sign", percent))
+            .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
+    more = stored(_confirmed(rest, nodes, docs, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import raw_texts, slices, word_codes
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.llm.batches import raw_texts, slices, small_enough, stored, word_codes
 
 PAIR_ROUNDS = 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -114,68 +113,98 @@ def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], [*columns])
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 13) -> DataFrame:
+def _covered(firsts: pa.Array, size: int) -> pa.Array:
+    """Ranges of words inside the windows that start at the given words."""
+    out = []
+    for starts in firsts:
+        at = np.sort(starts.values.to_numpy())
+        new = np.flatnonzero(np.concatenate([[True], np.diff(at) > size]))
+        last = np.concatenate([new[1:], [len(at)]]) - 1
+        out.append(np.stack([at[new], at[last] + size], axis=1).ravel())
+    return pa.array(out, type=pa.list_(pa.int32()))
+
+
+def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    """Each text without the words in its ranges, with word counts and a hash."""
+    out = []
+    for text, gone in zip(raw_texts(texts), ranges.to_pylist(), strict=True):
+        words = text.split()
+        n, at, kept = len(words), 0, []
+        for first, end in zip((gone or [])[::2], (gone or [])[1::2], strict=True):
+            kept += words[at:first]
+            at = end
+        kept += words[at:]
+        joined = b" ".join(kept)
+        out.append({"n_words": n, "n_removed": n - len(kept), "text": joined.decode("utf-8", "replace"),
+                    "kept_sha256": hashlib.sha256(joined).hexdigest()})
+    return pa.array(out, type=pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string()),
+                                         ("kept_sha256", pa.string())]))
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 13,
+                    broadcast_symbols: int = 4_000_000, broadcast_docs: int = 400_000) -> DataFrame:
     """Remove each word inside a window of ``size`` words that a document with a smaller id has too.
 
     Windows are judged on the input. Returns per row ``doc_id``, ``n_words``, ``n_removed``,
     ``text`` (the kept words joined by single spaces) and its hash ``kept_sha256``. Null
     texts have no words. Documents without an id stay whole and are nobody's source.
+
+    Repeated symbols are broadcast if they are at most ``broadcast_symbols`` (32 MB), and
+    the ranges to remove if they concern at most ``broadcast_docs`` documents. Beyond that
+    both are joined to the documents by a shuffle, with the same results.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    known = rows.where("doc_id is not null").select("doc_id", "key", "text")
 
-    def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                parse = Parse(raw_texts(part.column(2)), size)
-                ids, keys = (part.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                yield _batch({"symbol": parse.names.view(np.int64), "doc_id": ids[parse.doc], "key": keys[parse.doc]})
+    def symbols(owner: int):
+        def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    parse = Parse(raw_texts(part.column(2)), size)
+                    yield _batch({"symbol": parse.names.view(np.int64),
+                                  "owner": part.column(owner).to_numpy(zero_copy_only=False)[parse.doc]})
+
+        return known.mapInArrow(parsed, "symbol bigint, owner bigint")
+
+    common = stored(symbols(0).groupBy("symbol").agg(F.min("owner").alias("low"), F.max("owner").alias("high"))
+                    .where("low < high").select("symbol"), "symbols")
+    if common.count() <= broadcast_symbols:
+        everywhere = context.broadcast(np.sort(np.array([r.symbol for r in common.toLocalIterator()], dtype=np.int64)))
+        candidates = known.withColumn("symbols", F.lit(None).cast("array<bigint>"))
+    else:
+        everywhere = None
+        of_doc = symbols(1).join(common, "symbol").groupBy(F.col("owner").alias("key")).agg(F.collect_set("symbol").alias("symbols"))
+        candidates = known.join(of_doc, "key", "left").select("doc_id", "key", "text", "symbols")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 parse = Parse(raw_texts(part.column(2)), size)
                 ids, keys = (part.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                lists = part.column(3).fill_null([])
-                shared = np.zeros(len(parse.names), dtype=bool)
-                for doc, found in enumerate(lists):
-                    if len(found):
-                        mine = slice(*np.searchsorted(parse.doc, [doc, doc + 1]))
-                        shared[mine] = np.isin(parse.names[mine].view(np.int64), found.values.to_numpy())
+                names = parse.names.view(np.int64)
+                if everywhere is not None:
+                    at = np.searchsorted(everywhere.value, names)
+                    shared = np.append(everywhere.value, 0)[at] == names
+                    shared &= at < len(everywhere.value)
+                else:
+                    shared = np.zeros(len(names), dtype=bool)
+                    for doc, found in enumerate(part.column(3)):
+                        if found.is_valid:
+                            mine = slice(*np.searchsorted(parse.doc, [doc, doc + 1]))
+                            shared[mine] = np.isin(names[mine], found.values.to_numpy())
                 starts = parse.windows(shared)
                 doc = np.searchsorted(parse.firsts, starts, "right") - 1
                 yield _batch({"window": parse.hashes(starts).view(np.int64), "doc_id": ids[doc], "key": keys[doc],
-                              "first": starts - parse.firsts[doc]})
+                              "first": (starts - parse.firsts[doc]).astype(np.int32)})
 
-    known = rows.where("doc_id is not null").select("doc_id", "key", "text")
-    named = known.mapInArrow(symbols, "symbol bigint, doc_id bigint, key bigint")
-    common = (named.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("symbol"))
-    of_doc = named.join(common, "symbol").groupBy("key").agg(F.collect_set("symbol").alias("symbols"))
-    found = (known.join(of_doc, "key", "left").select("doc_id", "key", "text", "symbols")
-             .mapInArrow(windows, "window bigint, doc_id bigint, key bigint, first bigint").checkpoint())
+    found = stored(candidates.mapInArrow(windows, "window bigint, doc_id bigint, key bigint, first int"), "windows")
     sources = (found.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high"))
                .where("source < high").select("window", "source"))
-    repeats = (found.join(sources, "window").where("doc_id > source")
-               .groupBy("key").agg(F.collect_set("first").alias("firsts")))
-
-    def keep(texts: pa.Array, firsts: pa.Array) -> pa.Array:
-        out = []
-        for text, starts in zip(raw_texts(texts), firsts, strict=True):
-            words = text.split()
-            n = len(words)
-            if starts.is_valid:
-                change = np.zeros(n + 1, dtype=np.int64)
-                np.add.at(change, starts.values.to_numpy(), 1)
-                np.add.at(change, starts.values.to_numpy() + size, -1)
-                words = [w for w, inside in zip(words, np.cumsum(change)[:n].tolist(), strict=True) if not inside]
-            kept = b" ".join(words)
-            out.append({"n_words": n, "n_removed": n - len(words), "text": kept.decode("utf-8", "replace"),
-                        "kept_sha256": hashlib.sha256(kept).hexdigest()})
-        return pa.array(out, type=pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string()),
-                                             ("kept_sha256", pa.string())]))
-
-    result = F.arrow_udf(keep, "struct<n_words:bigint,n_removed:bigint,text:string,kept_sha256:string>")
-    return (rows.join(repeats, "key", "left").select("doc_id", result("text", "firsts").alias("r"))
-            .select("doc_id", "r.*"))
+    ranges = F.arrow_udf(lambda firsts: _covered(firsts, size), "array<int>")
+    repeats = stored(found.join(sources, "window").where("doc_id > source").groupBy("key")
+                     .agg(F.collect_set("first").alias("firsts")).select("key", ranges("firsts").alias("ranges")), "ranges")
+    result = F.arrow_udf(_without, "struct<n_words:bigint,n_removed:bigint,text:string,kept_sha256:string>")
+    return (rows.join(small_enough(repeats, broadcast_docs), "key", "left")
+            .select("doc_id", result("text", "ranges").alias("r")).select("doc_id", "r.*"))

@@ -45,8 +45,10 @@ def test_near_duplicates(make_docs, corpus):
 
 
 def test_repeated_passages(make_docs, corpus):
-    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in recompression.without_repeats(make_docs(corpus)).collect()}
-    assert found == brute.without_repeats(corpus)
+    wanted = brute.without_repeats(corpus)
+    for limits in ({}, {"broadcast_symbols": 0, "broadcast_docs": 0}):
+        rows = recompression.without_repeats(make_docs(corpus), **limits).collect()
+        assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == wanted
 
 
 def test_benchmark_hits(spark, make_docs, corpus):
