@@ -7,8 +7,8 @@ a band key are candidates; the bits that differ, corrected for chance agreement,
 their similarity, and likely pairs are confirmed on the full sets.
 
 Large groups need no pair for each two of their members. First every member of a band is
-compared with the band's smallest and largest node, which joins most of a group into one
-component. Then members outside their band's main component are compared with all others
+compared with the band's smallest node and with its hub, the node that shares most bands
+with others, which joins most of a group into one component. Then members outside their band's main component are compared with all others
 of the band, so no link between components is missed.
 """
 
@@ -146,10 +146,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("node", "doc_id", "s.*"), "nodes")
 
     members = nodes.select("node", F.explode("bands").alias("band"))
-    ends = (members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"))
-    members = stored(members.join(ends, "band"), "members")  # most bands hold a single node and end here
-    stars = members.select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end").select(
-        F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "band"), "members")  # most bands hold a single node and end here
+    # An original shares more bands with its edited copies than these do with each other.
+    degrees = members.groupBy("node").agg(F.sum("size").alias("degree"))
+    ends = members.join(degrees, "node").groupBy("band").agg(
+        F.min("node").alias("low"), F.max(F.struct("degree", "node")).alias("hub"))
+    stars = (members.join(ends, "band").select("node", F.explode(F.array("low", "hub.node")).alias("end")).where("node <> end")
+             .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
     signs = nodes.select("node", F.struct("planes", "n_shingles").alias("sign"))
     stars = (stars.join(signs.toDF("a", "x"), "a").join(signs.toDF("b", "y"), "b").where(_likely("x", "y", percent))
              .select("a", "b"))

@@ -60,12 +60,14 @@ class Parse:
         return mixed(self.codes[starts] + lengths.astype(np.uint64) * STEP), starts - 1, starts + lengths
 
     def windows(self, symbols: np.ndarray) -> np.ndarray:
-        """First words of the windows that hold one of the given symbols, or no symbol at all."""
+        """First words of the windows that hold no symbol but the given ones.
+
+        A window that repeats has all its symbols repeated.
+        """
         inside = np.zeros(len(self.codes) + 1, dtype=bool)
         for first, n in zip(self.firsts, self.counts, strict=True):
             inside[first:first + max(0, n - self.size + 1)] = True
-        wanted, covered = self._holding(symbols), self._holding(np.ones(len(self.names), dtype=bool))
-        return np.flatnonzero(inside & (wanted | ~covered))
+        return np.flatnonzero(inside[:-1] & ~self._holding(~symbols)[:len(self.codes)])
 
     def _holding(self, symbols: np.ndarray) -> np.ndarray:
         change = np.zeros(len(self.codes) + 2, dtype=np.int64)
