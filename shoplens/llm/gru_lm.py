@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import lower_table, raw_texts, word_codes
+from shoplens.llm.batches import lower_table, raw_texts, slices, word_codes
 from shoplens.session import ensure_checkpoint_dir
 
 LOWER = lower_table()
@@ -293,12 +293,13 @@ def train(docs: DataFrame, learn_from: Column, text_col: str = "text") -> Langua
     def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, places = common.value
         found = np.zeros((len(known.codes), COMPANY), np.float64)
-        for batch in batches:
-            for text in raw_texts(batch.column(0)):
-                at, there = known.find(tokens(text))
-                at = at[there]
-                beside = places[at].sum(axis=0)
-                np.add.at(found, at, beside / max(1.0, np.linalg.norm(beside)))
+        for part in (p for batch in batches for p in slices(batch)):
+            at = [a[there] for a, there in map(known.find, map(tokens, raw_texts(part.column(0))))]
+            beside = np.array([places[a].sum(axis=0) for a in at])
+            beside /= np.maximum(1.0, np.linalg.norm(beside, axis=1, keepdims=True))
+            words_of, every = [len(a) for a in at], np.concatenate(at)
+            for k in range(COMPANY):
+                found[:, k] += np.bincount(every, np.repeat(beside[:, k], words_of), len(found))
         used = np.flatnonzero(np.abs(found).sum(axis=1))
         for part in range(0, len(used), 8192):
             some = used[part:part + 8192]
