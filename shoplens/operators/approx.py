@@ -1,6 +1,6 @@
 """Cheap approximate metrics for dashboards over the full data.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
+These use Spark's mergeable sketches (HyperLogLog for distinct counts,
 Greenwald-Khanna for quantiles), which aggregate partially on every task and
 merge small fixed-size states, so cost stays flat as data grows.
 """
@@ -16,24 +16,16 @@ from shoplens.functions.joins import with_one_row
 from shoplens.functions.periods import month_start, ts_lit
 
 
-def approx_daily_visitors(events: DataFrame, rsd: float = 0.01,
-                          exact_below: int = 2000) -> DataFrame:
+def approx_daily_visitors(events: DataFrame, precision: int = 14) -> DataFrame:
     """Exact events and an estimate of distinct visitors per day.
 
-    Large days use HyperLogLog++ with relative standard error ``rsd``. On
-    small days a single register collision is already a large relative error,
-    so days whose estimate is below ``exact_below`` are recounted exactly;
-    that second pass reads at most ``exact_below`` visitors per such day.
+    Every day uses the same HyperLogLog sketch of ``2 ** precision`` registers, whose
+    size does not grow with the day's visitors.
     """
     days = events.select(F.to_date("event_time").alias("event_date"), "visitor_id")
-    est = days.groupBy("event_date").agg(
+    return days.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("visitor_id", rsd).cast("double").alias("_hll"))
-    small = est.where(F.col("_hll") < exact_below).select("event_date")
-    exact = (days.join(F.broadcast(small), "event_date", "left_semi").groupBy("event_date")
-             .agg(F.count_distinct("visitor_id").cast("double").alias("_exact")))
-    return est.join(exact, "event_date", "left").select(
-        "event_date", "events", F.coalesce("_exact", "_hll").alias("visitors_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", precision)).cast("double").alias("visitors_estimate"))
 
 
 def approx_order_value_quantiles(orders: DataFrame, first_month: dt.date, last_month: dt.date,

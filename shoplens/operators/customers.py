@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money, norm_key
+from shoplens.functions.graph import connected_components
 from shoplens.functions.periods import month_start
 
 TRACKED = ("email", "city", "loyalty_tier", "marketing_opt_in")
@@ -107,43 +108,23 @@ def shopper_dedup(shoppers: DataFrame) -> DataFrame:
             .select("customer_id", "email_key", "group_size", "primary_customer_id"))
 
 
-def identity_components(edges: DataFrame, visitors: DataFrame, max_iterations: int = 100,
-                        checkpoint_every: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Connected components of the visitor-customer graph by min-label propagation.
+def identity_components(edges: DataFrame, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Connected components of the visitor-customer graph.
 
     Labels are ``(kind, id)`` with customers (kind 0) before visitors (kind 1),
-    so a component's label is its smallest customer when it has one. Each
-    round is two equi-joins and two aggregations; labels are checkpointed to
-    the shared checkpoint folder to keep plans short, and the loop stops when
-    a round changes no label. Returns (visitor labels, customer labels).
+    so a component's label is its smallest customer when it has one.
+    Returns (visitor labels, customer labels).
     """
-    e = edges.select("visitor_id", "customer_id").distinct()
-    vl = visitors.select("visitor_id").distinct().select(
-        "visitor_id", F.struct(F.lit(1).alias("kind"), F.col("visitor_id").alias("id"))
-        .alias("label"))
-    cl = e.select("customer_id").distinct().select(
-        "customer_id", F.struct(F.lit(0).alias("kind"), F.col("customer_id").alias("id"))
-        .alias("label"))
-    vl, cl = vl.checkpoint(), cl.checkpoint()
-    for i in range(max_iterations):
-        to_c = (e.join(vl, "visitor_id").groupBy("customer_id")
-                .agg(F.min("label").alias("cand")))
-        cl2 = (cl.join(to_c, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        to_v = (e.join(cl2, "customer_id").groupBy("visitor_id")
-                .agg(F.min("label").alias("cand")))
-        vl2 = (vl.join(to_v, "visitor_id", "left")
-               .select("visitor_id", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        if (i + 1) % checkpoint_every == 0:
-            cl2, vl2 = cl2.checkpoint(), vl2.checkpoint()
-        changed = (vl2.join(vl.withColumnRenamed("label", "old"), "visitor_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        changed += (cl2.join(cl.withColumnRenamed("label", "old"), "customer_id")
-                    .where(F.col("label") != F.col("old")).limit(1).count())
-        vl, cl = vl2, cl2
-        if changed == 0:
-            break
-    return vl, cl
+    def node(kind: int, column: str):
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).cast("bigint").alias("id"))
+
+    linked = connected_components(edges.select(node(0, "customer_id").alias("a"), node(1, "visitor_id").alias("b"))
+                                  .where("a.id is not null and b.id is not null"))
+    found = linked.select("node.kind", "node.id", F.col("component").alias("label"))
+    of_visitors = found.where("kind = 1").select(F.col("id").alias("visitor_id"), "label")
+    every = visitors.select("visitor_id").distinct().join(of_visitors, "visitor_id", "left")
+    return (every.select("visitor_id", F.coalesce("label", node(1, "visitor_id")).alias("label")),
+            found.where("kind = 0").select(F.col("id").alias("customer_id"), "label"))
 
 
 def identity_stitching(events: DataFrame, orders: DataFrame) -> DataFrame:

@@ -296,8 +296,8 @@ def seasonality(kpis: DataFrame) -> DataFrame:
     m2 = F.avg(rev).over(w.rowsBetween(-5, 6))
     centred = (m1 + m2) / 2
     r = kpis.select("month", F.when((n > 6) & (n <= total - 6), ratio(rev, centred)).alias("ratio"))
-    per = (r.where(F.col("ratio").isNotNull()).groupBy(F.month("month").alias("month_of_year"))
-           .agg(F.count(F.lit(1)).alias("ratios"), F.avg("ratio").alias("raw")))
+    per = (r.groupBy(F.month("month").alias("month_of_year"))
+           .agg(F.count("ratio").alias("ratios"), F.avg("ratio").alias("raw")))
     mean_raw = per.agg(F.avg("raw").alias("_mean"))
     return with_one_row(per, mean_raw).select(
         F.col("month_of_year").cast("int"), F.col("ratios").cast("bigint"),

@@ -492,7 +492,7 @@ def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and estimated distinct visitors per day."""
-    return approx.approx_daily_visitors(Store(spark, data_dir).valid_events(), 0.01)
+    return approx.approx_daily_visitors(Store(spark, data_dir).valid_events())
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,7 +503,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with more than 1% of all product views."""
-    return approx.heavy_hitter_products(Store(spark, data_dir).valid_events(), 0.01)
+    return approx.heavy_hitter_products(Store(spark, data_dir).valid_events())
 
 
 # Data quality -----------------------------------------------------------------
@@ -523,8 +523,7 @@ def daily_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by date, brand and category, built incrementally and read back."""
     from shoplens.plans import maintain
     table = scratch_path(spark, "daily_sales")
-    maintain.build_daily_sales(spark, data_dir, table, DATA_START, dt.date(2024, 12, 31),
-                               batch_days=366)
+    maintain.build_daily_sales(spark, data_dir, table, batch_days=366)
     return maintain.read_daily_sales(spark, table)
 
 

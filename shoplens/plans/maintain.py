@@ -75,19 +75,23 @@ def _done_days(spark: SparkSession, marker_dir: str) -> set[str]:
     return done
 
 
-def build_daily_sales(spark: SparkSession, data_dir: str, table: str, first_day: dt.date,
-                      last_day: dt.date, batch_days: int = 31, rebuild: bool = False) -> None:
+def build_daily_sales(spark: SparkSession, data_dir: str, table: str, first_day: dt.date | None = None,
+                      last_day: dt.date | None = None, batch_days: int = 31, rebuild: bool = False) -> None:
     """Rebuild the daily sales table for ``[first_day, last_day]`` in date batches.
 
+    Without bounds every day that has orders is built.
+
     Each batch replaces only its own date partitions, then marks its days as
     finished. A restart skips finished days and resumes at the first
     unfinished one; ``rebuild=True`` redoes the whole range.
     """
     markers = f"{table.rstrip('/')}/_progress"
     done = set() if rebuild else _done_days(spark, markers)
-    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    todo = [d for d in days if d.isoformat() not in done]
     store = Store(spark, data_dir)
+    found = store.orders.select(F.to_date("order_ts").alias("day")).where("day is not null").distinct().orderBy("day")
+    days = [r.day for r in found.collect()]
+    todo = [d for d in days if d.isoformat() not in done
+            and (first_day is None or d >= first_day) and (last_day is None or d <= last_day)]
     for i in range(0, len(todo), batch_days):
         chunk = todo[i:i + batch_days]
         part = _lines_of_days(store, chunk)

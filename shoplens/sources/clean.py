@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import net_money, norm_code, norm_key
+from shoplens.functions.periods import ts_lit
 
 # The nine clickstream event types the store's collector defines.
 EVENT_TYPES = (
@@ -36,8 +37,7 @@ def event_reject_reason(start: dt.date = DATA_START, end: dt.date = DATA_END):
     """Why a raw clickstream row is invalid, or null when it is valid."""
     t = F.col("event_time")
     etype = norm_key("event_type")
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    lo, hi = ts_lit(start), ts_lit(end)
     return (F.when(t.isNull(), F.lit("null_time"))
             .when((t < lo) | (t >= hi), F.lit("out_of_span"))
             .when(etype.isNull() | ~etype.isin(*EVENT_TYPES), F.lit("bad_type")))
@@ -46,8 +46,7 @@ def event_reject_reason(start: dt.date = DATA_START, end: dt.date = DATA_END):
 def event_is_valid(start: dt.date = DATA_START, end: dt.date = DATA_END):
     """The negation of :func:`event_reject_reason` as plain conjuncts Parquet can push down."""
     t = F.col("event_time")
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    lo, hi = ts_lit(start), ts_lit(end)
     return t.isNotNull() & (t >= lo) & (t < hi) & norm_key("event_type").isin(*EVENT_TYPES)
 
 
@@ -56,18 +55,21 @@ def parse_attrs(payload="payload"):
 
     String values are unquoted and other values keep their JSON text.
     """
-    return F.from_json(F.col(payload) if isinstance(payload, str) else payload,
-                       "map<string,string>")
+    text = F.col(payload) if isinstance(payload, str) else payload
+    # Inside brackets, anything after the object makes the whole text invalid.
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.transform_values(found[0], lambda k, v: F.coalesce(v, F.lit("null"))))
 
 
 def clean_web_events(raw: DataFrame, start: dt.date = DATA_START,
                      end: dt.date = DATA_END) -> tuple[DataFrame, DataFrame]:
     """Valid, deduplicated clickstream events and the quarantined rows.
 
-    Of the valid copies of an ``event_id`` the earliest received one is kept;
-    remaining ties are broken on every other column so reruns are identical.
-    Deduplication is a ``min_by`` aggregate, which Spark pre-aggregates on
-    the map side before shuffling by ``event_id``.
+    Of the valid copies of an ``event_id`` the earliest received one is kept; copies
+    received at the same time are the same event, and should a value differ all the same,
+    the smallest is taken. Each column is an aggregate of its own, so a report reads,
+    sorts and shuffles only the columns that it uses.
     """
     tagged = raw.withColumn("reject_reason", event_reject_reason(start, end))
     quarantine = tagged.where(F.col("reject_reason").isNotNull())
@@ -75,10 +77,8 @@ def clean_web_events(raw: DataFrame, start: dt.date = DATA_START,
             .withColumn("event_type", norm_key("event_type")))
     payload_cols = [c for c in good.columns
                     if c not in ("event_id", "reject_reason", "referrer")]
-    tie = ["received_at"] + [c for c in payload_cols if c != "received_at"]
-    kept = (good.groupBy("event_id")
-            .agg(F.min_by(F.struct(*payload_cols), F.struct(*tie)).alias("r"))
-            .select("event_id", "r.*"))
+    received = F.coalesce("received_at", ts_lit(dt.date(9999, 1, 1)))
+    kept = good.groupBy("event_id").agg(*[F.min_by(c, F.struct(received, c)).alias(c) for c in payload_cols])
     valid = kept.select(
         "event_id", "visitor_id", "customer_id", "event_time", "event_type", "product_id",
         "order_id", "page_url", "utm_source", "device", "search_query",

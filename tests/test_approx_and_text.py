@@ -13,7 +13,7 @@ def test_daily_visitor_estimates_within_five_percent(spark, sf_small):
     ev = Store(spark, sf_small).valid_events()
     exact = ev.groupBy(F.to_date("event_time").alias("event_date")).agg(
         F.count_distinct("visitor_id").alias("exact"))
-    est = approx.approx_daily_visitors(ev, 0.01).join(exact, "event_date")
+    est = approx.approx_daily_visitors(ev).join(exact, "event_date")
     worst = est.select(F.max(F.abs(F.col("visitors_estimate") / F.col("exact") - 1))).first()[0]
     assert worst <= 0.05
 
