@@ -13,8 +13,10 @@ one byte; D document ids, D validity bytes and D token counts; B bit offsets; th
 
 from __future__ import annotations
 
+import json
 import os
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -34,6 +36,8 @@ MAGIC = b"HUFTOK01"
 LONGEST = 16
 BLOCK = 512
 REMEMBERED_WORDS = 1_000_000
+TRAILING = ".,;:!?*#$"
+COUNTED_TOGETHER = 4096  # tokens whose counts are one row
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -110,7 +114,12 @@ def unpack(words: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, count: i
 
 
 class WordTokens(dict):
-    """Packed ids by word, for tokenizers that drop white space before they look for tokens."""
+    """Packed ids by word, for tokenizers that drop white space before they look for tokens.
+
+    The tokenizer must lower-case and split letters from punctuation. Words of letters are
+    tokenised many at a time, as each ends with a token that is marked as the end of a word;
+    punctuation after them is looked up apart.
+    """
 
     def __init__(self, spec: str):
         super().__init__()
@@ -120,18 +129,46 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(spec)["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Ids of each text and the end id, as little-endian 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = [*set().union(*split).difference(self)]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = struct.pack(f"<{len(found)}I", *found.ids)
+        self._learn([*set().union(*split).difference(self)])
         last = np.array([end], dtype="<u4").tobytes()
         return [b"".join([*map(self.__getitem__, words), last]) for words in split]
 
+    def _learn(self, new: list[str]) -> None:
+        stems = [_plain_word(w.rstrip(TRAILING)) for w in new]
+        plain = [*{s for s in stems if s}.difference(self)]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(plain):
+            packed, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.update(zip(plain, map(packed.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        else:  # the tokenizer has other letters than Python
+            self._learn_each(plain)
+        tails = {w[len(s):] for w, s in zip(new, stems, strict=True)}
+        self._learn_each([*tails.difference(self)])
+        self.update((w, self[s] + self[w[len(s):]]) for w, s in zip(new, stems, strict=True) if s)
+
+    def _learn_each(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self[word] = struct.pack(f"<{len(found)}I", *found.ids)
+
+
+def _plain_word(word: str) -> str:
+    """The word, in lower case if it is ASCII, if it has only letters also when normalised; else nothing."""
+    if not word.isalpha():
+        return ""
+    if word.isascii():
+        return word.lower()
+    return word if unicodedata.normalize("NFC", word).lower().isalpha() else ""
+
 
 @lru_cache(maxsize=1)
 def _tokens(spec: str) -> WordTokens:
@@ -253,10 +290,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end: int = 2
     # The corpus-wide counts are known only now, so the files are coded again with one code.
     first = spark.createDataFrame([(i, r.path) for i, r in enumerate(written)], "i bigint, path string")
     first = first.repartition(len(written), "i")
-    counted = first.mapInArrow(_count, "token bigint, n bigint").groupBy("token").sum("n").collect()
-    counts = np.zeros(max(r[0] for r in counted) + 1, dtype=np.int64)
-    counts[[r[0] for r in counted]] = [r[1] for r in counted]
-    lengths = code_lengths(counts)
+    kind = "block bigint, counts array<bigint>"
+    blocks = first.mapInArrow(_count, kind).groupBy("block").applyInArrow(_added, kind).collect()
+    counts = np.zeros((max(r.block for r in blocks) + 1, COUNTED_TOGETHER), dtype=np.int64)
+    for r in blocks:
+        counts[r.block] = r.counts
+    lengths = code_lengths(np.trim_zeros(counts.ravel(), "b"))
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,12 +314,23 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end: int = 2
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each token is in the files of a task."""
+    """How often each token is in the files of a task, in blocks of neighbouring ids."""
     for batch in batches:
         for row in batch.to_pylist():
             total = np.bincount(read_file(row["path"])[2])
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+            total = np.pad(total, (0, -len(total) % COUNTED_TOGETHER)).reshape(-1, COUNTED_TOGETHER)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array([*total], pa.list_(pa.int64()))],
+                                             ["block", "counts"])
+
+
+def _added(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of one block's counts over all files."""
+    total = np.zeros(COUNTED_TOGETHER, dtype=np.int64)
+    for batch in rows:
+        block = batch.column(0)[:1]
+        for counts in batch.column(1):
+            total += counts.values.to_numpy()
+    yield pa.RecordBatch.from_arrays([block, pa.array([total], pa.list_(pa.int64()))], ["block", "counts"])
 
 
 def checksum(ids: bytes) -> int:
