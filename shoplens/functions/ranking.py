@@ -112,7 +112,8 @@ def grouped_exact_quantiles(df: DataFrame, keys, value: str, probs, buckets: int
 
     Spark's ``percentile`` merges one counter per distinct value of a group in a
     single task, which a continuous measure over a hot group cannot afford.
-    Here each group's values are split into ``buckets`` value ranges (bounds
+    Here equal values are counted first, so a value that most rows share is one row.
+    Each group's distinct values are then split into ``buckets`` value ranges (bounds
     from ``percentile_approx``, only to balance them; equal values share a
     bucket). Bucket sizes give each bucket's first rank; the few target ranks
     are located in their buckets from that small table, and only the rows of
@@ -123,14 +124,15 @@ def grouped_exact_quantiles(df: DataFrame, keys, value: str, probs, buckets: int
         raise ValueError("grouped_exact_quantiles needs at least one key; "
                          "use exact_quantiles for a global quantile")
     probs = [float(p) for p in probs]
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    v = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+         .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_m")))
     step = [i / buckets for i in range(1, buckets)]
     bounds = v.groupBy(*keys).agg(F.percentile_approx("_v", step, accuracy).alias("_b"),
-                                  F.count(F.lit(1)).alias("_n"))
+                                  F.sum("_m").alias("_n"))
     # A bucket number counts the bounds below the value, so bucket order is value order.
     vb = join_null_safe(v, bounds, keys).select(
-        *keys, "_v", "_n", F.size(F.filter("_b", lambda b: F.col("_v") > b)).alias("_bucket"))
-    per = vb.groupBy(*keys, "_n", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+        *keys, "_v", "_m", "_n", F.size(F.filter("_b", lambda b: F.col("_v") > b)).alias("_bucket"))
+    per = vb.groupBy(*keys, "_n", "_bucket").agg(F.sum("_m").alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
@@ -142,14 +144,16 @@ def grouped_exact_quantiles(df: DataFrame, keys, value: str, probs, buckets: int
     hot = targets.select(*keys, "_bucket", "_off").distinct()
     cand = join_null_safe(vb, hot, keys + ["_bucket"])
     inner = Window.partitionBy(*keys, "_bucket").orderBy("_v")
-    ranked = cand.withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1)
-    # Every row carries its group size, so the target ranks are known on the row.
-    picked = ranked.where(F.array_contains(ranks, F.col("_rank")))
+    # Each distinct value holds the ranks from _first to _last. Every row carries its
+    # group size, so the target ranks are known on the row.
+    ranked = (cand.withColumn("_last", F.col("_off") + F.sum("_m").over(inner) - 1)
+              .withColumn("_first", F.col("_last") - F.col("_m") + 1))
+    picked = ranked.where(F.exists(ranks, lambda r: r.between(F.col("_first"), F.col("_last"))))
     quantiles = []
     for x in pos:
         lo, hi = F.floor(x), F.ceil(x)
-        v_lo = F.max(F.when(F.col("_rank") == lo, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_rank") == hi, F.col("_v")))
+        v_lo = F.max(F.when(lo.between(F.col("_first"), F.col("_last")), F.col("_v")))
+        v_hi = F.max(F.when(hi.between(F.col("_first"), F.col("_last")), F.col("_v")))
         at = F.max(x)
         quantiles.append(F.when(F.floor(at) == F.ceil(at), v_lo).otherwise(
             (F.ceil(at) - at) * v_lo + (at - F.floor(at)) * v_hi))

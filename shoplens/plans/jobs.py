@@ -19,9 +19,10 @@ from shoplens.operators import (
     approx, attribution, audit, baskets, behavior, customers, models, orders, promotion, retention,
     sales,
 )
+from shoplens.plans import maintain
 from shoplens.plans.store import Store
 from shoplens.session import scratch_path
-from shoplens.sources.tables import store_stream_path
+from shoplens.sources.tables import read_current, store_stream_path
 from shoplens.sources.clean import DATA_START
 
 # Standard report parameters: orders on or after AS_OF are ignored, and monthly
@@ -35,17 +36,23 @@ LAST_MONTH = dt.date(2024, 12, 1)
 
 def ingest_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, deduplicated clickstream events with parsed attributes and event date."""
-    return Store(spark, data_dir).valid_events()
+    root = scratch_path(spark, "ingest_web_events")
+    maintain.load_web_events(spark, data_dir, f"{root}/table", f"{root}/quarantine")
+    return Store(spark, data_dir, clean_events_table=f"{root}/table").valid_events()
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose money fields add up, with normalised status and coupon code."""
-    return Store(spark, data_dir).clean_orders()[0]
+    root = scratch_path(spark, "ingest_orders")
+    maintain.load_orders(spark, data_dir, f"{root}/table", f"{root}/quarantine")
+    return read_current(spark, f"{root}/table", Store(spark, data_dir).clean_orders()[0].schema).drop("order_month")
 
 
 def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid order lines with order date, customer, brand, category, gross and net."""
-    return Store(spark, data_dir).valid_lines()
+    root = scratch_path(spark, "ingest_order_lines")
+    maintain.load_order_lines(spark, data_dir, f"{root}/table", f"{root}/quarantine")
+    return read_current(spark, f"{root}/table", Store(spark, data_dir).clean_lines()[0].schema).drop("order_month")
 
 
 # Retention ----------------------------------------------------------------
@@ -367,8 +374,9 @@ STATUS_MOMENT = dt.datetime(2024, 7, 1)
 
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every order with the time of each milestone."""
-    store = Store(spark, data_dir)
-    return orders.merge_order_updates(store.orders, store.raw("order_updates"))[0]
+    root = scratch_path(spark, "order_status")
+    maintain.write_order_status(spark, data_dir, f"{root}/table", f"{root}/quarantine")
+    return read_current(spark, f"{root}/table")
 
 
 def order_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,19 +418,20 @@ def _profile_feed(store: Store):
     return customers.split_profile_updates(store.raw("shoppers"), store.raw("shopper_updates"))
 
 
+def _written_shoppers(spark: SparkSession, data_dir: str) -> str:
+    root = scratch_path(spark, "shoppers")
+    maintain.write_shoppers(spark, data_dir, f"{root}/history", f"{root}/current", f"{root}/quarantine")
+    return root
+
+
 def shopper_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of e-mail, city, loyalty tier and marketing opt-in per customer."""
-    store = Store(spark, data_dir)
-    good, _ = _profile_feed(store)
-    return customers.shopper_history(store.raw("shoppers"), good).select(
-        *customers.HISTORY_COLUMNS)
+    return read_current(spark, f"{_written_shoppers(spark, data_dir)}/history")
 
 
 def shopper_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current profile of every open account."""
-    store = Store(spark, data_dir)
-    good, _ = _profile_feed(store)
-    return customers.shopper_current(store.raw("shoppers"), good)
+    return read_current(spark, f"{_written_shoppers(spark, data_dir)}/current")
 
 
 def shopper_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,9 +447,9 @@ def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer profile: orders, revenue, returns, refunds, web activity, top brand."""
-    store = Store(spark, data_dir)
-    return customers.customer_profiles(store.raw("shoppers"), store.orders, store.valid_lines(),
-                                       store.raw("return_requests"), store.valid_events())
+    table = scratch_path(spark, "customer_profiles")
+    maintain.write_customer_profiles(spark, data_dir, table)
+    return read_current(spark, table)
 
 
 def sales_by_loyalty_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,7 +473,6 @@ def winback_export_rows(store: Store, as_of=AS_OF) -> DataFrame:
 
 def export_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contactable win-back list written as CSV per loyalty tier and read back."""
-    from shoplens.plans import maintain
     out = scratch_path(spark, "winback_export")
     maintain.export_winback(spark, data_dir, out, AS_OF)
     return maintain.read_winback_export(spark, out)
@@ -510,18 +518,15 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations per raw table and check."""
-    store = Store(spark, data_dir)
-    return audit.data_quality_audit(
-        store.raw("web_events"), store.orders, store.raw("order_lines"),
-        store.raw("order_updates"), store.raw("return_requests"), store.raw("shoppers"),
-        store.raw("products"))
+    table = scratch_path(spark, "audit")
+    maintain.append_audit(spark, data_dir, table)
+    return spark.read.parquet(table).drop("run_at")
 
 
 # Maintained tables ---------------------------------------------------------------
 
 def daily_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by date, brand and category, built incrementally and read back."""
-    from shoplens.plans import maintain
     table = scratch_path(spark, "daily_sales")
     maintain.build_daily_sales(spark, data_dir, table, batch_days=366)
     return maintain.read_daily_sales(spark, table)
@@ -529,7 +534,6 @@ def daily_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer order metrics merged day by day into a resumable state table."""
-    from shoplens.plans import maintain
     root = scratch_path(spark, "customer_metrics")
     last = Store(spark, data_dir).orders.agg(F.max(F.to_date("order_ts")).alias("d")).first()["d"]
     path = maintain.run_customer_metrics(spark, data_dir, root, last, batch_days=92)

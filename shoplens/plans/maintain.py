@@ -1,8 +1,8 @@
 """Table-maintenance jobs: partitioned loads, incremental rebuilds and exports.
 
-Every job here writes to paths given by the caller and is safe to rerun:
-partitioned tables use dynamic partition overwrite (a rerun replaces exactly
-the partitions it produces), incremental jobs record finished days in marker
+Every job here writes to paths given by the caller and is safe to rerun: full
+loads and exports write a new version of the table, the daily sales table replaces
+exactly the dates it rebuilds, incremental jobs record finished days in marker
 files written after each batch commits, and state tables are written as new
 snapshots so an interrupted batch never leaves a half-merged table behind.
 Written tables also cut the lineage of long incremental chains.
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import money
 from shoplens.functions.periods import month_start, ts_lit
 from shoplens.operators import audit, customers
+from shoplens.operators import orders as order_ops
 from shoplens.plans.store import Store
 from shoplens.sources import fs
 from shoplens.sources.clean import valid_lines
-from shoplens.sources.tables import write_table
+from shoplens.sources.tables import current_version, replace_table, write_table
 
 
 # Loads ------------------------------------------------------------------------
@@ -29,24 +30,25 @@ from shoplens.sources.tables import write_table
 def load_web_events(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
     """Write valid events partitioned by ``event_date`` and invalid rows with a reason."""
     valid, bad = Store(spark, data_dir).clean_events()
-    write_table(valid, table, partition_by=["event_date"], mode="overwrite")
-    write_table(bad, quarantine, partition_by=["reject_reason"], mode="overwrite")
+    # Rebalancing gives each date few files, and splits a date that is too large for one task.
+    replace_table(valid.hint("rebalance", "event_date"), table, partition_by=["event_date"])
+    replace_table(bad, quarantine)
 
 
 def load_orders(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
     """Write valid orders partitioned by order month and quarantine the rest."""
-    valid, bad = Store(spark, data_dir).clean_orders()
-    write_table(valid.withColumn("order_month", month_start("order_date")), table,
-                partition_by=["order_month"], mode="overwrite")
-    write_table(bad, quarantine, mode="overwrite")
+    _load_by_month(*Store(spark, data_dir).clean_orders(), table, quarantine)
 
 
 def load_order_lines(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
     """Write valid lines partitioned by order month and quarantine the rest."""
-    valid, bad = Store(spark, data_dir).clean_lines()
-    write_table(valid.withColumn("order_month", month_start("order_date")), table,
-                partition_by=["order_month"], mode="overwrite")
-    write_table(bad, quarantine, mode="overwrite")
+    _load_by_month(*Store(spark, data_dir).clean_lines(), table, quarantine)
+
+
+def _load_by_month(valid: DataFrame, bad: DataFrame, table: str, quarantine: str) -> None:
+    by_month = valid.withColumn("order_month", month_start("order_date")).hint("rebalance", "order_month")
+    replace_table(by_month, table, partition_by=["order_month"])
+    replace_table(bad, quarantine)
 
 
 # Daily sales table ------------------------------------------------------------
@@ -89,14 +91,18 @@ def build_daily_sales(spark: SparkSession, data_dir: str, table: str, first_day:
     done = set() if rebuild else _done_days(spark, markers)
     store = Store(spark, data_dir)
     found = store.orders.select(F.to_date("order_ts").alias("day")).where("day is not null").distinct().orderBy("day")
-    days = [r.day for r in found.collect()]
+    # A rebuilt day may have lost all its orders since.
+    days = sorted({r.day for r in found.collect()} | {dt.date.fromisoformat(d) for d in _done_days(spark, markers)})
     todo = [d for d in days if d.isoformat() not in done
             and (first_day is None or d >= first_day) and (last_day is None or d <= last_day)]
     for i in range(0, len(todo), batch_days):
         chunk = todo[i:i + batch_days]
         part = _lines_of_days(store, chunk)
         # The daily table is small per date: one file per date partition.
-        out = daily_sales(part).repartition("order_date")
+        out = daily_sales(part)
+        # A row without orders stands for each date, so that a date without lines is replaced too.
+        dates = spark.createDataFrame([(d,) for d in chunk], "order_date date").withColumn("orders", F.lit(0).cast("bigint"))
+        out = out.unionByName(dates, allowMissingColumns=True).repartition("order_date")
         write_table(out, table, partition_by=["order_date"], mode="overwrite")
         fs.write_text(spark, f"{markers}/batch={chunk[0].isoformat()}_{chunk[-1].isoformat()}",
                       "\n".join(d.isoformat() for d in chunk))
@@ -118,7 +124,8 @@ def _lines_of_days(store: Store, days: list[dt.date]) -> DataFrame:
 
 
 def read_daily_sales(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*DAILY_SALES_COLUMNS)
+    """The daily sales table without the rows that stand for its dates."""
+    return spark.read.parquet(table).where("orders > 0").select(*DAILY_SALES_COLUMNS)
 
 
 # Per-customer metrics merged day by day ----------------------------------------------
@@ -192,11 +199,11 @@ def run_customer_metrics(spark: SparkSession, data_dir: str, root: str, last_day
 def export_winback(spark: SparkSession, data_dir: str, out: str, as_of=dt.date(2025, 1, 1)) -> None:
     """Write the contactable win-back list as CSV with a header, one folder per loyalty tier.
 
-    Replaces the previous export.
+    The export becomes the new current version of ``out``.
     """
     from shoplens.plans.jobs import winback_export_rows
     rows = winback_export_rows(Store(spark, data_dir), as_of)
-    write_table(rows, out, fmt="csv", partition_by=["loyalty_tier"], mode="overwrite")
+    replace_table(rows, out, fmt="csv", partition_by=["loyalty_tier"])
 
 
 def read_winback_export(spark: SparkSession, path: str) -> DataFrame:
@@ -204,7 +211,7 @@ def read_winback_export(spark: SparkSession, path: str) -> DataFrame:
     schema = ("customer_id bigint, email_key string, recency_days int, median_gap_days double, "
               "revenue decimal(38,2), loyalty_tier string")
     df = (spark.read.format("csv").option("header", "true").option("mode", "FAILFAST")
-          .schema(schema).load(path))
+          .schema(schema).load(current_version(spark, path)))
     return df.select("customer_id", "email_key", "loyalty_tier", "recency_days",
                      "median_gap_days", "revenue")
 
@@ -221,16 +228,38 @@ def append_audit(spark: SparkSession, data_dir: str, audit_table: str,
     counts.withColumn("run_at", ts_lit(run_at)).write.mode("append").parquet(audit_table)
 
 
+def write_order_status(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
+    """Write the status of every order, and the status updates of unknown orders.
+
+    The result depends on the feed's rows alone, so running again with the same feed
+    gives the same table. ``streaming.orders`` applies only rows that are new.
+    """
+    store = Store(spark, data_dir)
+    status, unknown = order_ops.merge_order_updates(store.orders, store.raw("order_updates"))
+    replace_table(status, table)
+    replace_table(unknown, quarantine)
+
+
+def write_shoppers(spark: SparkSession, data_dir: str, history: str, current: str, quarantine: str) -> None:
+    """Write profile versions, current profiles, and the updates of unknown customers."""
+    store = Store(spark, data_dir)
+    shoppers = store.raw("shoppers")
+    known, unknown = customers.split_profile_updates(shoppers, store.raw("shopper_updates"))
+    replace_table(customers.shopper_history(shoppers, known).select(*customers.HISTORY_COLUMNS), history)
+    replace_table(customers.shopper_current(shoppers, known), current)
+    replace_table(unknown, quarantine)
+
+
 def write_customer_profiles(spark: SparkSession, data_dir: str, table: str) -> None:
     """Replace the customer profile table."""
     store = Store(spark, data_dir)
     prof = customers.customer_profiles(store.raw("shoppers"), store.orders, store.valid_lines(),
                                        store.raw("return_requests"), store.valid_events())
-    write_table(prof, table, mode="overwrite")
+    replace_table(prof, table)
 
 
 __all__ = [
     "append_audit", "build_daily_sales", "daily_sales", "export_winback", "load_order_lines",
     "load_orders", "load_web_events", "merge_metrics", "read_daily_sales",
-    "read_winback_export", "run_customer_metrics", "write_customer_profiles",
+    "read_winback_export", "run_customer_metrics", "write_customer_profiles", "write_order_status", "write_shoppers",
 ]

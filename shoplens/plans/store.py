@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.clean import clean_order_lines, clean_orders, clean_web_events
-from shoplens.sources.tables import read_store_table
+from shoplens.sources.tables import read_current, read_store_table
 
 
 class Store:
@@ -41,7 +41,7 @@ class Store:
         """Valid, deduplicated clickstream events."""
         if self.clean_events_table:
             from shoplens.sources.clean import CLEAN_EVENT_COLUMNS
-            return self.spark.read.parquet(self.clean_events_table).select(*CLEAN_EVENT_COLUMNS)
+            return read_current(self.spark, self.clean_events_table, self.clean_events()[0].schema).select(*CLEAN_EVENT_COLUMNS)
         return self.clean_events()[0]
 
     def clean_orders(self) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from shoplens.sources import fs
 from shoplens.sources.schemas import STORE_SCHEMAS
 
 
@@ -71,3 +73,35 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the new version of a table; returns the version's folder.
+
+    Each version is a whole table in a folder of its own below ``path``, so nothing of
+    an earlier one shows through, and readers see the old version until the new one is
+    complete. Earlier versions stay until their owner removes them.
+    """
+    spark = df.sparkSession
+    taken = [int(n[1:]) for n in fs.list_names(spark, path) if n[0] == "v" and n[1:].isdigit()]
+    version = f"{path.rstrip('/')}/v{max(taken, default=0) + 1:08d}"
+    write_table(df, version, fmt, partition_by)
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the latest complete version written by :func:`replace_table`."""
+    for name in reversed(fs.list_names(spark, path)):
+        if name[0] == "v" and name[1:].isdigit() and fs.exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    raise ValueError(f"{path} has no complete version")
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The latest complete version of a Parquet table written by :func:`replace_table`.
+
+    A partitioned table without rows has no files to take a schema from, so pass one
+    where that can happen.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(current_version(spark, path))

@@ -7,7 +7,7 @@ and the final table is the same whatever point the job was stopped at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money
@@ -90,6 +90,11 @@ def order_status_from_stream(spark: SparkSession, orders: DataFrame, root: str)
                                                          if c != "order_month"]))
 
 
+def hour_of(ts: str) -> Column:
+    """Start of the hour on the store's clock, whatever the session's time zone."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
 def stream_order_kpis(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
                       available_now: bool = True):
     """Hourly orders, revenue and buyers kept current as orders stream in.
@@ -101,7 +106,7 @@ def stream_order_kpis(spark: SparkSession, source: str, root: str, files_per_tri
     """
     stream = (spark.readStream.schema(SHOP_ORDERS).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source))
-    per = (stream.groupBy(F.date_trunc("hour", "order_ts").alias("hour_start"), "customer_id")
+    per = (stream.groupBy(hour_of("order_ts").alias("hour_start"), "customer_id")
            .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")))
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:

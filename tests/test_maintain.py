@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import maintain
 from shoplens.plans.reference_sql import reference_sql
-from shoplens.sources import fs
+from shoplens.sources.tables import current_version, read_current, replace_table
 from tests.compare import assert_same, normalise
 
 
@@ -39,7 +39,7 @@ def test_winback_export_round_trip(spark, sf_small, tmp_path):
     out = str(tmp_path / "winback")
     maintain.export_winback(spark, sf_small, out)
     maintain.export_winback(spark, sf_small, out)
-    tiers = [n for n in os.listdir(out) if n.startswith("loyalty_tier=")]
+    tiers = [n for n in os.listdir(current_version(spark, out)) if n.startswith("loyalty_tier=")]
     assert tiers
     assert_same(maintain.read_winback_export(spark, out), sf_small,
                 reference_sql("export_winback_list"))
@@ -58,14 +58,38 @@ def test_loads_write_partitioned_tables_and_quarantine(spark, data_root, tmp_pat
     ev, q = str(tmp_path / "events"), str(tmp_path / "events_q")
     maintain.load_web_events(spark, odd, ev, q)
     maintain.load_web_events(spark, odd, ev, q)
-    assert any(n.startswith("event_date=") for n in os.listdir(ev))
-    assert_same(spark.read.parquet(ev).select(
+    assert any(n.startswith("event_date=") for n in os.listdir(current_version(spark, ev)))
+    assert_same(read_current(spark, ev).select(
         "event_id", "visitor_id", "customer_id", "event_time", "event_type", "product_id",
         "order_id", "page_url", "utm_source", "device", "search_query", "attrs", "received_at",
         "event_date"), odd, reference_sql("ingest_web_events"))
-    reasons = {r["reject_reason"] for r in spark.read.parquet(q).select("reject_reason").collect()}
+    reasons = {r["reject_reason"] for r in read_current(spark, q).select("reject_reason").collect()}
     assert reasons <= {"null_time", "out_of_span", "bad_type"} and reasons
     lines, lq = str(tmp_path / "lines"), str(tmp_path / "lines_q")
     maintain.load_order_lines(spark, odd, lines, lq)
-    assert spark.read.parquet(lq).where(F.col("reject_reason") == "orphan").count() >= 0
-    assert fs.exists(spark, lines)
+    assert_same(read_current(spark, lines).drop("order_month"), odd, reference_sql("ingest_order_lines"))
+    assert read_current(spark, lq).where(F.col("reject_reason").isNull()).isEmpty()
+
+
+def test_a_new_version_hides_groups_that_are_gone(spark, tmp_path):
+    path = str(tmp_path / "list")
+    replace_table(spark.createDataFrame([(1, "gold"), (2, "basic")], "id int, tier string"), path, partition_by=["tier"])
+    replace_table(spark.createDataFrame([(2, "basic")], "id int, tier string"), path, partition_by=["tier"])
+    assert [tuple(r) for r in read_current(spark, path).collect()] == [(2, "basic")]
+
+
+def test_rebuilt_day_without_orders_disappears(spark, sf_small, tmp_path):
+    day, table = dt.date(2023, 3, 5), str(tmp_path / "daily")
+    maintain.build_daily_sales(spark, sf_small, table, day, day + dt.timedelta(days=1))
+    fewer = tmp_path / "fewer"
+    fewer.mkdir()
+    for name in ("order_lines", "products"):
+        (fewer / f"{name}.parquet").symlink_to(f"{sf_small}/{name}.parquet")
+    (spark.read.parquet(f"{sf_small}/shop_orders.parquet").where(F.to_date("order_ts") != day)
+     .write.parquet(str(fewer / "shop_orders.parquet")))
+    days = maintain.read_daily_sales(spark, table).select("order_date").distinct()
+    assert days.count() == 2
+    maintain.build_daily_sales(spark, str(fewer), table, day, day, rebuild=True)
+    spark.catalog.refreshByPath(table)
+    assert [r.order_date for r in maintain.read_daily_sales(spark, table).select("order_date").distinct().collect()] == [
+        day + dt.timedelta(days=1)]
