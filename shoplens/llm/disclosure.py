@@ -1,27 +1,30 @@
 """Personal data, and the terms that give it away.
 
 Emails, IP addresses, payment cards and phone numbers are found by their form. Masking
-them is not enough if a word beside them, such as a name, identifies the same person
-elsewhere. Information theory says how much a term reveals: the pointwise mutual
-information of term and entity, as a share of the entity's own information. It is 1 if
-the term occurs only beside that entity, and 0 if it is as common anywhere else. Terms
-beyond one threshold are generalised, beyond a higher one removed.
-
-Copies of a passage prove nothing new, so equal contexts of an entity count once, and a
-term must stand beside it in at least two different contexts.
+them is not enough if another word of the document, such as a name, identifies the same
+person. Information theory says how much a term reveals: the pointwise mutual information
+of term and entity, as a share of the entity's own information. It is 1 if the term
+occurs only in texts with that entity, and 0 if it is as common anywhere else. Terms
+beyond one threshold are generalised, beyond a higher one removed, wherever they stand in
+a document that holds the entity.
+
+Copies prove nothing new, so texts with term and entity count once. A term must share two of
+them with the entity, or stand beside it in two different contexts of one text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import slices, word_codes
+from shoplens.llm.batches import slices, small_enough, stored, word_codes
 from shoplens.llm.imatch import TERM_BYTES, document_frequencies
 from shoplens.session import ensure_checkpoint_dir
 
@@ -33,11 +36,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-CONTEXT = 80  # characters on either side of an entity
+CONTEXT = 80  # characters on either side that tell apart two mentions of an entity in one text
+BROADCAST_ROWS = 1_000_000  # more rows are joined by a shuffle
 
 SPANS = "array<struct<kind:int,first:bigint,end:bigint>>"
-FOUND = (f"doc_id bigint, key bigint, spans {SPANS}, "
-         "beside array<struct<entity:bigint,context:bigint,term:bigint,first:bigint,end:bigint>>")
+FOUND = (f"doc_id bigint, key bigint, body bigint, spans {SPANS}, entities array<bigint>, "
+         "repeated array<struct<entity:bigint,term:bigint>>")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -78,40 +82,65 @@ def entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 
-def _code(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+def entity_codes(text: str, spans: list[tuple[int, int, int]]) -> list[int]:
+    """A 64-bit hash of each entity, whatever its case and the separators in its number."""
+    names = [text[a:b].lower() if kind < 2 else re.sub(r"[ ().-]", "", text[a:b]) for kind, a, b in spans]
+    return [int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest(), "little", signed=True) for n in names]
 
 
-def neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The whole terms beside each entity, outside all entities."""
-    taken = [(a, b) for _, a, b in spans]
-    found = []
-    for _, first, end in spans:
-        entity = _code(re.sub(r"[ ().-]", "", text[first:end]).lower())
-        around = [m for m in TERM.finditer(text, max(0, first - CONTEXT), min(len(text), end + CONTEXT))
-                  if not any(m.start() < b and a < m.end() for a, b in taken)]
-        whole = [m for m in around if (m.start() == 0 or not TERM.match(text, m.start() - 1))
-                 and (m.end() == len(text) or not TERM.match(text, m.end()))]
-        context = _code(" ".join(m[0] for m in whole))
-        terms = word_codes(" ".join(m[0] for m in whole).encode().translate(TERM_BYTES)).view("i8").tolist()
-        found += [{"entity": entity, "context": context, "first": m.start(), "end": m.end(), "term": term}
-                  for m, term in zip(whole, terms, strict=True)]
-    return found
+def terms_outside(text: str, spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first character and end of every term that no entity overlaps."""
+    taken = np.zeros(len(text) + 1, np.int64)
+    for _, a, b in spans:
+        taken[a + 1:b + 1] = 1
+    taken = np.cumsum(taken)
+    found = [m for m in TERM.finditer(text) if taken[m.start()] == taken[m.end()]]
+    codes = word_codes(" ".join(m[0] for m in found).encode().translate(TERM_BYTES)).view(np.int64)
+    return codes, np.array([m.start() for m in found], np.int64), np.array([m.end() for m in found], np.int64)
+
+
+def repeated_neighbours(text: str, spans: list[tuple[int, int, int]], codes: list[int]) -> list[dict]:
+    """Entities and terms that stand side by side in two different contexts of the text."""
+    if len(set(codes)) == len(codes):
+        return []
+    terms, firsts, ends = terms_outside(text, spans)
+    contexts = defaultdict(set)
+    for entity, (_, a, b) in zip(codes, spans, strict=True):
+        beside = terms[np.searchsorted(firsts, a - CONTEXT):np.searchsorted(ends, b + CONTEXT, "right")]
+        contexts[entity].add(tuple(beside.tolist()))
+    return [{"entity": entity, "term": term} for entity, found in contexts.items()
+            for term, n in Counter(t for context in found for t in set(context)).items() if n > 1]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("kind", pa.int32()), ("first", pa.int64()), ("end", pa.int64())]))
-    beside_type = pa.list_(pa.struct([(n, pa.int64()) for n in ("entity", "context", "term", "first", "end")]))
+    repeated_type = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())]))
     for batch in batches:
         for part in slices(batch):
-            spans, beside = [], []
-            for text in part.column(2).to_pylist():
+            spans, codes, repeated = [], [], []
+            for text in part.column(3).to_pylist():
                 found = entities(text)
                 spans.append([{"kind": k, "first": a, "end": b} for k, a, b in found])
-                beside.append(neighbours(text, found))
+                codes.append(entity_codes(text, found))
+                repeated.append(repeated_neighbours(text, found, codes[-1]))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(spans, spans_type), pa.array(beside, beside_type)],
-                ["doc_id", "key", "spans", "beside"])
+                [*part.columns[:3], pa.array(spans, spans_type), pa.array(codes, pa.list_(pa.int64())),
+                 pa.array(repeated, repeated_type)], ["doc_id", "key", "body", "spans", "entities", "repeated"])
+
+
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and distinct term, with all places of the term."""
+    for batch in batches:
+        for part in slices(batch, 64):
+            for body, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                codes, firsts, ends = terms_outside(text, entities(text))
+                order = np.argsort(codes, kind="stable")
+                terms, starts = np.unique(codes[order], return_index=True)
+                cuts = pa.array(np.append(starts, len(codes)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(terms), body), pa.int64()), pa.array(terms),
+                     pa.ListArray.from_arrays(cuts, pa.array(firsts[order])), pa.ListArray.from_arrays(cuts, pa.array(ends[order]))],
+                    ["body", "term", "firsts", "ends"])
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -127,22 +156,11 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     positions in ``KINDS``. Null texts count as empty and have none. Counts cover all documents.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    found = (_keyed(docs, id_col, text_col).select(F.col(id_col).cast("bigint"), "_key", text)
-             .mapInArrow(_find, FOUND).checkpoint())
-    beside = found.select("key", F.explode("beside").alias("b")).select("key", "b.*")
-    contexts = beside.select("entity", "context", "term").distinct()
-    of_entity = contexts.groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
-    pairs = contexts.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where("n_both >= 2")
-    total = F.lit(float(max(2, docs.count())))
-    information = F.greatest(F.log(total / F.col("n_entity")), F.lit(1e-9))
-    revealed = F.log(F.col("n_both") * total / (F.greatest("n", "n_both") * F.col("n_entity"))) / information
-    telling = (pairs.join(of_entity, "entity").join(document_frequencies(docs, text_col), "term")
-               .withColumn("revealed", revealed).where(F.col("revealed") >= generalise_at)
-               .select("entity", "term", "revealed"))
-    terms = (beside.join(telling, ["entity", "term"]).groupBy("key", "first", "end").agg(F.max("revealed").alias("revealed"))
-             .groupBy("key").agg(F.collect_list(F.struct(
-                 F.lit(KINDS.index("term")).alias("kind"), "first", "end", "revealed")).alias("terms")))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = _keyed(docs, id_col, text_col).select(
+        F.col(id_col).cast("bigint").alias("doc_id"), F.col("_key").alias("key"), F.xxhash64(text).alias("body"), text.alias("text"))
+    found = texts.mapInArrow(_find, FOUND).checkpoint()
+    terms = _telling_terms(texts, found, generalise_at)
     with_share = F.transform("spans", lambda s: F.struct(s.kind.alias("kind"), s["first"].alias("first"), s.end.alias("end"),
                                                          F.lit(None).cast("double").alias("revealed")))
     both = F.concat(with_share, F.coalesce("terms", F.array().cast(
@@ -150,7 +168,40 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by_start = F.transform(F.array_sort(F.transform(both, lambda s: F.struct(
         s["first"].alias("first"), s.kind.alias("kind"), s.end.alias("end"), s.revealed.alias("revealed")))),
         lambda s: F.struct(s.kind.alias("kind"), s["first"].alias("first"), s.end.alias("end"), s.revealed.alias("revealed")))
-    return found.join(terms, "key", "left").select("doc_id", "key", by_start.alias("spans"))
+    return found.join(terms, "body", "left").select("doc_id", "key", by_start.alias("spans"))
+
+
+def _telling_terms(texts: DataFrame, found: DataFrame, generalise_at: float) -> DataFrame:
+    """``body`` and ``terms``, the spans of all terms that give away an entity of that text."""
+    bodies = found.groupBy("body").agg(F.min("key").alias("key"))
+    total = float(max(2, bodies.count()))
+    frequencies = document_frequencies(texts)
+
+    holds = found.select("body", F.explode("entities").alias("entity")).distinct()
+    repeated = found.select(F.explode("repeated").alias("r")).select("r.*").distinct().withColumn("repeated", F.lit(True))
+    of_entity = (holds.groupBy("entity").agg(F.count("*").alias("n_entity"))
+                 .join(repeated.select("entity").distinct().withColumn("again", F.lit(True)), "entity", "left")
+                 .where("n_entity > 1 or again").drop("again"))
+    holds = stored(holds.join(of_entity, "entity"), "holds")
+    wanted = stored(holds.select("body").distinct().join(bodies.select("body", "key"), "body").select("key"), "wanted")
+    places = stored(texts.join(small_enough(wanted, BROADCAST_ROWS), "key").select("body", "text")
+                    .mapInArrow(_terms, "body bigint, term bigint, firsts array<bigint>, ends array<bigint>")
+                    .dropDuplicates(["body", "term"]), "places")
+
+    # A term shares at most all of an entity's texts, so one in more texts than this cannot reach the threshold.
+    most = F.pow("n_entity", F.lit(generalise_at)) * F.pow(F.lit(total), F.lit(1 - generalise_at)) + 0.5
+    together = stored(places.select("body", "term").join(frequencies, "term").join(holds, "body").where(F.col("n") <= most), "together")
+    information = F.greatest(F.log(F.lit(total) / F.col("n_entity")), F.lit(1e-9))
+    revealed = F.log(F.col("n_both") * total / (F.col("n") * F.col("n_entity"))) / information
+    telling = (together.groupBy("entity", "term", "n", "n_entity").agg(F.count("*").alias("n_both"))
+               .join(repeated, ["entity", "term"], "left").where("n_both > 1 or repeated")
+               .withColumn("revealed", revealed).where(F.col("revealed") >= generalise_at).select("entity", "term", "revealed"))
+    spans = F.transform(F.arrays_zip("firsts", "ends"), lambda p: F.struct(
+        F.lit(KINDS.index("term")).alias("kind"), p.firsts.alias("first"), p.ends.alias("end"), F.col("revealed")))
+    terms = stored(together.join(telling, ["entity", "term"]).groupBy("body", "term").agg(F.max("revealed").alias("revealed"))
+                   .join(places, ["body", "term"]).select("body", spans.alias("spans"))
+                   .groupBy("body").agg(F.flatten(F.collect_list("spans")).alias("terms")), "terms")
+    return small_enough(terms, BROADCAST_ROWS // 100)
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", generalise_at: float = 0.8,

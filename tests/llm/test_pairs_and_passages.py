@@ -87,6 +87,26 @@ def test_telling_terms_are_masked(make_docs):
     assert texts[90] is None and texts[91] == "Zorblatt is mentioned alone" and texts[12] == rows[8][1]
 
 
+def made_up_letters():
+    """Two letters that name an invented person far from their address, and other texts."""
+    rows = [(i, f"Zorblatt {i} " + "the long report of the day " * 20 + f"zed@example.org {i} " + "on and on " * 20 + "zorblatt")
+            for i in range(2)]
+    return rows + [(10 + i, f"the long report of the day {i} goes on and on") for i in range(300)]
+
+
+def test_telling_terms_far_from_the_entity(make_docs):
+    for r in disclosure.sanitise(make_docs(made_up_letters())).where("doc_id < 2").collect():
+        assert "zorblatt" not in r.text.lower() and "[email]" in r.text and r.text.count("report") == 20
+
+
+def test_names_beside_an_entity_twice_in_one_text(make_docs):
+    """People and addresses here are invented."""
+    rows = [(1, "Zorblatt wrote from zed@example.org today " + "and so on " * 30 + "ask Zorblatt at zed@example.org again")]
+    rows += [(10 + i, f"they wrote and ask {i} from today at noon and so on again") for i in range(60)]
+    found = {r.doc_id: r.text for r in disclosure.sanitise(make_docs(rows)).collect()}
+    assert "Zorblatt" not in found[1] and found[1].count("and so on") == 30 and found[10] == rows[1][1]
+
+
 def test_empty_tables_and_missing_ids(spark, make_docs):
     none = make_docs([])
     items = spark.createDataFrame([], "item_id bigint, text string")
