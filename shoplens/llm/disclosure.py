@@ -8,7 +8,7 @@ occurs only in texts with that entity, and 0 if it is as common anywhere else. T
 beyond one threshold are generalised, beyond a higher one removed, wherever they stand in
 a document that holds the entity.
 
-Copies prove nothing new, so texts with term and entity count once. A term must share two of
+Copies prove nothing new, so all counts are of distinct texts. A term must share two of
 them with the entity, or stand beside it in two different contexts of one text.
 """
 
@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import slices, small_enough, stored, word_codes
-from shoplens.llm.imatch import TERM_BYTES, document_frequencies
+from shoplens.llm.batches import raw_texts, slices, small_enough, stored, word_codes
+from shoplens.llm.imatch import TERM_BYTES, term_hashes
 from shoplens.session import ensure_checkpoint_dir
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -143,6 +143,19 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["body", "term", "firsts", "ends"])
 
 
+def _text_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each of a text's copies adds its part of one."""
+    for batch in batches:
+        found, parts = [np.zeros(0, np.uint64)], [np.zeros(0)]
+        for part in slices(batch):
+            for text, copies in zip(raw_texts(part.column(0)), part.column(1).to_pylist(), strict=True):
+                found.append(term_hashes(text))
+                parts.append(np.full(len(found[-1]), 1 / copies))
+        terms, at = np.unique(np.concatenate(found), return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.bincount(
+            at, np.concatenate(parts), len(terms)).astype(float))], ["term", "n"])
+
+
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows with equal id and text share a key, so repeated rows get the same spans."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -173,9 +186,12 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _telling_terms(texts: DataFrame, found: DataFrame, generalise_at: float) -> DataFrame:
     """``body`` and ``terms``, the spans of all terms that give away an entity of that text."""
-    bodies = found.groupBy("body").agg(F.min("key").alias("key"))
+    bodies = found.groupBy("body").agg(F.count("*").alias("copies"), F.min("key").alias("key"))
     total = float(max(2, bodies.count()))
-    frequencies = document_frequencies(texts)
+    copied = stored(bodies.where("copies > 1").select("body", "copies"), "copied")
+    frequencies = (texts.select("body", "text").join(small_enough(copied, BROADCAST_ROWS), "body", "left")
+                   .select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+                   .mapInArrow(_text_frequencies, "term bigint, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n")))
 
     holds = found.select("body", F.explode("entities").alias("entity")).distinct()
     repeated = found.select(F.explode("repeated").alias("r")).select("r.*").distinct().withColumn("repeated", F.lit(True))

@@ -99,6 +99,12 @@ def test_telling_terms_far_from_the_entity(make_docs):
         assert "zorblatt" not in r.text.lower() and "[email]" in r.text and r.text.count("report") == 20
 
 
+def test_telling_terms_in_copied_texts(make_docs):
+    rows = [(1000 * k + i, t) for k in range(11) for i, t in made_up_letters()]
+    found = disclosure.sanitise(make_docs(rows)).where("doc_id % 1000 < 2").collect()
+    assert len(found) == 22 and not any("zorblatt" in r.text.lower() for r in found)
+
+
 def test_names_beside_an_entity_twice_in_one_text(make_docs):
     """People and addresses here are invented."""
     rows = [(1, "Zorblatt wrote from zed@example.org today " + "and so on " * 30 + "ask Zorblatt at zed@example.org again")]
