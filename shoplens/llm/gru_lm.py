@@ -1,12 +1,19 @@
 """A gated recurrent language model that scores whole documents.
 
-The probability of a word is that of its class, given all words before it, times the
-word's share of its class. Classes come from the company that words keep: the frequent
-words are clustered by the documents in which they occur, and all other words are one
-class. The recurrent network reads and predicts classes. It is trained in numpy inside
-Spark tasks by truncated backpropagation; tasks start from common weights and Spark
-averages what they learned. The hidden state is carried from window to window, so a
-document's score depends on all of it, however long it is.
+The network reads word embeddings. The probability of a word is that of its class, given
+all words before it, times that of the word among the words of its class, given the same.
+Classes come from the company that words keep, by clustering the documents in which they
+occur, and from how frequent they are, so that the common words are in small classes.
+
+Parameters for each word are kept for the most frequent words that occur twice or more.
+All others, words never seen included, belong to classes by spelling, which the network
+reads and predicts too; within these, a word has its share by count. Words seen once teach
+the network where unseen words are likely, whatever the size of the corpus.
+
+The network is trained in numpy inside Spark tasks by truncated backpropagation; tasks
+start from common weights and Spark averages what they learned. The hidden state is
+carried from window to window, so a document's score depends on all of it, however long
+it is.
 """
 
 from __future__ import annotations
@@ -19,16 +26,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import lower_table, raw_texts, slices, word_codes
+from shoplens.llm.batches import IS_SPACE, lower_table, raw_texts, slices, word_codes
 from shoplens.session import ensure_checkpoint_dir
 
 LOWER = lower_table()
 END = np.uint64(0x2545F4914F6CDD1D)  # code of the token after the last word
-FREQUENT = 65_536  # words with a class of their own cluster
-COMPANY = 16  # dimensions in which words' documents are compared
-CLASSES = 48
+FREQUENT = 65_536  # words with parameters of their own
+COMPANY = 16  # dimensions in which words' documents are compared, and of embeddings
+GROUPS = 32  # clusters of words by company
+BANDS = (2_000, 16_000)  # ranks at which a cluster is divided into classes
+CLASSES = GROUPS * (len(BANDS) + 1)
+LENGTHS = (6, 10)  # bytes at which words count as longer
+ENDINGS = np.select([np.isin(np.arange(256), list(e)) for e in (b"aeiouy", b"s", b"nrlm", b"bcdfghjkpqtvwxz", b"0123456789", range(128))],
+                    range(6), 6)
+SPELLINGS = 7 * (len(LENGTHS) + 1)
 HIDDEN = 24
-WINDOW = 16  # steps of truncated backpropagation
+WINDOW = 16  # steps of truncated backpropagation; up to eight times as many if few documents are side by side
 STREAMS = 512  # documents read side by side
 
 
@@ -37,22 +50,41 @@ def tokens(text: bytes) -> np.ndarray:
     return np.concatenate([word_codes(text.translate(LOWER)), [END]])
 
 
+def spellings(text: bytes) -> np.ndarray:
+    """Class by last byte and length of each of the ``tokens``."""
+    codes = np.frombuffer(text.translate(LOWER), np.uint8)
+    inside = np.zeros(len(codes) + 2, dtype=np.int8)
+    inside[1:-1] = ~IS_SPACE[codes]
+    borders = np.diff(inside)
+    starts, ends = np.flatnonzero(borders == 1), np.flatnonzero(borders == -1)
+    return np.append(ENDINGS[codes[ends - 1]] * (len(LENGTHS) + 1) + np.searchsorted(LENGTHS, ends - starts, "right"), 0)
+
+
 @dataclass
 class Words:
-    """The frequent words, sorted by code, with their counts and classes."""
+    """The frequent words, sorted by code, and what is known of the others by spelling.
+
+    A word's number is its place in the order of classes, so that a class is a range.
+    After the frequent words come the spellings, and then the start of a document.
+    """
 
     codes: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
     total: int
     distinct: int
+    rare: np.ndarray  # by spelling: tokens, distinct words, and words seen once
 
     def __post_init__(self) -> None:
-        """Class 0 holds all words that are not frequent; their shares are added later."""
-        in_class = np.bincount(self.classes, self.counts, minlength=CLASSES + 1)
-        self.share = np.log10(self.counts / np.maximum(in_class[self.classes], 1))
-        self.rare_total = self.total - int(self.counts.sum())
-        self.rare_distinct = self.distinct - len(self.counts)
+        order = np.argsort(self.classes, kind="stable")
+        self.numbers = np.empty(len(order), np.int64)
+        self.numbers[order] = np.arange(len(order))
+        self.class_of = np.concatenate([self.classes[order], CLASSES + np.arange(SPELLINGS)])
+        self.first = np.searchsorted(self.classes[order], np.arange(CLASSES + 1))
+        self.log_counts = np.log(self.counts[order]).astype(np.float32)
+        self.start = len(order) + SPELLINGS
+        # As many words are taken to be unseen as were seen once, and one more; each counts as half a word.
+        self.rare_share = -np.log10(self.rare[:, 0] + 0.5 * (self.rare[:, 1] + self.rare[:, 2] + 1))
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position of each code, and whether it is there at all."""
@@ -61,39 +93,60 @@ class Words:
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         return at, self.codes[at] == codes
 
+    def read(self, text: bytes) -> np.ndarray:
+        """Numbers of a text's tokens."""
+        found = len(self.codes) + spellings(text)
+        at, there = self.find(tokens(text))
+        found[there] = self.numbers[at[there]]
+        return found
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 class Network:
-    """Gated recurrent unit over word classes, with a softmax over the next class."""
+    """Gated recurrent unit over word embeddings, with a softmax over the next class and one over its words."""
 
-    SHAPES = ((CLASSES + 2, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES + 2), (CLASSES + 2,))
+    SHAPES = ((COMPANY, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES + SPELLINGS), (CLASSES + SPELLINGS,))
+    SIZE = sum(int(np.prod(shape)) for shape in SHAPES)
+    WIDTH = COMPANY + HIDDEN  # of a word's row: its embedding, and its weights as an outcome
 
-    def __init__(self, weights: np.ndarray):
-        self.weights = weights.astype(np.float32)
+    def __init__(self, words: Words, rows: np.ndarray):
+        """``rows`` has one row for each number in ``words``, and then the common weights."""
+        self.words, self.rows = words, rows.astype(np.float32)
+        self.embedding, self.outcome = self.rows[:words.start + 1, :COMPANY], self.rows[:words.start, COMPANY:]
+        self.weights = self.rows[words.start + 1:].reshape(-1)[:self.SIZE]
         self.parts, at = [], 0
         for shape in self.SHAPES:
             self.parts.append(self.weights[at:at + int(np.prod(shape))].reshape(shape))
             at += int(np.prod(shape))
         self.mean, self.square, self.steps = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+        self.moved = np.ones((2, words.start + 1), np.float32)  # squared slopes so far of embeddings and outcomes
 
     @classmethod
-    def fresh(cls, class_shares: np.ndarray) -> Network:
-        """Small random weights; the output starts as the classes' plain frequencies."""
+    def fresh(cls, words: Words, company: np.ndarray) -> Network:
+        """Small random weights; the softmaxes start as plain frequencies, the embeddings as the words' company."""
         draw = np.random.default_rng(5)
-        parts = [draw.normal(0, 0.15, shape) for shape in cls.SHAPES[:3]]
-        parts[2] *= 0.1
-        return cls(np.concatenate([p.ravel() for p in [*parts, np.log(class_shares + 1e-7)]]))
+        shares = np.bincount(words.classes, words.counts, minlength=CLASSES + SPELLINGS) + 0.01
+        shares[CLASSES:] += words.rare[:, 0]
+        parts = [draw.normal(0, 0.3, cls.SHAPES[0]), draw.normal(0, 0.15, cls.SHAPES[1]), draw.normal(0, 0.015, cls.SHAPES[2]),
+                 np.log(shares / shares.sum())]
+        common = np.zeros((-(-cls.SIZE // cls.WIDTH), cls.WIDTH))
+        common.reshape(-1)[:cls.SIZE] = np.concatenate([p.ravel() for p in parts])
+        table = np.zeros((words.start + 1, cls.WIDTH))
+        table[:, :COMPANY] = draw.normal(0, COMPANY ** -0.5, (len(table), COMPANY))
+        table[words.numbers, :COMPANY] = company / np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-9)
+        return cls(words, np.concatenate([table, common]))
 
     def forward(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step. ``read`` is (steps, streams); class ``CLASSES + 1`` starts a document."""
+        """States after each step. ``read`` holds numbers of words as (steps, streams)."""
         into, hold, _, _ = self.parts
+        start = self.words.start
         kept, states = [], np.empty((len(read), *state.shape), np.float32)
         for t, x in enumerate(read):
-            state = state * (x != CLASSES + 1)[:, None]
-            given, past = into[x], state @ hold
+            state = state * (x != start)[:, None]
+            given, past = self.embedding[x] @ into, state @ hold
             gates = _sigmoid(given[:, :2 * HIDDEN] + past[:, :2 * HIDDEN])
             keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(given[:, 2 * HIDDEN:] + reset * past[:, 2 * HIDDEN:])
@@ -109,18 +162,49 @@ class Network:
         out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
         return out
 
+    def within(self, states: np.ndarray, numbers: np.ndarray, rate: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logarithm of each frequent word's probability in its class, and the loss's slope by state.
+
+        With a ``rate``, the words' weights learn.
+        """
+        found, slopes = np.zeros(len(numbers), np.float32), np.zeros_like(states)
+        classes = self.words.class_of[numbers]
+        order = np.argsort(classes, kind="stable")
+        cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        for c in np.flatnonzero(np.diff(cuts)):
+            mine, words = order[cuts[c]:cuts[c + 1]], slice(self.words.first[c], self.words.first[c + 1])
+            x, weights, at = states[mine], self.outcome[words], (np.arange(len(mine)), numbers[mine] - words.start)
+            out = x @ weights.T + self.words.log_counts[words]
+            out -= out.max(axis=1, keepdims=True)
+            found[mine] = out[at]
+            np.exp(out, out=out)
+            sums = out.sum(axis=1)
+            found[mine] -= np.log(sums)
+            if rate:
+                out /= sums[:, None]
+                out[at] -= 1
+                slopes[mine] = out @ weights
+                slope = out.T @ x
+                self.moved[1, words] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+                weights -= rate * slope / np.sqrt(self.moved[1, words])[:, None]
+        return found, slopes
+
     def learn(self, read: np.ndarray, wanted: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
         """One window of truncated backpropagation; ``wanted`` is -1 where a stream has ended."""
         states, kept = self.forward(read, state)
         into, hold, out, _ = self.parts
         error = np.exp(self.log_shares(states))
         flat, real = wanted.ravel(), (wanted.ravel() >= 0)
-        error[np.arange(len(flat)), np.maximum(flat, 0)] -= 1
-        error *= (real / max(1, real.sum()))[:, None].astype(np.float32)
+        error[np.arange(len(flat)), self.words.class_of[np.maximum(flat, 0)]] -= 1
+        n = max(1, int(real.sum()))
+        error *= (real / n)[:, None].astype(np.float32)
         flat_states = states.reshape(-1, HIDDEN)
+        frequent = np.flatnonzero(real & (flat < len(self.words.codes)))
+        from_words = np.zeros_like(flat_states)
+        from_words[frequent] = self.within(flat_states[frequent], flat[frequent], 10 * rate)[1] / n
         d_out, d_bias = flat_states.T @ error, error.sum(axis=0)
-        from_output = (error @ out.T).reshape(states.shape)
-        d_into, d_hold = np.zeros_like(into), np.zeros_like(hold)
+        from_output = (error @ out.T + from_words).reshape(states.shape)
+        d_hold = np.zeros_like(hold)
         back, given = np.zeros_like(state), np.empty((len(read), state.shape[0], 3 * HIDDEN), np.float32)
         for t in range(len(read) - 1, -1, -1):
             before, keep, reset, new, past = kept[t]
@@ -131,10 +215,13 @@ class Network:
             given[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
             d_past = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
             d_hold += before.T @ d_past
-            back = (d * keep + d_past @ hold.T) * (read[t] != CLASSES + 1)[:, None]
-        # Sum the input errors by class with a product, which is much faster than adding row by row.
-        chosen = (read.ravel()[:, None] == np.arange(CLASSES + 2)).astype(np.float32)
-        d_into += chosen.T @ given.reshape(-1, 3 * HIDDEN)
+            back = (d * keep + d_past @ hold.T) * (read[t] != self.words.start)[:, None]
+        given, order = given.reshape(-1, 3 * HIDDEN), np.argsort(read, axis=None, kind="stable")
+        d_into = self.embedding[read.ravel()].T @ given
+        used, starts = np.unique(read.ravel()[order], return_index=True)
+        slope = np.add.reduceat((given @ into.T)[order], starts, axis=0) * n
+        self.moved[0, used] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+        self.embedding[used] -= 10 * rate * slope / np.sqrt(self.moved[0, used])[:, None]
         self._step(np.concatenate([g.ravel() for g in (d_into, d_hold, d_out, d_bias)]), rate)
         return states[-1]
 
@@ -162,16 +249,16 @@ def in_streams(lengths: np.ndarray) -> tuple[list[list[int]], int]:
     return streams, int(filled.max())
 
 
-def laid_out(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
-    """Classes to read and to predict, as (steps, streams), and the documents of each stream."""
-    streams, steps = in_streams(np.array([len(c) for c in classes]))
+def laid_out(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+    """Numbers of words to read and to predict, as (steps, streams), and the documents of each stream."""
+    streams, steps = in_streams(np.array([len(c) for c in texts]))
     steps = -(-steps // WINDOW) * WINDOW
     read, wanted = np.zeros((steps, len(streams)), np.int64), np.full((steps, len(streams)), -1, np.int64)
     for s, docs in enumerate(streams):
         at = 0
         for d in docs:
-            n = len(classes[d])
-            read[at, s], read[at + 1:at + n, s], wanted[at:at + n, s] = CLASSES + 1, classes[d][:-1], classes[d]
+            n = len(texts[d])
+            read[at, s], read[at + 1:at + n, s], wanted[at:at + n, s] = start, texts[d][:-1], texts[d]
             at += n
     return read, wanted, streams
 
@@ -194,7 +281,7 @@ class LanguageModel:
             words, weights = shared.value
             for batch in batches:
                 if batch.num_rows:
-                    yield _scored(batch, words, Network(weights))
+                    yield _scored(batch, Network(words, weights))
 
         rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(
             F.col(id_col).cast("bigint"), F.coalesce(text_col, F.lit(""))).alias("key"), F.col(text_col).alias("text"))
@@ -205,36 +292,39 @@ class LanguageModel:
                 .groupBy("key", "code").agg(F.count("*").alias("times")).join(self.counts, "code", "left")
                 .groupBy("key").agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("known"),
                                     F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_sum")))
-        n, w = F.col("n_tokens"), self.words
-        n_rare, rare_sum = n - F.col("n_frequent"), F.coalesce("rare_sum", F.lit(0.0))
+        n, w, rare_sum = F.col("n_tokens"), self.words, F.coalesce("rare_sum", F.lit(0.0))
         all_words = float(np.log10(w.total + 0.5 * (w.distinct + 1)))
-        rare_words = float(np.log10(w.rare_total + 0.5 * (w.rare_distinct + 1)))
         return (found.drop("rare").join(rare, "key", "left")
                 .select("doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
                         (F.col("frequent") + rare_sum - n * all_words).alias("base_score"),
-                        (F.col("model") + rare_sum - n_rare * rare_words).alias("score")))
+                        (F.col("model") + rare_sum).alias("score")))
 
 
-def _scored(batch: pa.RecordBatch, words: Words, network: Network) -> pa.RecordBatch:
-    texts = [tokens(t) for t in raw_texts(batch.column(2))]
-    classes, rare, plain, model, frequent = [], [], np.zeros(len(texts)), np.zeros(len(texts)), []
-    for i, codes in enumerate(texts):
-        at, there = words.find(codes)
-        classes.append(np.where(there, words.classes[at] if len(words.classes) else 0, 0))
+def _scored(batch: pa.RecordBatch, network: Network) -> pa.RecordBatch:
+    words = network.words
+    texts, rare, plain, model, frequent = [], [], np.zeros(batch.num_rows), np.zeros(batch.num_rows), []
+    for i, text in enumerate(raw_texts(batch.column(2))):
+        codes = tokens(text)
+        texts.append(words.read(text))
+        there = texts[-1] < len(words.codes)
         rare.append(codes[~there].view(np.int64))
         frequent.append(int(there.sum()))
-        if frequent[-1]:
-            plain[i], model[i] = np.log10(words.counts[at[there]] + 0.5).sum(), words.share[at[there]].sum()
-    read, wanted, streams = laid_out(classes)
+        plain[i] = np.log10(np.exp(words.log_counts[texts[-1][there]].astype(float)) + 0.5).sum()
+        model[i] = words.rare_share[texts[-1][~there] - len(words.codes)].sum()
+    read, wanted, streams = laid_out(texts, words.start)
     state = np.zeros((read.shape[1], HIDDEN), np.float32)
     found = np.zeros(read.shape)
-    for t in range(0, len(read), WINDOW):
-        states, _ = network.forward(read[t:t + WINDOW], state)
+    steps = max(WINDOW, 16_384 // read.shape[1])
+    for t in range(0, len(read), steps):
+        states, _ = network.forward(read[t:t + steps], state)
         state = states[-1]
-        log_shares, aim = network.log_shares(states), np.maximum(wanted[t:t + WINDOW].ravel(), 0)
-        found[t:t + WINDOW] = log_shares[np.arange(len(aim)), aim].reshape(-1, read.shape[1])
+        log_shares, aim = network.log_shares(states), wanted[t:t + steps].ravel()
+        share = log_shares[np.arange(len(aim)), words.class_of[np.maximum(aim, 0)]]
+        known = np.flatnonzero((aim >= 0) & (aim < len(words.codes)))
+        share[known] += network.within(states.reshape(-1, HIDDEN)[known], aim[known])[0]
+        found[t:t + steps] = share.reshape(-1, read.shape[1])
     for s, docs in enumerate(streams):
-        lengths = np.array([len(classes[d]) for d in docs])
+        lengths = np.array([len(texts[d]) for d in docs])
         model[docs] += _sums(found[:, s], lengths) / np.log(10)
     return pa.RecordBatch.from_arrays(
         [batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()), pa.array(frequent, pa.int64()),
@@ -251,8 +341,10 @@ def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            codes, n = np.unique(np.concatenate([tokens(t) for t in raw_texts(batch.column(0))]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+            texts = raw_texts(batch.column(0))
+            codes, at, n = np.unique(np.concatenate([*map(tokens, texts)]), return_index=True, return_counts=True)
+            spelling = np.concatenate([*map(spellings, texts)])[at]
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(spelling), pa.array(n)], ["code", "spelling", "n"])
 
 
 def _clusters(company: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
@@ -275,19 +367,25 @@ def train(docs: DataFrame, learn_from: Column, text_col: str = "text") -> Langua
 
     One pass counts words, one gathers the company of frequent ones, and two train the
     network, each on half of the documents. The network and the list of frequent words
-    have a fixed size; the counts of all words stay a table.
+    have a bounded size; the counts of all words stay a table.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.where(learn_from).select(F.col(text_col).alias("text"))
-    counts = texts.mapInArrow(_count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT).collect()
+    counts = (texts.mapInArrow(_count, "code bigint, spelling bigint, n bigint").groupBy("code")
+              .agg(F.min("spelling").alias("spelling"), F.sum("n").alias("n")).checkpoint())
+    rare = np.zeros((SPELLINGS, 3), np.int64)
+    for r in counts.groupBy("spelling").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).collect():
+        rare[r[0]] = r[1:]
+    total, distinct = map(int, rare[:, :2].sum(axis=0))
+    top = counts.where("n > 1").orderBy(F.desc("n"), "code").limit(FREQUENT).collect()
     codes, n = np.array([r.code for r in top], np.int64).view(np.uint64), np.array([r.n for r in top], np.int64)
+    for r in top:
+        rare[r.spelling, :2] -= (r.n, 1)
     order = np.argsort(codes)
-    words = Words(codes[order], n[order], np.ones(len(codes), np.int64), total, distinct)
+    words = Words(codes[order], n[order], np.zeros(len(codes), np.int64), total, distinct, rare)
     if not len(codes):
-        return LanguageModel(words, Network.fresh(np.ones(CLASSES + 2) / CLASSES).weights, counts)
+        return LanguageModel(words, Network.fresh(words, np.zeros((0, COMPANY))).rows, counts.drop("spelling"))
     common = spark.sparkContext.broadcast((words, _anchors(words)))
 
     def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,14 +411,14 @@ def train(docs: DataFrame, learn_from: Column, text_col: str = "text") -> Langua
     if rows:
         table = np.array(rows, dtype=float)
         beside[table[:, 0].astype(int)] = table[:, 1:]
-    words = Words(words.codes, words.counts, 1 + _clusters(beside - np.average(beside / words.counts[:, None], axis=0,
-                  weights=words.counts) * words.counts[:, None] * 0.9, words.counts, min(CLASSES, len(codes))), total, distinct)
-    shares = np.bincount(words.classes, words.counts, minlength=CLASSES + 2) / total
-    shares[0] = words.rare_total / total
-    weights = Network.fresh(shares).weights
+    beside -= np.average(beside / words.counts[:, None], axis=0, weights=words.counts) * words.counts[:, None] * 0.9
+    band = np.searchsorted(BANDS, np.argsort(np.argsort(-words.counts, kind="stable"), kind="stable"), "right")
+    classes = band * GROUPS + _clusters(beside, words.counts, min(GROUPS, len(codes)))
+    words = Words(words.codes, words.counts, classes, total, distinct, rare)
+    weights = Network.fresh(words, beside).rows
     for half in (0, 1):
         weights = _trained(texts.where(F.pmod(F.xxhash64("text"), F.lit(2)) == half), words, weights, 0.01 / (1 + half))
-    return LanguageModel(words, weights, counts)
+    return LanguageModel(words, weights, counts.drop("spelling"))
 
 
 def _anchors(words: Words) -> np.ndarray:
@@ -331,32 +429,42 @@ def _anchors(words: Words) -> np.ndarray:
 
 
 def _trained(texts: DataFrame, words: Words, weights: np.ndarray, rate: float) -> np.ndarray:
-    """Train in every task from the same weights; returns the average by number of tokens."""
+    """Train in every task from the same weights; returns the average by number of tokens.
+
+    Words that a task has not met count as unchanged there.
+    """
     shared = texts.sparkSession.sparkContext.broadcast((words, weights))
+    columns = [f"w{k}" for k in range(Network.WIDTH)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, start = shared.value
-        network, seen = Network(start.copy()), 0
+        network, seen = Network(known, start.copy()), 0
+        met = np.arange(len(start)) >= known.start
         for batch in batches:
             if not batch.num_rows:
                 continue
-            classes = []
-            for text in raw_texts(batch.column(0)):
-                at, there = known.find(tokens(text))
-                classes.append(np.where(there, known.classes[at], 0))
-            read, wanted, _ = laid_out(classes)
+            numbers = [known.read(text) for text in raw_texts(batch.column(0))]
+            read, wanted, _ = laid_out(numbers, known.start)
             state = np.zeros((read.shape[1], HIDDEN), np.float32)
-            for t in range(0, len(read), WINDOW):
-                state = network.learn(read[t:t + WINDOW], wanted[t:t + WINDOW], state, rate)
-            seen += sum(map(len, classes))
+            steps = min(8 * WINDOW, max(WINDOW, 1024 // read.shape[1]))
+            for t in range(0, len(read), steps):
+                state = network.learn(read[t:t + steps], wanted[t:t + steps], state, rate)
+            for some in numbers:
+                met[some] = True
+                seen += len(some)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(start))), pa.array(network.weights.astype(np.float64) * seen),
-                                              pa.array(np.full(len(start), float(seen)))], ["at", "value", "seen"])
-
-    rows = (texts.mapInArrow(learn, "at bigint, value double, seen double").groupBy("at")
-            .agg((F.sum("value") / F.sum("seen")).alias("value")).collect())
-    if not rows:
-        return weights
-    found = np.zeros(len(weights))
-    found[[r.at for r in rows]] = [r.value for r in rows]
+            at = np.flatnonzero(met)
+            change = (network.rows[at] - start[at]) * np.float32(seen)
+            for part in range(0, len(at), 8192):
+                some = slice(part, part + 8192)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(at[some]), pa.array(np.where(at[some] == known.start, seen, 0)), *map(pa.array, change[some].T.copy())],
+                    ["at", "seen", *columns])
+
+    rows = (texts.mapInArrow(learn, "at bigint, seen bigint, " + ", ".join(f"{c} float" for c in columns))
+            .groupBy("at").agg(F.sum("seen").alias("seen"), *(F.sum(c).cast("float").alias(c) for c in columns)).toArrow())
+    found = weights.copy()
+    if rows.num_rows:
+        seen = float(np.sum(rows["seen"].to_numpy()))
+        found[rows["at"].to_numpy()] += np.stack([rows[c].to_numpy() for c in columns], axis=1) / np.float32(seen)
     return found
