@@ -131,8 +131,7 @@ def fit(toxic: list[bytes], ordinary: list[bytes], share: float, toxic_bytes: in
     passages = [b" %b " % w for w in toxic_passages(*learn)]
     prose = [b" %b " % w for t in learn[1] for w in windows(t)]
     try:
-        model = ToxicityModel(_dictionary(passages, toxic_bytes),
-                              _dictionary(prose[::len(prose) // 400_000 + 1], ordinary_bytes), prior=share)
+        model = ToxicityModel(_dictionary(passages, toxic_bytes), _dictionary(prose, ordinary_bytes), prior=share)
     except zstandard.ZstdError:  # too little text to train on
         return ToxicityModel(prior=share)
     check = [t for texts in (toxic, ordinary) for t in texts[::3]]

@@ -57,3 +57,10 @@ def test_toxicity_on_held_out_texts():
     model = toxicity.fit([text(True) for _ in range(90)], [text(False) for _ in range(90)], 0.3)
     assert all((model.score(text(bad)) >= 0.5) == bad for bad in (True, False) for _ in range(20))
     assert toxicity.fit([], [], 0.0).score(b"any") == 0.0 and model.score(b"") == 0.3
+
+
+def test_toxicity_learns_from_all_ordinary_words(monkeypatch):
+    sizes, plain = [], b"plain words of a text " * 100
+    monkeypatch.setattr(toxicity, "_dictionary", lambda samples, size: sizes.append(len(samples)) or b"plain nastyword " * 50)
+    toxicity.fit([b"nastyword " * 5 + plain] * 30, [plain] * 1500, 0.3)
+    assert sizes[1] == 1000 * 500
