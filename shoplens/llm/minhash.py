@@ -63,6 +63,11 @@ def signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), np.concatenate(planes)
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """Hash of a row's id and text; only rows equal in both share it."""
+    return F.xxhash64(F.coalesce(doc_id.cast("string"), F.lit("")), F.coalesce(text, F.lit("")))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -77,9 +82,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((len(found), node, keys, planes))
             n, node, keys, planes = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
+                [part.column(0), part.column(2), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(planes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "bands", "planes"])
+                ["doc_id", "key", "n_shingles", "node", "bands", "planes"])
 
 
 def estimated(a: Column, b: Column) -> Column:
@@ -107,7 +112,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int
     """The pairs of nodes whose full shingle sets are similar enough."""
     pairs = stored(pairs, "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(ends.join(nodes.select("node", "doc_id"), "node").select("doc_id", F.col("node").alias("wanted")), "ends")
+    wanted = stored(ends.join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("wanted")), "ends")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +124,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int
                                                   pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))],
                                                  ["wanted", "node", "found"])
 
-    full = (docs.join(small_enough(wanted, BROADCAST_ROWS), "doc_id").select("wanted", "text")
+    full = (docs.join(small_enough(wanted, BROADCAST_ROWS), "key").select("wanted", "text")
             .mapInArrow(sets, "wanted bigint, node bigint, found array<bigint>")
             .where("node = wanted").select("node", "found").dropDuplicates(["node"]))
     both = (pairs.join(full.select(F.col("node").alias("a"), F.col("found").alias("of_a")), "a")
@@ -139,11 +144,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of 5 in a million to share no band.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    described = stored(docs.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>, "
+    docs = docs.withColumn("key", row_key(F.col("doc_id"), F.col("text")))
+    described = stored(docs.mapInArrow(_describe, "doc_id bigint, key bigint, n_shingles bigint, node bigint, bands array<bigint>, "
                                                   "planes array<bigint>"), "described")
     nodes = stored(described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first(F.struct("bands", "planes", "n_shingles")).alias("s"))
-        .select("node", "doc_id", "s.*"), "nodes")
+        F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first(F.struct("bands", "planes", "n_shingles")).alias("s"))
+        .select("node", "doc_id", "key", "s.*"), "nodes")
 
     members = nodes.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")

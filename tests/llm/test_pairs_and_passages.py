@@ -44,6 +44,13 @@ def test_near_duplicates(make_docs, corpus):
     assert found == brute.shingle_groups(corpus)
 
 
+def test_documents_without_an_id_link_others(make_docs):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(["x"] * k + words[k:100 - m] + ["y"] * m) for k, m in ((14, 0), (0, 0), (0, 14))]
+    found = minhash.near_duplicates(make_docs([(1, texts[0]), (None, texts[1]), (2, texts[2])])).collect()
+    assert [r.component_id for r in found] == [1, 1, 1]
+
+
 def test_repeated_passages(make_docs, corpus):
     wanted = brute.without_repeats(corpus)
     for limits in ({}, {"broadcast_symbols": 0, "broadcast_docs": 0}):
