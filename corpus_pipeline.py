@@ -28,10 +28,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Documents without an id stay.
     """
-    groups = minhash.near_duplicates(docs)
-    copies = groups.where("doc_id is not null and not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    groups = minhash.near_duplicates(docs).where("doc_id is not null")
+    first = groups.groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("first")).select(F.col("first.key").alias("_key"))
+    # Different texts can share an id, so rows are told apart by both.
+    named = docs.where("doc_id is not null").withColumn("_key", minhash.row_key(F.col("doc_id").cast("bigint"), F.col("text")))
+    kept = named.join(first, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose word shingles agree by 75 % or more; the smallest id is kept."""
-    return minhash.near_duplicates(_table(spark, data_dir, "documents"))
+    return minhash.near_duplicates(_table(spark, data_dir, "documents")).drop("key", "group")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

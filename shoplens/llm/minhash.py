@@ -138,7 +138,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Groups of documents connected by links of at least ``percent`` % shingle similarity.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest id in the group) and ``kept`` (whether this is that document). Documents
+    smallest id in the group), ``kept`` (whether this is that document), ``key`` (see
+    ``row_key``) and ``group``, which tells groups apart also if they share ids. Documents
     without words are linked with nothing. Those without an id can link others, and are
     kept only if no document of their group has an id. A pair right at 75 % has a chance
     of 5 in a million to share no band.
@@ -182,7 +183,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     smallest = (nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     of_group = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_node = smallest.join(of_group, "component").select("node", "component_id")
-    return (described.select("doc_id", "n_shingles", "node").join(of_node, "node", "left")
+    of_node = smallest.join(of_group, "component").select("node", "component_id", "component")
+    return (described.select("doc_id", "key", "n_shingles", "node").join(of_node, "node", "left")
             .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+                    "key", F.coalesce("component", "key").alias("group")))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import decontaminate, disclosure, minhash, recompression
 from tests.llm import brute
 
@@ -51,6 +52,13 @@ def test_documents_without_an_id_link_others(make_docs):
     assert [r.component_id for r in found] == [1, 1, 1]
 
 
+def test_different_texts_with_one_id_stay(spark, make_docs):
+    rows = [(1, "one text of several words"), (5, "one text of several words"), (5, "quite another text than that"),
+            (5, "and a third one here"), (5, "and a third one here"), (6, ""), (None, "no id")]
+    found = corpus_pipeline.drop_near_duplicates(spark, make_docs(rows), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[0], *rows[2:4], *rows[5:]], key=str)
+
+
 def test_repeated_passages(make_docs, corpus):
     wanted = brute.without_repeats(corpus)
     for limits in ({}, {"broadcast_symbols": 0, "broadcast_docs": 0}):
