@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    decontaminate, disclosure, gru_lm, imatch, minhash, recompression, token_files, toxicity, warc,
+    decontaminate, disclosure, gru_lm, imatch, minhash, recompression, spelling, token_files, toxicity, warc,
 )
 from shoplens.llm.bpe import BpeCodec
 from shoplens.session import scratch_path
@@ -70,9 +70,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s["first"], s.end)), ",")
 
+    def of_kind(k: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == k)).cast("bigint")
+
     by_form = F.filter("spans", lambda s: s.kind < disclosure.KINDS.index("term"))
-    return found.select("doc_id", *(F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("bigint").alias(f"n_{name}")
-                                    for k, name in enumerate(disclosure.KINDS[:4])),
+    return found.select("doc_id", *(of_kind(k).alias(f"n_{name}") for k, name in enumerate(disclosure.KINDS[:4])),
                         F.sha2(joined(by_form), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
@@ -111,3 +113,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 13 words or more that a document with a smaller id has too."""
     return recompression.without_repeats(_table(spark, data_dir, "documents")).drop("text")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group rare spellings with the usual one, after a letter is dropped here and there."""
+    return spelling.spelling_forms(spelling.count_words(_table(spark, data_dir, "documents"), slip_one_in=199))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import zlib
 from collections import defaultdict
 
 
@@ -97,3 +98,34 @@ def personal_spans(text):
                 continue
             found.append((m.start(), k, kind, m.end()))
     return [(kind, a, b) for a, _, kind, b in sorted(found)]
+
+
+def spelling_forms(rows, slip_one_in=199, shortest=6, least=5, factor=5):
+    """Word -> (form, root, n, near words, n of the form)."""
+    counts = defaultdict(int)
+    for i, text in rows:
+        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
+            word = lower(run)
+            check = zlib.crc32(f"{i}:{word}".encode())
+            if check % slip_one_in == 0:
+                word = word[:check % len(word)] + word[check % len(word) + 1:]
+            counts[word] += 1
+    counts = {w: n for w, n in counts.items() if len(w) >= shortest and n >= least}
+
+    def near(a, b):
+        a, b = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return len(a) + 1 == len(b) and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
+
+    found = {}
+    for a, n in counts.items():
+        around = [b for b in counts if near(a, b)]
+        best = min(around, key=lambda b: (-counts[b], b), default=None)
+        usual = best is not None and counts[best] >= factor * n
+        found[a] = (best if usual else None, n, len(around), counts[best] if usual else None)
+
+    def root(w):
+        return root(found[w][0]) if found[w][0] else w
+
+    return {w: (form, root(w), n, around, form_n) for w, (form, n, around, form_n) in found.items()}
