@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.batches import BASE, slices, stored
 
 LEVELS = 60  # letters of a word that the trie holds
+AHEAD = 3  # letters that a state looks ahead before it follows an edge
+END = "$" * AHEAD
 HELD_WORDS = 500_000  # distinct words that a task counts before it hands them on
 
 
@@ -82,70 +84,80 @@ def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
-def _edges(spelled: DataFrame) -> DataFrame:
-    """Trie edges below the shallowest start: ``node``, ``letter``, the letters that ``follow`` it, and
-    whether a word ``ends`` there. ``level`` is the length of ``node``."""
-    depths = F.sequence(F.col("start") + 1, F.length("spelling"))
+def _ahead(at: Column) -> Column:
+    """The next letters of a spelling from a position on, filled up with end marks."""
+    return F.substring("spelling", at + 1, F.lit(AHEAD))
+
+
+def _edges(spelled: DataFrame, shallowest: int) -> DataFrame:
+    """Trie edges below a level, from ``node`` to ``child``, with what can ``follow`` there, end marks included.
+
+    ``level`` is the length of ``node``."""
+    depths = F.sequence(F.lit(shallowest + 1), F.length("spelling") - AHEAD)
     below = spelled.select("spelling", F.explode(depths).alias("depth")).select(
-        F.substring("spelling", F.lit(1), F.col("depth")).alias("child"),
-        F.substring("spelling", F.col("depth") + 1, F.lit(1)).alias("follows"))
-    children = below.groupBy("child").agg(F.array_join(F.collect_set("follows"), "").alias("follow"),
-                                          F.bool_or(F.col("follows") == "").alias("ends"))
-    size = F.length("child")
-    return children.select(F.substring("child", F.lit(1), size - 1).alias("node"), F.right("child", F.lit(1)).alias("letter"),
-                           "follow", "ends", (size - 1).alias("level"))
+        F.substring("spelling", F.lit(1), F.col("depth")).alias("child"), _ahead(F.col("depth")).alias("follow"))
+    children = below.groupBy("child").agg(F.array_join(F.collect_set("follow"), " ").alias("follow"))
+    level = F.length("child") - 1
+    return children.select(F.substring("child", F.lit(1), level).alias("node"), "child", "follow", level.alias("level"))
 
 
 def _step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """Move each state over the edges of its node, and keep the states that can still end on a word."""
-    size, letter = F.length("spelling"), F.substring("spelling", F.col("position") + 1, F.lit(1))
-    same, unedited = F.col("letter") == letter, F.col("edits") == 0
+    position = F.col("position")
+    own = F.substring("spelling", position + 1, F.lit(1))
+
+    def can_end(at: Column) -> Column:
+        return F.col("follow").contains(_ahead(at))
+
+    def state(at: Column, edits: int) -> Column:
+        return F.struct(at.alias("position"), F.lit(edits).alias("edits"))
 
-    def move(when: Column, forward: int, edits: Column) -> Column:
-        return F.when(when, F.struct((F.col("position") + forward).alias("position"), edits.alias("edits")))
+    edited = frontier.where("edits = 1").withColumn("child", F.concat("node", own)).drop("node")
+    exact = (edited.join(edges.drop("node"), "child").where(can_end(position + 1))
+             .select("spelling", F.col("child").alias("node"), (position + 1).alias("position"), "edits"))
 
-    moves = F.array(move(same, 1, F.col("edits")), move(unedited & ~same & (letter != ""), 1, F.lit(1)),
-                    move(unedited & ~same, 0, F.lit(1)))
-    moved = (frontier.join(edges, "node").select("spelling", F.concat("node", "letter").alias("node"), "follow", "ends",
-                                                 F.explode(F.array_compact(moves)).alias("to"))
-             .select("spelling", "node", "follow", "ends", "to.*"))
-    at_end = F.col("position") == size
-    found = at_end & ~unedited & F.col("ends")
-    goes_on = F.when(unedited, F.col("follow") != "").otherwise(~at_end & F.col("follow").contains(letter))
-    return moved.select("spelling", "node", "position", "edits", found.alias("found"), goes_on.alias("goes_on")).where("found or goes_on")
+    # Of two words that differ in a letter, the one with the smaller letter finds the other.
+    letter = F.right("child", F.lit(1))
+    same, replaced = letter == own, (own != END[0]) & (letter > own) & can_end(position + 1)
+    inserted = (letter != own) & can_end(position)
+    moves = F.array(F.when(same, state(position + 1, 0)), F.when(replaced, state(position + 1, 1)), F.when(inserted, state(position, 1)))
+    branched = (frontier.where("edits = 0").join(edges, "node").where(same | replaced | inserted)
+                .select("spelling", F.col("child").alias("node"), F.explode(F.array_compact(moves)).alias("to"))
+                .select("spelling", "node", "to.*"))
+    return exact.union(branched)
 
 
 def _trie_pairs(words: DataFrame) -> DataFrame:
     """Pairs of words with one edit between them, each in one order at least."""
     half = F.floor(F.length("word") / 2).cast("int")
     spelled = words.select(F.explode(F.array(
-        F.struct(F.concat(F.lit(">"), "word").alias("spelling"), (half + 1).alias("start")),
-        F.struct(F.concat(F.lit("<"), F.reverse("word")).alias("spelling"), (F.length("word") - half + 1).alias("start"))))
+        F.struct(F.concat(F.lit(">"), "word", F.lit(END)).alias("spelling"), (half + 1).alias("start")),
+        F.struct(F.concat(F.lit("<"), F.reverse("word"), F.lit(END)).alias("spelling"), (F.length("word") - half + 1).alias("start"))))
         .alias("s")).select("s.*")
     starts = spelled.select("spelling", F.substring("spelling", F.lit(1), F.col("start")).alias("node"),
                             F.col("start").alias("position"), F.lit(0).alias("edits"))
-    # A one-letter word's first half is empty; its state starts at the root of its direction.
-    edges = stored(_edges(spelled.withColumn("start", F.lit(words.agg(F.min(half)).first()[0] or 0) + 1)), "edges")
-    first, last = edges.agg(F.min("level"), F.max("level")).first()
+    shortest = words.agg(F.min(half)).first()[0]
+    if shortest is None:
+        return words.select("word", F.col("word").alias("near"))
+    edges = stored(_edges(spelled, shortest + 1), "edges")
     levels, going = [], None
-    for level in range(first or 0, (last or -1) + 1):
+    for level in range(shortest + 1, edges.agg(F.max("level")).first()[0] + 1):
         frontier = starts.where(F.col("position") == level)
         if going is not None:
             frontier = frontier.union(going)
         states = stored(_step(frontier, edges.where(F.col("level") == level).drop("level")), "frontier")
-        going = states.where("goes_on").select(*starts.columns)
-        levels.append(states.where("found").select("spelling", "node"))
-    if not levels:
-        return words.select("word", F.col("word").alias("near")).limit(0)
+        at_end = (F.col("edits") == 1) & (F.col("position") == F.length("spelling") - AHEAD)
+        levels.append(states.where(at_end).select("spelling", "node"))
+        going = states.where(~at_end)
     found = levels[0]
     for more in levels[1:]:
         found = found.union(more)
 
-    def word(spelling: str) -> Column:
+    def word(spelling: Column) -> Column:
         letters = F.substring(spelling, F.lit(2), F.length(spelling))
-        return F.when(F.col(spelling).startswith("<"), F.reverse(letters)).otherwise(letters)
+        return F.when(spelling.startswith("<"), F.reverse(letters)).otherwise(letters)
 
-    return found.select(word("spelling").alias("word"), word("node").alias("near"))
+    return found.select(word(F.rtrim(F.col("spelling"), F.lit(END[0]))).alias("word"), word(F.col("node")).alias("near"))
 
 
 def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +203,8 @@ def neighbours(words: DataFrame, levels: int = LEVELS) -> DataFrame:
     long = words.where(F.length("word") >= levels)
     if not long.isEmpty():
         pairs = pairs.union(_long_pairs(long))
-    return pairs.union(pairs.select("near", "word")).distinct()
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return pairs.select(F.explode(both).alias("pair")).select("pair.*").distinct()
 
 
 def spelling_forms(words: DataFrame, factor: int = 5, levels: int = LEVELS) -> DataFrame:
