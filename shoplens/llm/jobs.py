@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    decontaminate, disclosure, gru_lm, imatch, minhash, recompression, spelling, token_files, toxicity, warc,
+    decontaminate, disclosure, gru_lm, imatch, minhash, phrases, recompression, spelling, token_files, toxicity, warc,
 )
 from shoplens.llm.bpe import BpeCodec
 from shoplens.session import scratch_path
@@ -118,3 +118,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group rare spellings with the usual one, after a letter is dropped here and there."""
     return spelling.spelling_forms(spelling.count_words(_table(spark, data_dir, "documents"), slip_one_in=199))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words of each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

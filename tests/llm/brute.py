@@ -129,3 +129,28 @@ def spelling_forms(rows, slip_one_in=199, shortest=6, least=5, factor=5):
         return root(found[w][0]) if found[w][0] else w
 
     return {w: (form, root(w), n, around, form_n) for w, (form, n, around, form_n) in found.items()}
+
+
+def collocations(rows, least=30, top=2000, percent=80):
+    """(lang, phrase) -> (rank, a, l, r, n, score) from (lang, text) pairs."""
+    found = {}
+    for lang in {lang for lang, _ in rows}:
+        f, n = defaultdict(int), 0
+        for text in (t for x, t in rows if x == lang):
+            for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+                w = re.findall(r"[^\x20\x09]+", piece)
+                n += len(w)
+                for size in range(1, 5):
+                    for k in range(len(w) - size + 1):
+                        f[tuple(w[k:k + size])] += 1
+        candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        covered = {p[i:j] for p, a in candidates.items() for i in range(len(p)) for j in range(i + 2, len(p) + 1)
+                   if j - i < len(p) and 100 * a >= percent * f[p[i:j]]}
+        scored = []
+        for p, a in candidates.items():
+            if p not in covered:
+                score, k = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(scored)[:top], 1):
+            found[lang or "und", phrase.decode()] = (rank, -a, left, right, n, -score)
+    return found
