@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    decontaminate, disclosure, gru_lm, imatch, minhash, phrases, recompression, spelling, token_files, toxicity, warc,
+    decontaminate, disclosure, gru_lm, imatch, minhash, packing, phrases, recompression, spelling, token_files, toxicity, warc,
 )
 from shoplens.llm.bpe import BpeCodec
 from shoplens.session import scratch_path
@@ -123,3 +123,9 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 firmest phrases of two to four words of each language."""
     return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every document's token ids into sequences of 4,096, each beside similar documents."""
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

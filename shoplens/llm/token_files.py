@@ -138,13 +138,13 @@ class WordTokens(dict):
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        self._learn([*set().union(*split).difference(self)])
+        self._learn([w for w in set().union(*split) if w not in self])
         last = np.array([end], dtype="<u4").tobytes()
         return [b"".join([*map(self.__getitem__, words), last]) for words in split]
 
     def _learn(self, new: list[str]) -> None:
         stems = [_plain_word(w.rstrip(TRAILING)) for w in new]
-        plain = [*{s for s in stems if s}.difference(self)]
+        plain = [s for s in set(stems) if s and s not in self]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(plain):
@@ -153,7 +153,7 @@ class WordTokens(dict):
         else:  # the tokenizer has other letters than Python
             self._learn_each(plain)
         tails = {w[len(s):] for w, s in zip(new, stems, strict=True)}
-        self._learn_each([*tails.difference(self)])
+        self._learn_each([t for t in tails if t not in self])
         self.update((w, self[s] + self[w[len(s):]]) for w, s in zip(new, stems, strict=True) if s)
 
     def _learn_each(self, words: list[str]) -> None:
@@ -171,7 +171,7 @@ def _plain_word(word: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def _tokens(spec: str) -> WordTokens:
+def tokens_of(spec: str) -> WordTokens:
     """One memory of words for each Python worker."""
     return WordTokens(spec)
 
@@ -268,7 +268,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end: int = 2
 
         for batch in batches:
             for part in slices(batch):
-                some = _tokens(spec.value).encode([t or "" for t in part.column(1).to_pylist()], end)
+                some = tokens_of(spec.value).encode([t or "" for t in part.column(1).to_pylist()], end)
                 ids += part.column(0).to_pylist()
                 packed += some
                 held += sum(map(len, some)) // 4
