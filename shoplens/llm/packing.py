@@ -22,17 +22,20 @@ from shoplens.llm.batches import slices, stored
 from shoplens.llm.token_files import tokens_of
 
 QUERY_TERMS = 32  # heaviest terms of a document that its neighbours are sought by
+FIRST_NEIGHBOURS = 16  # sorted before the others
 SATURATION, LENGTH_SHARE = 1.2, 0.75  # k1 and b of BM25
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
 def _unique_terms(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document number, term and count of each distinct term of each document, in that order."""
-    docs = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
-    keys = np.sort((docs << np.uint64(32)) | ids)
+    bits = 8 * ids.itemsize
+    kind = np.uint32 if bits == 16 and len(lengths) <= 1 << 16 else np.uint64
+    docs = np.repeat(np.arange(len(lengths), dtype=kind) << kind(bits), lengths)
+    keys = np.sort(docs | ids)
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     keys, n = keys[starts], np.diff(np.append(starts, len(keys)))
-    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), n
+    return (keys >> kind(bits)).astype(np.int64), (keys & kind((1 << bits) - 1)).astype(np.int64), n
 
 
 def _ids(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -75,9 +78,12 @@ class Shard:
         scores = np.bincount(np.concatenate([self.docs[f] for f in found]), np.concatenate([self.weight[f] for f in found]), self.size)
         scores[~self.unused] = 0
         found = np.flatnonzero(scores)
-        for near in found[np.argsort(-scores[found])].tolist():
-            self.unused[near] = False
-            yield near
+        if len(found) > FIRST_NEIGHBOURS:  # a window seldom needs more of them
+            found = found[np.argpartition(-scores[found], FIRST_NEIGHBOURS)]
+        for some in (found[:FIRST_NEIGHBOURS], found[FIRST_NEIGHBOURS:]):
+            for near in some[np.argsort(-scores[some])].tolist():
+                self.unused[near] = False
+                yield near
 
     def any_unused(self) -> int | None:
         """The next document in order."""

@@ -99,45 +99,54 @@ def _suffixes(batches: Iterator[pa.RecordBatch], held: int = 1_000_000) -> Itera
 
 
 class Prefixes:
-    """Prefixes that too many suffixes share: hashes of one, two and three words."""
+    """Prefixes that too many suffixes may share, by their hashes' buckets at one, two and three words."""
 
-    def __init__(self) -> None:
+    def __init__(self, buckets: int):
+        self.buckets = buckets
         self.frequent: list[np.ndarray] = []
 
+    def bucket(self, key: np.ndarray) -> np.ndarray:
+        return (key >> np.uint64(8)) & np.uint64(self.buckets - 1)
+
     def keys(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of each suffix's shortest prefix that is not too frequent, and how many words that has."""
         key, words = rows[0].copy(), np.ones(rows.shape[1], dtype=np.int64)
         for depth, frequent in enumerate(self.frequent, 1):
-            more = np.flatnonzero((words == depth) & np.isin(key, frequent))
+            more = np.flatnonzero((words == depth) & frequent[self.bucket(key)])
             key[more] = _mixed(key[more], rows[depth, more])
             words[more] += 1
         return key, words
 
 
-def _too_frequent(docs: DataFrame, words: DataFrame, most: int) -> Prefixes:
+def _too_frequent(docs: DataFrame, words: DataFrame, total: int, most: int) -> Prefixes:
     """Lengthen prefixes until at most ``most`` suffixes share each, or they have ``DEPTH`` words.
 
-    There are never more of them at a depth than all suffixes divided by ``most``.
+    Suffixes are counted by buckets of prefixes, about sixteen for each ``most`` suffixes. All
+    prefixes of a bucket that holds too many are lengthened, which is never wrong.
     """
-    prefixes = Prefixes()
-    found = words.where((F.col("n") > most) & (F.col("code") != 0)).select("code")
+    prefixes = Prefixes(1 << (16 * total // most).bit_length())
+    bucket = F.shiftrightunsigned("code", 8).bitwiseAND(prefixes.buckets - 1)
+    counts = words.where("code <> 0").select(bucket.alias("bucket"), "n")
     while True:
-        codes = np.array([r.code for r in found.collect()], dtype=np.int64).view(np.uint64)
-        if not len(codes):
+        found = counts.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") > most).select("bucket").collect()
+        if not found:
             return prefixes
-        prefixes.frequent.append(np.sort(codes))
+        frequent = np.zeros(prefixes.buckets, dtype=bool)
+        frequent[[r.bucket for r in found]] = True
+        prefixes.frequent.append(frequent)
         depth = len(prefixes.frequent) + 1
         if depth == DEPTH:
             return prefixes
 
         def count(batches: Iterator[pa.RecordBatch], depth: int = depth) -> Iterator[pa.RecordBatch]:
+            held = np.zeros(prefixes.buckets, dtype=np.int64)
             for rows in _suffixes(batches):
                 key, size = prefixes.keys(rows)
-                keys, n = np.unique(key[size == depth], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["code", "n"])
+                held += np.bincount(prefixes.bucket(key[size == depth]).astype(np.int64), minlength=len(held))
+            buckets = np.flatnonzero(held)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(held[buckets])], ["bucket", "n"])
 
-        found = (docs.select("lang", "text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") > most).select("code"))
+        counts = docs.select("lang", "text").mapInArrow(count, "bucket bigint, n bigint")
 
 
 def _runs(rows: np.ndarray) -> np.ndarray:
@@ -147,8 +156,8 @@ def _runs(rows: np.ndarray) -> np.ndarray:
 
 def count_phrases(docs: DataFrame, words: DataFrame, least: int, budget: int = BUDGET) -> DataFrame:
     """``w1`` to ``w4`` (0 beyond the end) and ``n`` for phrases of two words or more that occur ``least`` times or more."""
-    prefixes = _too_frequent(docs, words, max(1, budget // 4))
     total = words.where("code = 0").agg(F.sum("n")).first()[0] or 0
+    prefixes = _too_frequent(docs, words, total, max(1, budget // 4))
     groups = 2 * total // budget + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
