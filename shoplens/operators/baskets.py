@@ -1,4 +1,4 @@
-"""Items bought or viewed together: brand affinity, frequent itemsets, co-views.
+"""Items bought or viewed together or in turn: brand affinity, frequent itemsets, sequences, co-views.
 
 Pairs are generated only inside one order or visit, and only among items that
 can still reach the support threshold (apriori pruning: a pair is never more
@@ -85,6 +85,46 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.001,
                       ratio("orders", "_n").alias("support"))
 
 
+def purchase_sequences(lines: DataFrame, products: DataFrame, item: str = "subcategory", longest: int = 3) -> DataFrame:
+    """Sequences of up to ``longest`` items that some customer bought on successive days.
+
+    Other purchases may lie between, an item may repeat, and purchases of one day are no
+    sequence. Lines without a customer and products without the item are left out. Per
+    sequence: ``customers`` who bought it, their share of all customers (``support``), of those
+    who bought it without its last item (``confidence``), and that share over the last item's own
+    support (``lift``).
+
+    Each customer's purchases become one row of items with their days, which grows its own
+    sequences: a prefix needs only the earliest day on which it can end, since whatever
+    can follow a later end can follow that one. Nothing is joined, and a customer with very
+    many orders has no more than one entry per item and day.
+    """
+    bought = (lines.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id", "order_date")
+              .join(products.where(F.col(item).isNotNull()).select("product_id", F.col(item).alias("item")), "product_id")
+              .groupBy("customer_id", "item").agg(F.collect_set("order_date").alias("days"))
+              .groupBy("customer_id").agg(F.collect_list(F.struct("item", "days")).alias("bought")))
+    none = F.array(F.lit(None).cast(bought.schema["bought"].dataType.elementType))
+    grown = bought.select("bought", F.array().cast("array<string>").alias("sequence"), F.lit(None).cast("date").alias("end"))
+    for size in range(longest):
+        # A null ends the sequence; one that has ended meets nothing else.
+        onward = F.when(F.size("sequence") == size, F.concat(none, "bought")).otherwise(none) if size else F.col("bought")
+        day = F.array_min(F.filter("next.days", lambda d: F.col("end").isNull() | (d > F.col("end"))))
+        grown = (grown.select("*", F.explode(onward).alias("next")).withColumn("day", day)
+                 .where(F.col("next").isNull() | F.col("day").isNotNull())
+                 .select("bought", F.when(F.col("next").isNull(), F.col("sequence"))
+                         .otherwise(F.concat("sequence", F.array("next.item"))).alias("sequence"), F.col("day").alias("end")))
+    counts = grown.groupBy("sequence").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.size("sequence")
+    before = counts.select(F.col("sequence").alias("prefix"), F.col("customers").alias("_before"))
+    last = counts.where(size == 1).select(F.col("sequence")[0].alias("last"), F.col("customers").alias("_last"))
+    j = (counts.withColumn("prefix", F.when(size > 1, F.slice("sequence", 1, size - 1))).withColumn("last", F.element_at("sequence", -1))
+         .join(before, "prefix", "left").join(last, "last"))
+    j = with_one_row(j, bought.agg(F.count(F.lit(1)).alias("_all")))
+    confidence = ratio("customers", "_before")
+    return j.select("sequence", size.alias("length"), "customers", ratio("customers", "_all").alias("support"),
+                    confidence.alias("confidence"), (confidence / ratio("_last", "_all")).alias("lift"))
+
+
 def co_viewed_products(sessions: DataFrame, min_sessions: int = 20) -> DataFrame:
     """Product pairs viewed in the same visit in at least ``min_sessions`` visits."""
     views = (sessions.where((F.col("event_type") == "product_view")

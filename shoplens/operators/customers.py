@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import money, norm_key
 from shoplens.functions.graph import connected_components
 from shoplens.functions.periods import month_start
+from shoplens.functions.ranking import grouped_exact_quantiles
 
 TRACKED = ("email", "city", "loyalty_tier", "marketing_opt_in")
 
@@ -143,6 +144,43 @@ def identity_stitching(events: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers")))
 
 
+def first_purchase_journey(events: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """How people reach their first order, by the marketing source of their first visit.
+
+    A person is a set of cookies and accounts that logins and orders link; visits on all of
+    their devices count. ``sessions`` has one row per visit (see ``session_summary``). The journey is
+    the visits that began by the moment of the person's first order. Per ``source`` of the
+    opening visit (``(direct)`` without one, ``(no visit)`` for people without a journey): buyers,
+    the medians of visits and of days from the opening visit to the order, and the share of
+    buyers with one visit. Orders without any id are left out.
+    """
+    def label(kind: int, column: str):
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).cast("bigint").alias("id"))
+
+    known = orders.where("visitor_id is not null or customer_id is not null").select("order_id", "order_ts", "visitor_id", "customer_id")
+    ids = events.select("visitor_id", "customer_id").unionByName(known.select("visitor_id", "customer_id"))
+    people = identity_components(ids.where("visitor_id is not null and customer_id is not null"), ids.where("visitor_id is not null"))
+    of_visitor, of_customer = people[0].toDF("visitor_id", "_v"), people[1].toDF("customer_id", "_c")
+    # One id settles the person, as both ids of an order are linked.
+    placed = (known.join(of_visitor, "visitor_id", "left").join(of_customer, "customer_id", "left")
+              .withColumn("person", F.coalesce("_v", "_c", label(0, "customer_id"))))
+    first = placed.groupBy("person").agg(F.min(F.struct("order_ts", "order_id")).alias("o")).select("person", F.col("o.order_ts").alias("order_ts"))
+
+    visits = (sessions.select("visitor_id", "session_start", "entry_utm_source")
+              .join(of_visitor.join(first, F.col("_v") == F.col("person")).select("visitor_id", "person", "order_ts"), "visitor_id")
+              .where(F.col("session_start") <= F.col("order_ts")))
+    journeys = visits.groupBy("person").agg(
+        F.count(F.lit(1)).alias("visits"), F.min(F.struct("session_start", "visitor_id", "entry_utm_source")).alias("opening"))
+    days = F.expr("timestampdiff(MICROSECOND, opening.session_start, order_ts)") / F.lit(86400e6)
+    source = F.when(F.col("visits").isNull(), "(no visit)").otherwise(F.coalesce("opening.entry_utm_source", F.lit("(direct)")))
+    buyers = first.join(journeys, "person", "left").select(source.alias("source"), "visits", days.alias("days"))
+    found = buyers.groupBy("source").agg(F.count(F.lit(1)).alias("buyers"), F.avg((F.col("visits") == 1).cast("double")).alias("single_visit_share"))
+    for value in ("visits", "days"):
+        found = found.join(grouped_exact_quantiles(buyers, ["source"], value, [0.5], out=f"_{value}"), "source", "left")
+    return found.select("source", "buyers", F.col("_visits")[0].alias("median_visits"), F.col("_days")[0].alias("median_days"),
+                        "single_visit_share")
+
+
 def customer_profiles(shoppers: DataFrame, orders: DataFrame, lines: DataFrame,
                       returns: DataFrame, events: DataFrame) -> DataFrame:
     """One row per account joining orders, returns, web activity and top brand.

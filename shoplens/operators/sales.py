@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money, ratio
@@ -304,6 +304,52 @@ def seasonality(kpis: DataFrame) -> DataFrame:
         (F.col("raw") / F.col("_mean")).alias("seasonal_index"))
 
 
+def growth_turning_point(net: DataFrame, seasons: DataFrame, by: str = "category", margin: int = 6) -> DataFrame:
+    """The month in which growth bent most, for the whole shop and for each value of ``by``.
+
+    ``net`` is a result of :func:`monthly_net_by` and ``seasons`` one of :func:`seasonality`. A
+    series of monthly net over seasonal index is fitted by two lines that meet in a month with
+    at least ``margin`` months on either side; the month with the least squared error is
+    ``turning_month``, of equal ones the earliest. ``growth_before`` and ``growth_after`` are the lines'
+    slopes per year as shares of the mean month. All three are null for a series that is the
+    same in all months, and where a seasonal index is null or zero.
+
+    Every fit follows from the variances and covariances of month, series and bend, so one
+    aggregation over (series, bend) serves them all.
+    """
+    shop = net.groupBy("month").agg(F.sum("revenue").alias("revenue"))
+    series = shop.select(F.lit("total").alias("level"), F.lit(None).cast("string").alias(by), "month", "revenue").union(
+        net.select(F.lit(by).alias("level"), by, "month", "revenue"))
+    index = seasons.select(F.col("month_of_year").alias("_season"), F.nullif("seasonal_index", F.lit(0.0)).alias("_index"))
+    own = Window.partitionBy("level", by)
+    series = (series.join(index, F.month("month") == F.col("_season"), "left")
+              .withColumn("y", F.col("revenue").cast("double") / F.col("_index"))
+              .withColumn("t", (F.row_number().over(own.orderBy("month")) - 1).cast("double"))
+              .withColumn("_n", F.count(F.lit(1)).over(own)))
+    bends = series.where(F.col("_n") > 2 * margin).select(
+        "*", F.explode(F.sequence(F.lit(margin), (F.col("_n") - margin - 1).cast("int"))).alias("bend"))
+    after = F.greatest(F.lit(0.0), F.col("t") - F.col("bend"))
+    sums = bends.withColumn("u", after).groupBy("level", by, "bend").agg(
+        F.var_pop("t").alias("tt"), F.var_pop("u").alias("uu"), F.covar_pop("t", "u").alias("tu"), F.covar_pop("t", "y").alias("ty"),
+        F.covar_pop("u", "y").alias("uy"), F.var_pop("y").alias("yy"), F.avg("y").alias("mean"),
+        ((F.min("y") != F.max("y")) & (F.count("y") == F.count(F.lit(1)))).alias("moves"),
+        F.min(F.when(F.col("t") == F.col("bend"), F.col("month"))).alias("month"))
+    scale = F.col("tt") * F.col("uu") - F.col("tu") * F.col("tu")
+    fits = (sums.withColumn("g", (F.col("uu") * F.col("ty") - F.col("tu") * F.col("uy")) / scale)
+            .withColumn("h", (F.col("tt") * F.col("uy") - F.col("tu") * F.col("ty")) / scale))
+    # Errors that differ by rounding alone are equal: the earliest of them counts.
+    error = F.round(1 - (F.col("g") * F.col("ty") + F.col("h") * F.col("uy")) / F.nullif("yy", F.lit(0.0)), 12)
+    best = fits.groupBy("level", by).agg(F.bool_and("moves").alias("moves"), F.min_by(
+        F.struct("month", "g", "h", "mean"), F.struct(error.alias("error"), "bend")).alias("fit"))
+
+    def if_moving(value: Column) -> Column:
+        return F.when(F.col("moves"), value)
+
+    return best.select("level", by, if_moving(F.col("fit.month")).alias("turning_month"),
+                       if_moving(ratio(12 * F.col("fit.g"), "fit.mean")).alias("growth_before"),
+                       if_moving(ratio(12 * (F.col("fit.g") + F.col("fit.h")), "fit.mean")).alias("growth_after"))
+
+
 def stagnation_diagnosis(runs: DataFrame, orders: DataFrame, lines: DataFrame,
                          window: int = 12) -> DataFrame:
     """For each stagnation run: buyer, frequency and AOV effects of the last

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
 from shoplens.operators import (
-    approx, attribution, audit, baskets, behavior, customers, models, orders, promotion, retention,
-    sales,
+    approx, attribution, audit, baskets, behavior, customers, models, orders, planning, promotion,
+    retention, sales,
 )
 from shoplens.plans import maintain
 from shoplens.plans.store import Store
@@ -180,6 +180,13 @@ def category_stagnation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.stagnation_periods(net, 12, 0.01, 3, by=["category"])
 
 
+def growth_turning_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which growth bent, for the shop and each category, with growth before and after."""
+    store = Store(spark, data_dir)
+    net = sales.monthly_net_by(store.valid_lines(), ["category"], FIRST_MONTH, LAST_MONTH)
+    return sales.growth_turning_point(net, sales.seasonality(_kpis(store)))
+
+
 def stagnation_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer, frequency and order-value effects and the worst category for each stall."""
     store = Store(spark, data_dir)
@@ -324,6 +331,17 @@ def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
                                     DATA_START)
 
 
+def promotion_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each brand campaign's lift stands out from what unpromoted brands showed by chance."""
+    store = Store(spark, data_dir)
+    return promotion.promotion_significance(store.valid_lines(), store.raw("promotions"), AS_OF, DATA_START)
+
+
+def promotion_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which past brand campaigns to run again within a third of what all of them cost."""
+    return planning.promotion_plan(promotion_lift(spark, data_dir), campaign_results(spark, data_dir))
+
+
 def campaign_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promoted brand's net after each campaign against expectation: pulled-forward sales."""
     store = Store(spark, data_dir)
@@ -445,6 +463,12 @@ def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_stitching(store.valid_events(), store.orders)
 
 
+def first_purchase_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and days from the first visit to the first order, by the source that opened the journey."""
+    store = Store(spark, data_dir)
+    return customers.first_purchase_journey(store.valid_events(), store.orders, behavior.session_summary(_sessions(store)))
+
+
 def customer_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer profile: orders, revenue, returns, refunds, web activity, top brand."""
     table = scratch_path(spark, "customer_profiles")
@@ -490,6 +514,12 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_itemsets(Store(spark, data_dir).valid_lines(), 0.001)
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of up to three product subcategories that customers buy on successive days."""
+    store = Store(spark, data_dir)
+    return baskets.purchase_sequences(store.valid_lines(), store.raw("products"))
+
+
 def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs viewed in the same visit in at least twenty visits."""
     return baskets.co_viewed_products(
