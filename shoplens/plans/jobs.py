@@ -19,7 +19,7 @@ from shoplens.operators import (
     approx, attribution, audit, baskets, behavior, customers, models, orders, planning, promotion,
     retention, sales,
 )
-from shoplens.plans import maintain
+from shoplens.plans import maintain, refresh
 from shoplens.plans.store import Store
 from shoplens.session import scratch_path
 from shoplens.sources.tables import read_current, store_stream_path
@@ -55,6 +55,16 @@ def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, f"{root}/table", Store(spark, data_dir).clean_lines()[0].schema).drop("order_month")
 
 
+def store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all cleaned tables and report bases in one run; where every raw row went."""
+    return refresh.refresh_store(spark, data_dir, scratch_path(spark, "store_refresh"))
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase closed accounts from the store's tables; rows removed and cleared in each."""
+    return refresh.erase_closed_accounts(spark, data_dir, scratch_path(spark, "erasure"))
+
+
 # Retention ----------------------------------------------------------------
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
