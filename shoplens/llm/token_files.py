@@ -135,12 +135,23 @@ class WordTokens(dict):
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Ids of each text and the end id, as little-endian 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        self._learn([w for w in set().union(*split) if w not in self])
         last = np.array([end], dtype="<u4").tobytes()
-        return [b"".join([*map(self.__getitem__, words), last]) for words in split]
+        found: list[list[bytes | None]] = []
+        unknown: list[tuple[list, int, str]] = []
+        for text in texts:
+            words = text.replace("\n", " ").split(" ")
+            packed = [*map(self.get, words), last]
+            found.append(packed)
+            at = -1
+            for _ in range(packed.count(None)):
+                at = packed.index(None, at + 1)
+                unknown.append((packed, at, words[at]))
+        self._learn([*{word for _, _, word in unknown}])
+        for packed, at, word in unknown:
+            packed[at] = self[word]
+        return [b"".join(packed) for packed in found]
 
     def _learn(self, new: list[str]) -> None:
         stems = [_plain_word(w.rstrip(TRAILING)) for w in new]
@@ -243,7 +254,7 @@ def write_file(path: str, docs: list[int | None], packed: list[bytes], lengths:
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end: int = 2, id_col: str = "doc_id",
-                 text_col: str = "text", file_tokens: int = 8_000_000) -> TokenFiles:
+                 text_col: str = "text", file_tokens: int = 4_000_000) -> TokenFiles:
     """Tokenise every document and write the ids to files in ``folder``, in ascending order of id.
 
     ``folder`` must be reachable from all executors. ``end`` follows each document. Null
