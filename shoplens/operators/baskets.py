@@ -3,8 +3,8 @@
 Pairs are generated only inside one order or visit, and only among items that
 can still reach the support threshold (apriori pruning: a pair is never more
 frequent than either of its items). Per-group pair generation is a self-join
-on the group key; adaptive execution splits a very large group's partition
-across tasks.
+on the group key. Orders are small; a visit may be very large, so its items are
+cut into blocks, and each two blocks are joined on their own.
 """
 
 from __future__ import annotations
@@ -23,6 +23,17 @@ def _pairs(baskets: DataFrame, group: list[str], item: str) -> DataFrame:
     return a.join(b, group).where(F.col("a") < F.col("b"))
 
 
+def _pairs_by_block(baskets: DataFrame, group: list[str], item: str, block: int) -> DataFrame:
+    """The pairs of :func:`_pairs`, with about ``block`` items on either side of each join key."""
+    large = (baskets.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+             .where(F.col("_blocks") > 1))
+    sized = baskets.join(large, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    own, every = F.pmod(F.hash(item), F.col("_blocks")), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    a = sized.select(*group, F.col(item).alias("a"), own.alias("_of_a"), every.alias("_of_b"))
+    b = sized.select(*group, F.col(item).alias("b"), own.alias("_of_b"), every.alias("_of_a"))
+    return a.join(b, [*group, "_of_a", "_of_b"]).where(F.col("a") < F.col("b"))
+
+
 def basket_affinity(lines: DataFrame, item: str = "brand", min_orders: int = 5) -> DataFrame:
     """Item pairs bought in the same order: support, confidence both ways and lift."""
     baskets = lines.where(F.col(item).isNotNull()).select("order_id", item).distinct()
@@ -125,15 +136,18 @@ def purchase_sequences(lines: DataFrame, products: DataFrame, item: str = "subca
                     confidence.alias("confidence"), (confidence / ratio("_last", "_all")).alias("lift"))
 
 
-def co_viewed_products(sessions: DataFrame, min_sessions: int = 20) -> DataFrame:
-    """Product pairs viewed in the same visit in at least ``min_sessions`` visits."""
+def co_viewed_products(sessions: DataFrame, min_sessions: int = 20, block: int = 1000) -> DataFrame:
+    """Product pairs viewed in the same visit in at least ``min_sessions`` visits.
+
+    A visit to more than ``block`` products is paired block by block, in many tasks.
+    """
     views = (sessions.where((F.col("event_type") == "product_view")
                             & F.col("product_id").isNotNull())
              .select("visitor_id", "session_no", "product_id").distinct())
     popular = (views.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s"))
                .where(F.col("_s") >= min_sessions).select("product_id"))
     kept = views.join(popular, "product_id", "left_semi")
-    pairs = (_pairs(kept, ["visitor_id", "session_no"], "product_id").groupBy("a", "b")
+    pairs = (_pairs_by_block(kept, ["visitor_id", "session_no"], "product_id", block).groupBy("a", "b")
              .agg(F.count(F.lit(1)).alias("sessions"))
              .where(F.col("sessions") >= min_sessions))
     return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "sessions")

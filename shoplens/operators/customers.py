@@ -92,8 +92,12 @@ def shopper_history(shoppers: DataFrame, updates: DataFrame) -> DataFrame:
 
 def shopper_current(shoppers: DataFrame, updates: DataFrame) -> DataFrame:
     """Current profile of every open account: the open version of its history."""
-    hist = shopper_history(shoppers, updates)
-    return hist.where("is_current").select(
+    return open_profiles(shopper_history(shoppers, updates))
+
+
+def open_profiles(history: DataFrame) -> DataFrame:
+    """Profiles in force, from a result of :func:`shopper_history`."""
+    return history.where("is_current").select(
         "customer_id", "email", norm_key("email").alias("email_key"), "city", "loyalty_tier",
         "marketing_opt_in", F.col("_updated_at").alias("updated_at"))
 

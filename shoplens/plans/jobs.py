@@ -19,7 +19,7 @@ from shoplens.operators import (
     approx, attribution, audit, baskets, behavior, customers, models, orders, planning, promotion,
     retention, sales,
 )
-from shoplens.plans import maintain, refresh
+from shoplens.plans import feeds, maintain, refresh
 from shoplens.plans.store import Store
 from shoplens.session import scratch_path
 from shoplens.sources.tables import read_current, store_stream_path
@@ -402,9 +402,9 @@ STATUS_MOMENT = dt.datetime(2024, 7, 1)
 
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every order with the time of each milestone."""
-    root = scratch_path(spark, "order_status")
-    maintain.write_order_status(spark, data_dir, f"{root}/table", f"{root}/quarantine")
-    return read_current(spark, f"{root}/table")
+    store, root = Store(spark, data_dir), scratch_path(spark, "order_status")
+    feeds.merge_status_feed(store.orders, store.raw("order_updates"), root)
+    return feeds.read_order_status(store.orders, store.raw("order_updates"), root)
 
 
 def order_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,20 +446,21 @@ def _profile_feed(store: Store):
     return customers.split_profile_updates(store.raw("shoppers"), store.raw("shopper_updates"))
 
 
-def _written_shoppers(spark: SparkSession, data_dir: str) -> str:
-    root = scratch_path(spark, "shoppers")
-    maintain.write_shoppers(spark, data_dir, f"{root}/history", f"{root}/current", f"{root}/quarantine")
-    return root
+def _merged_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, root = Store(spark, data_dir), scratch_path(spark, "shoppers")
+    shoppers, updates = store.raw("shoppers"), store.raw("shopper_updates")
+    feeds.merge_profile_feed(shoppers, updates, root)
+    return feeds.read_profile_versions(shoppers, updates, root)
 
 
 def shopper_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of e-mail, city, loyalty tier and marketing opt-in per customer."""
-    return read_current(spark, f"{_written_shoppers(spark, data_dir)}/history")
+    return _merged_profiles(spark, data_dir).select(*customers.HISTORY_COLUMNS)
 
 
 def shopper_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current profile of every open account."""
-    return read_current(spark, f"{_written_shoppers(spark, data_dir)}/current")
+    return customers.open_profiles(_merged_profiles(spark, data_dir))
 
 
 def shopper_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

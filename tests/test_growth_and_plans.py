@@ -113,3 +113,12 @@ def test_journeys_cross_devices(spark):
     visits = behavior.session_summary(behavior.sessionize(events))
     found = {r.source: r[1:] for r in customers.first_purchase_journey(events, orders, visits).collect()}
     assert found == {"vk": (1, 3.0, 3.5, 0.0), "(direct)": (1, 1.0, 0.0, 1.0), "(no visit)": (1, None, None, None)}
+
+
+def test_a_giant_visit_is_paired_in_blocks(spark):
+    views = [(1, 1, p) for p in range(300)] + [(2, s, p) for s in range(3) for p in (5, 7, 299)]
+    sessions = spark.createDataFrame([(*v, "product_view") for v in views], "visitor_id bigint, session_no int, product_id bigint, event_type string")
+    found = {block: sorted(map(tuple, baskets.co_viewed_products(sessions, 1, block).collect())) for block in (20, 1000)}
+    assert len(found[20]) == 300 * 299 // 2
+    assert found[20] == found[1000]
+    assert (5, 299, 4) in found[20]
