@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.batches import raw_texts, slices, stored, word_codes
 
 DEPTH = 4  # words of the longest phrase
-BUDGET = 2_000_000  # suffixes of a group; they take about 250 MB while they are counted
-HELD_WORDS = 400_000  # distinct words that a task counts before it hands them on
+BUDGET = 1_500_000  # suffixes of a group; they take about 190 MB while they are counted
+HELD_WORDS = 300_000  # distinct words that a task counts before it hands them on
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORD_COLUMNS = [f"w{k}" for k in range(1, DEPTH + 1)]
 
