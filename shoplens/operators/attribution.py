@@ -1,10 +1,9 @@
 """Marketing attribution: which touch gets credit for a purchase.
 
 A touch is a valid event with a non-null ``utm_source``. Touch lookups are
-as-of matches done with windows or equi-joins on ``(visitor, day)``: each
-touch is copied into the day buckets a purchase could look back into, so a
-visitor with a huge history is split by day and no touch is joined to every
-purchase of its visitor.
+as-of matches done with windows on slices of a visitor's time, or equi-joins on
+``(visitor, day)``, so a visitor with a huge history is split and no touch is
+joined to every purchase of its visitor.
 """
 
 from __future__ import annotations
@@ -14,34 +13,36 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money
 from shoplens.operators.behavior import seconds_between
+from shoplens.operators.timeline import time_slice
 
 
 def attribute_conversions(events: DataFrame, lookback_seconds: int = 86400,
-                          goal: str = "purchase") -> DataFrame:
+                          goal: str = "purchase", slice_seconds: int = 3600) -> DataFrame:
     """Give each goal event the visitor's latest earlier touch at most ``lookback`` old.
 
-    Purchases and touches are unioned per ``(visitor, day)`` with touches also
-    copied into the following days the lookback reaches; ``last(...,
-    ignorenulls)`` over the preceding rows is the as-of match. At equal
-    ``(event_time, event_id)`` the goal row sorts first, so an event is never
-    its own touch.
+    Goals and touches are ordered within slices of a visitor's time, where ``last(...,
+    ignorenulls)`` over the preceding rows is the as-of match. A goal without a touch in
+    its own slice takes the last one of the slices before, from a summary with one row per
+    visitor and slice. At equal ``(event_time, event_id)`` the goal row sorts first, so an
+    event is never its own touch.
     """
-    days_back = -(-lookback_seconds // 86400)
     touches = events.where(F.col("utm_source").isNotNull()).select(
         "visitor_id", "event_time", "event_id", F.lit(1).alias("_kind"),
         F.struct(F.col("event_id").alias("touch_event_id"), "utm_source",
-                 F.col("event_time").alias("touch_time")).alias("_touch"),
-        F.explode(F.sequence(F.to_date("event_time"),
-                             F.date_add(F.to_date("event_time"), days_back))).alias("_b"))
+                 F.col("event_time").alias("touch_time")).alias("_touch"))
     goals = events.where(F.col("event_type") == goal).select(
         "visitor_id", "event_time", "event_id", F.lit(0).alias("_kind"),
-        F.lit(None).cast(touches.schema["_touch"].dataType).alias("_touch"),
-        F.to_date("event_time").alias("_b"), "order_id")
-    both = goals.unionByName(touches, allowMissingColumns=True)
-    w = (Window.partitionBy("visitor_id", "_b").orderBy("event_time", "event_id", "_kind")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    matched = both.withColumn("_m", F.last("_touch", ignorenulls=True).over(w)).where(
-        F.col("_kind") == 0)
+        F.lit(None).cast(touches.schema["_touch"].dataType).alias("_touch"), "order_id")
+    both = (goals.unionByName(touches, allowMissingColumns=True)
+            .withColumn("_b", time_slice("event_time", slice_seconds)))
+    within = (Window.partitionBy("visitor_id", "_b").orderBy("event_time", "event_id", "_kind")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    before = Window.partitionBy("visitor_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("visitor_id", "_b")
+               .agg(F.max_by("_touch", F.when(F.col("_kind") == 1, F.struct("event_time", "event_id"))).alias("_last"))
+               .select("visitor_id", "_b", F.last("_last", ignorenulls=True).over(before).alias("_carried")))
+    matched = (both.withColumn("_m", F.last("_touch", ignorenulls=True).over(within)).where(F.col("_kind") == 0)
+               .join(carried, ["visitor_id", "_b"]).withColumn("_m", F.coalesce("_m", "_carried")))
     fresh = F.col("_m.touch_time") >= F.col("event_time") - F.expr(
         f"INTERVAL {int(lookback_seconds)} SECONDS")
     m = F.when(fresh, F.col("_m"))

@@ -50,16 +50,26 @@ def event_is_valid(start: dt.date = DATA_START, end: dt.date = DATA_END):
     return t.isNotNull() & (t >= lo) & (t < hi) & norm_key("event_type").isin(*EVENT_TYPES)
 
 
+# A JSON number that is a value, after anything but numbers outside of strings.
+JSON_NUMBER = (r'(?s)\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)")
+NUMBER_MARK = "\uf8ff"
+
+
 def parse_attrs(payload="payload"):
     """Payload JSON object as ``map<string,string>``; null unless it is a JSON object.
 
-    String values are unquoted and other values keep their JSON text.
+    String values are unquoted and other values keep their JSON text. Numbers are parsed
+    as marked strings, so that ``1.50`` stays ``1.50``, also inside nested values.
     """
     text = F.col(payload) if isinstance(payload, str) else payload
+    marked = F.regexp_replace(text, F.lit(JSON_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
     # Inside brackets, anything after the object makes the whole text invalid.
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
-                        {"allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, F.transform_values(found[0], lambda k, v: F.coalesce(v, F.lit("null"))))
+    found = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    number = F.lit(f'^{NUMBER_MARK}|"{NUMBER_MARK}([^"]*+)"')
+    return F.when(F.size(found) == 1, F.transform_values(
+        found[0], lambda k, v: F.coalesce(F.regexp_replace(v, number, F.lit("$1")), F.lit("null"))))
 
 
 def clean_web_events(raw: DataFrame, start: dt.date = DATA_START,

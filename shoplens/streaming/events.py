@@ -81,7 +81,7 @@ def stream_web_events(spark: SparkSession, source: str, table: str, quarantine:
                 "order_id", "page_url", "utm_source", "device", "search_query",
                 parse_attrs("payload").alias("attrs"), "received_at",
                 F.to_date("event_time").alias("event_date"), F.lit(batch_id).alias("batch"))
-            write_table(out.repartition("event_date"), table, partition_by=["event_date", "batch"],
+            write_table(out.hint("rebalance", "event_date"), table, partition_by=["event_date", "batch"],
                         mode="overwrite")
             new_state.write.mode("overwrite").parquet(f"{root}/state/{snapshot_name(batch_id)}")
         finally:

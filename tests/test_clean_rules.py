@@ -18,6 +18,16 @@ def test_only_whole_json_objects_have_attributes(spark):
     assert [r.m for r in rows] == [{"a": "x", "b": "null"}, None, None, None, None, None, None, {}]
 
 
+def test_numbers_keep_their_json_text(spark):
+    texts = {'{"a":1.50,"b":-0,"c":1e3}': {"a": "1.50", "b": "-0", "c": "1e3"},
+             '{"a": {"b": 2.10, "c": ["3.0", 4.0]}, "d": "5.0"}': {"a": '{"b":2.10,"c":["3.0",4.0]}', "d": "5.0"},
+             r'{"a\"1":"say \"1.0\": 2.0","b":7.0}': {'a"1': 'say "1.0": 2.0', "b": "7.0"},
+             '{"a":NaN}': None, '{"a":01}': None, '{"a":1.}': None, '{1:2}': None, '{"a":1.0': None,
+             '{"a":"' + "x1" * 100_000 + '"}': {"a": "x1" * 100_000}}
+    rows = spark.createDataFrame([(t,) for t in texts], "payload string").select(parse_attrs().alias("m")).collect()
+    assert [r.m for r in rows] == list(texts.values())
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     alone = spark.createDataFrame([(900, 900), (901, None)], "a bigint, b bigint")

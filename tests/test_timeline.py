@@ -1,11 +1,12 @@
-"""The day-split visitor timeline equals a single ordered pass per visitor."""
+"""The visitor timeline, split into slices, equals a single ordered pass per visitor."""
 
 import datetime as dt
 import random
 
 import pandas as pd
 
-from shoplens.operators.timeline import sessionize
+from shoplens.operators.attribution import attribute_conversions
+from shoplens.operators.timeline import sessionize, time_slice
 from tests.fixtures import EVENT_SCHEMA
 
 
@@ -52,9 +53,38 @@ def test_sessionize_matches_single_pass(spark):
     rows = make_rows()
     data = [(i, v, None, t, e, None, None, None, None, None, t) for i, v, t, e in rows]
     df = spark.createDataFrame(data, EVENT_SCHEMA).repartition(7)
-    got = {r["event_id"]: (r["session_no"], r["seq"], r["next_type"])
-           for r in sessionize(df).collect()}
-    assert got == brute_force(rows)
+    for seconds in (600, 3600, 86400):
+        got = {r["event_id"]: (r["session_no"], r["seq"], r["next_type"])
+               for r in sessionize(df, slice_seconds=seconds).collect()}
+        assert got == brute_force(rows)
+
+
+def test_a_busy_visitor_fills_many_slices(spark):
+    start = dt.datetime(2024, 3, 1)
+    rows = [(i, 1, start + dt.timedelta(seconds=8 * i), "page_view") for i in range(10_000)]
+    df = spark.createDataFrame([(i, v, None, t, e, None, None, None, None, None, t) for i, v, t, e in rows], EVENT_SCHEMA)
+    largest = df.groupBy(time_slice("event_time", 3600)).count().agg({"count": "max"}).first()[0]
+    assert largest == 450
+    last = sessionize(df).orderBy("event_id").tail(1)[0]
+    assert (last.session_no, last.seq, last.next_type) == (1, 10_000, None)
+
+
+def test_a_purchase_takes_the_latest_touch_before_it(spark):
+    rnd = random.Random(11)
+    start = dt.datetime(2024, 3, 1, 20)
+    events = [(i, rnd.choice([1, 1, 1, 2, 3]), start + dt.timedelta(minutes=rnd.randint(0, 6000)),
+               rnd.choice(["purchase", "page_view"]), rnd.choice([None, None, "mail", "ads"])) for i in range(400)]
+    df = spark.createDataFrame(events, "event_id long, visitor_id long, event_time timestamp_ntz, event_type string, "
+                                       "utm_source string").selectExpr("*", "event_id AS order_id")
+    expected = {}
+    for i, v, t, kind, _ in events:
+        if kind == "purchase":
+            earlier = [(u, j, s) for j, w, u, _, s in events
+                       if w == v and s and (u, j) < (t, i) and u >= t - dt.timedelta(days=1)]
+            u, j, s = max(earlier, default=(None, None, None))
+            expected[i] = (j, s, u and (t - u).total_seconds())
+    found = {r.event_id: (r.touch_event_id, r.utm_source, r.seconds_since_touch) for r in attribute_conversions(df).collect()}
+    assert found == expected
 
 
 def test_sessionize_ignores_input_partitioning(spark):
