@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
 from shoplens.operators import (
-    approx, attribution, audit, baskets, behavior, customers, models, orders, planning, promotion,
-    retention, sales,
+    approx, attribution, audit, baskets, behavior, customers, models, orders, outreach, planning,
+    promotion, retention, sales,
 )
 from shoplens.plans import feeds, maintain, refresh
 from shoplens.plans.store import Store
 from shoplens.session import scratch_path
-from shoplens.sources.tables import read_current, store_stream_path
+from shoplens.sources.tables import read_current, replace_table, store_stream_path
 from shoplens.sources.clean import DATA_START
 
 # Standard report parameters: orders on or after AS_OF are ignored, and monthly
@@ -365,6 +365,12 @@ def promo_halo(spark: SparkSession, data_dir: str) -> DataFrame:
                                 store.raw("products"), AS_OF, DATA_START)
 
 
+def campaign_customer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers first won by each campaign come back within 90 days, next to others of the same days."""
+    store = Store(spark, data_dir)
+    return promotion.campaign_customer_quality(store.raw("promotions"), store.orders, store.valid_lines(), AS_OF)
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand slope of log monthly units on log net unit price."""
     return promotion.price_elasticity(Store(spark, data_dir).valid_lines(), ("brand",), 3)
@@ -513,6 +519,34 @@ def export_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.read_winback_export(spark, out)
 
 
+def _left_in_carts(store: Store) -> DataFrame:
+    profiles = customers.shopper_current(store.raw("shoppers"), _profile_feed(store)[0])
+    return outreach.left_in_carts(store.valid_events(), store.orders, store.valid_lines(), store.raw("products"), profiles, AS_OF)
+
+
+def cart_recovery_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that contactable customers left in their carts, written as files and read back."""
+    out = scratch_path(spark, "cart_recovery")
+    rows = _left_in_carts(Store(spark, data_dir))
+    replace_table(rows, out)
+    return read_current(spark, out, rows.schema)
+
+
+def replenishment_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers due to buy a beauty product again in January 2025."""
+    store = Store(spark, data_dir)
+    return outreach.replenishment_due(store.valid_lines(), store.raw("products"), AS_OF, dt.date(2025, 2, 1))
+
+
+def retention_mailing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One retention mail per person from the cart, replenishment and win-back lists, with a control group."""
+    store, out = Store(spark, data_dir), scratch_path(spark, "retention_mailing")
+    profiles = customers.shopper_current(store.raw("shoppers"), _profile_feed(store)[0])
+    plan = outreach.plan_mailing(profiles, _left_in_carts(store), replenishment_due(spark, data_dir), winback_export_rows(store))
+    maintain.export_mailing(plan, out)
+    return read_current(spark, f"{out}/plan", plan.schema)
+
+
 # Baskets ---------------------------------------------------------------------
 
 def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from shoplens.operators import orders as order_ops
 from shoplens.plans.store import Store
 from shoplens.sources import fs
 from shoplens.sources.clean import valid_lines
-from shoplens.sources.tables import current_version, replace_table, write_table
+from shoplens.sources.tables import current_version, read_current, replace_table, write_table
 
 
 # Loads ------------------------------------------------------------------------
@@ -216,6 +216,19 @@ def read_winback_export(spark: SparkSession, path: str) -> DataFrame:
                      "median_gap_days", "revenue")
 
 
+def export_mailing(plan: DataFrame, out: str) -> None:
+    """Write a mailing plan below ``out``, each part replacing the one before.
+
+    ``plan`` has every planned person, ``mails`` what to send, without the control group,
+    and ``held_back`` the control group's addresses.
+    """
+    spark = plan.sparkSession
+    replace_table(plan, f"{out}/plan")
+    written = read_current(spark, f"{out}/plan", plan.schema)
+    replace_table(written.where(~F.col("held_back")).drop("held_back"), f"{out}/mails")
+    replace_table(written.where("held_back").select("email_key"), f"{out}/held_back")
+
+
 def append_audit(spark: SparkSession, data_dir: str, audit_table: str,
                  run_at: dt.datetime | None = None) -> None:
     """Append this load's data-quality counts with the run time to an audit table."""
