@@ -8,8 +8,9 @@ their similarity, and likely pairs are confirmed on the full sets.
 
 Large groups need no pair for each two of their members. First every member of a band is
 compared with the band's smallest node and with its hub, the node that shares most bands
-with others, which joins most of a group into one component. Then members outside their band's main component are compared with all others
-of the band, so no link between components is missed.
+with others, which joins most of a group into one component. Members that stayed outside are
+then compared with those others of the band that can still be similar, given what each shares
+with the hub, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -108,11 +109,9 @@ def _likely(x: str, y: str, percent: int) -> Column:
             & (estimated(F.col(f"{x}.planes"), F.col(f"{y}.planes")) >= percent / 100 - MARGIN))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes whose full shingle sets are similar enough."""
-    pairs = stored(pairs, "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(ends.join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("wanted")), "ends")
+def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``found``, its full shingle set, for the distinct nodes of ``wanted``, from one text each."""
+    wanted = stored(wanted.distinct().join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("wanted")), "ends")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,9 +123,15 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int
                                                   pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))],
                                                  ["wanted", "node", "found"])
 
-    full = (docs.join(small_enough(wanted, BROADCAST_ROWS), "key").select("wanted", "text")
+    return (docs.join(small_enough(wanted, BROADCAST_ROWS), "key").select("wanted", "text")
             .mapInArrow(sets, "wanted bigint, node bigint, found array<bigint>")
             .where("node = wanted").select("node", "found").dropDuplicates(["node"]))
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes whose full shingle sets are similar enough."""
+    pairs = stored(pairs, "pairs")
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)
     both = (pairs.join(full.select(F.col("node").alias("a"), F.col("found").alias("of_a")), "a")
             .join(full.select(F.col("node").alias("b"), F.col("found").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -134,6 +139,48 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int
             .where(F.col("common") * 100 >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
+def _size_class(n: Column) -> Column:
+    """Classes of set sizes that differ by about 2 %."""
+    return F.floor(F.log(n) * 50)
+
+
+def _beside_hubs(placed: DataFrame, hubs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components that share a band and may still be similar enough.
+
+    What two sets share lies inside the set of their band's hub or outside of it. Inside, they
+    share no more than the smaller of their own overlaps with the hub. So a similar pair either
+    has a shingle in common that the hub lacks, or both overlaps are large enough by themselves.
+    Copies of one text differ from it in few shingles, which other documents rarely have.
+    """
+    near = placed.join(hubs, "band").select("hub", "node", "component").distinct()
+    own = near.where("hub = node").select("hub", F.col("component").alias("hub_component"))
+    near = near.where("hub <> node").join(own, "hub").withColumn("outside", F.col("component") != F.col("hub_component"))
+    open_hubs = near.where("outside").select("hub").distinct()
+    near = stored(near.join(open_hubs, "hub").select("hub", "node", "component", "outside"), "near")
+    full = stored(_full_sets(near.select(F.explode(F.array("hub", "node")).alias("node")), nodes, docs), "sets")
+    rows = stored(near.join(full, "node").join(full.select(F.col("node").alias("hub"), F.col("found").alias("of_hub")), "hub")
+                  .select("hub", "node", "component", "outside", F.size("found").cast("bigint").alias("n"),
+                          F.size(F.array_intersect("found", "of_hub")).alias("inside"),
+                          F.array_except("found", "of_hub").alias("rest"))
+                  .join(nodes.select("node", "planes", "n_shingles"), "node"), "beside")
+
+    pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
+    apart = (F.col("x.component") != F.col("y.component")) & _likely("x", "y", percent)
+    kept = ["hub", "node", "component", "planes", "n_shingles"]
+    shared = rows.select(*kept, "outside", F.explode("rest").alias("shingle"))
+    by_shingle = (shared.where("outside").alias("x").join(shared.alias("y"), (F.col("x.hub") == F.col("y.hub"))
+                                                          & (F.col("x.shingle") == F.col("y.shingle")) & apart).select(*pair))
+
+    least, most = F.col("n") * percent / 100, F.col("inside") * (100 + percent) / percent - F.col("n")
+    sized = (rows.where("outside").where(most >= least - 0.001)
+             .select(*kept, "n", "inside", F.explode(F.sequence(_size_class(least * 0.999), _size_class(most * 1.001))).alias("class")))
+    enough = (100 + percent) * F.least("x.inside", "y.inside") >= percent * (F.col("x.n") + F.col("y.n"))
+    others = rows.select(*kept, "n", "inside", _size_class(F.col("n")).alias("class"))
+    by_size = (sized.alias("x").join(others.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.class") == F.col("y.class"))
+                                     & enough & apart).select(*pair))
+    return by_shingle.union(by_size).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """Groups of documents connected by links of at least ``percent`` % shingle similarity.
 
@@ -169,14 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = (members.select("band", "node").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    main = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-            .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1").drop("parts"))
-    split = stored(placed.join(main, "band").join(signs, "node"), "split")
-    outside = split.where("component <> main").select("band", F.col("node").alias("end"), F.col("component").alias("other"),
-                                                      F.col("sign").alias("end_sign"))
-    rest = (split.join(outside, "band").where("component <> other").where(_likely("sign", "end_sign", percent))
-            .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
+    rest = _beside_hubs(placed, ends.select("band", "hub.node").toDF("band", "hub"), nodes, docs, percent)
     more = stored(_confirmed(rest, nodes, docs, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))

@@ -141,3 +141,20 @@ def test_empty_tables_and_missing_ids(spark, make_docs):
     assert recompression.without_repeats(some).where("n_removed > 0").count() == 0
 
 
+
+
+@pytest.mark.parametrize("added", [0, 6])
+def test_copies_far_from_the_hub_are_linked_through_others(make_docs, added):
+    """A shortened copy may be linked with another copy alone; made up for this test."""
+    rnd = random.Random(added)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 60):
+        words = base[:]
+        words[rnd.randrange(200)] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    extra = [f"y{i}" for i in range(added)]
+    rows += [(100, " ".join(base[:165] + extra)), (101, " ".join(base[:136] + extra)), (102, " ".join(base[:100])),
+             (103, " ".join(base[:60] + [f"z{i}" for i in range(140)]))]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(make_docs(rows)).collect()}
+    assert found == brute.shingle_groups(rows)
