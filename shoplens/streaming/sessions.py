@@ -25,94 +25,94 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import norm_key
-from shoplens.functions.joins import with_one_row
+from shoplens.functions.periods import ts_lit
 from shoplens.operators.behavior import session_summary
-from shoplens.operators.timeline import sessionize
 from shoplens.sources.clean import event_reject_reason
 from shoplens.sources.schemas import WEB_EVENTS
-from shoplens.streaming.common import latest_snapshot, run_to_end, snapshot_name
+from shoplens.streaming.common import latest_snapshot, read_files, run_to_end, snapshot_name
 
 EVENT_COLUMNS = ["event_id", "visitor_id", "event_time", "event_type", "utm_source", "device",
                  "received_at"]
-PENDING_SCHEMA = ("event_id bigint, visitor_id bigint, event_time timestamp_ntz, "
-                  "event_type string, utm_source string, device string, received_at timestamp_ntz")
+# Of copies received together the first in this order counts; columns after it change nothing that is kept.
 _TIE = ["visitor_id", "customer_id", "event_time", "event_type", "product_id", "order_id",
-        "page_url", "utm_source", "device", "search_query", "payload"]
+        "page_url", "utm_source", "device"]
 
 
 def _interval(seconds: int):
     return F.expr(f"INTERVAL {int(seconds)} SECONDS")
 
 
-def _numbered(pending: DataFrame, counts: DataFrame | None, gap_seconds: int) -> DataFrame:
-    """Pending events sessionised, numbered after each visitor's emitted visits."""
-    s = sessionize(pending, gap_seconds)
-    if counts is None:
-        return s.withColumn("_emitted", F.lit(0).cast("bigint"))
-    return (s.join(counts, "visitor_id", "left")
-            .withColumn("_emitted", F.coalesce("emitted", F.lit(0)).cast("bigint"))
-            .drop("emitted"))
+def _visits(pending: DataFrame, gap_seconds: int) -> DataFrame:
+    """Pending events with the visit's number among the visitor's pending ones, and its end.
+
+    Pending events are bounded by a micro-batch and the lateness horizon, so even the
+    busiest visitor's fit one task, and one ordered pass per visitor is enough.
+    """
+    of_visitor = Window.partitionBy("visitor_id").orderBy("event_time", "event_id")
+    starts = F.coalesce(F.col("event_time") > F.lag("event_time").over(of_visitor) + _interval(gap_seconds), F.lit(True))
+    numbered = (pending.select("*", starts.cast("int").alias("_starts"), F.row_number().over(of_visitor).alias("seq"))
+                .withColumn("session_no", F.sum("_starts").over(of_visitor.rowsBetween(Window.unboundedPreceding, 0))))
+    return numbered.drop("_starts").withColumn("_end", F.max("event_time").over(Window.partitionBy("visitor_id", "session_no")))
+
+
+def _summaries(visits: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """One row per visit, numbered after each visitor's emitted visits."""
+    found = session_summary(visits)
+    before = F.lit(0)
+    if counts is not None:
+        found, before = found.join(counts, "visitor_id", "left"), F.coalesce("emitted", F.lit(0))
+    return found.withColumn("session_no", (F.col("session_no") + before).cast("int")).drop("emitted")
 
 
 def stream_sessions(spark: SparkSession, source: str, root: str, gap_seconds: int = 1800,
                     max_lag_seconds: int = 48 * 3600, files_per_trigger: int = 1,
-                    available_now: bool = True):
+                    available_now: bool = True, bytes_per_trigger: int | None = None):
     """Run the sessionising stream over raw clickstream files in ``source``."""
     gap, lag = _interval(gap_seconds), _interval(max_lag_seconds)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reject_reason", event_reject_reason())
-        valid = (tagged.where(F.col("reject_reason").isNull())
+        valid = (batch.where(event_reject_reason().isNull())
                  .withColumn("event_type", norm_key("event_type")))
         w = Window.partitionBy("event_id").orderBy(
             "received_at", *[F.asc_nulls_first(c) for c in _TIE])
-        first = valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        first = valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*EVENT_COLUMNS)
         pending = latest_snapshot(spark, f"{root}/pending", below=batch_id)
         counts = latest_snapshot(spark, f"{root}/counts", below=batch_id)
         clock = latest_snapshot(spark, f"{root}/clock", below=batch_id)
         if pending is not None:
             first = first.join(pending.select("event_id"), "event_id", "left_anti")
-        is_late = F.col("received_at") > F.col("event_time") + lag
-        (first.where(is_late).agg(F.count(F.lit(1)).alias("late_events"))
-         .withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{root}/late/{snapshot_name(batch_id)}"))
-        counted = first.where(~is_late).select(*EVENT_COLUMNS)
-        allp = counted if pending is None else pending.unionByName(counted)
         newest = batch.agg(F.max("received_at").alias("newest"))
         if clock is not None:
             newest = newest.unionByName(clock).agg(F.max("newest").alias("newest"))
-        # Read by four outputs below; kept for this batch only (bounded by the
+        now = newest.first()["newest"]
+        is_late = F.col("received_at") > F.col("event_time") + lag
+        # Both are read by several outputs below, kept for this batch only (bounded by the
         # lateness horizon) and rebuilt from the replayable batch if lost.
-        numbered = _numbered(allp, counts, gap_seconds).persist()
+        first = first.persist()
+        counted = first.where(~is_late)
+        visits = _visits(counted if pending is None else pending.unionByName(counted), gap_seconds).persist()
         try:
-            ends = (numbered.groupBy("visitor_id", "session_no")
-                    .agg(F.max("event_time").alias("_end")))
-            closed_keys = (with_one_row(ends, newest)
-                           .where(F.col("_end") + gap < F.col("newest") - lag)
-                           .select("visitor_id", "session_no"))
-            closed = numbered.join(closed_keys, ["visitor_id", "session_no"], "left_semi")
-            summary = (session_summary(closed)
-                       .join(numbered.select("visitor_id", "_emitted").distinct(), "visitor_id")
-                       .withColumn("session_no",
-                                   (F.col("session_no") + F.col("_emitted")).cast("int"))
-                       .drop("_emitted"))
-            summary.write.mode("overwrite").parquet(f"{root}/sessions/{snapshot_name(batch_id)}")
-            still = numbered.join(closed_keys, ["visitor_id", "session_no"], "left_anti")
-            still.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
+            (first.where(is_late).agg(F.count(F.lit(1)).alias("late_events"))
+             .withColumn("batch", F.lit(batch_id))
+             .write.mode("overwrite").parquet(f"{root}/late/{snapshot_name(batch_id)}"))
+            closed = F.coalesce(F.col("_end") + gap < ts_lit(now) - lag, F.lit(False)) if now else F.lit(False)
+            _summaries(visits.where(closed), counts).write.mode("overwrite").parquet(
+                f"{root}/sessions/{snapshot_name(batch_id)}")
+            visits.where(~closed).select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
                 f"{root}/pending/{snapshot_name(batch_id)}")
-            emitted_now = closed_keys.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n"))
-            old = counts if counts is not None else spark.createDataFrame(
-                [], "visitor_id bigint, emitted bigint")
-            now = emitted_now.select("visitor_id", F.col("n").alias("emitted"))
-            new_counts = (old.unionByName(now).groupBy("visitor_id")
-                          .agg(F.sum("emitted").cast("bigint").alias("emitted")))
-            new_counts.write.mode("overwrite").parquet(f"{root}/counts/{snapshot_name(batch_id)}")
-            newest.write.mode("overwrite").parquet(f"{root}/clock/{snapshot_name(batch_id)}")
+            # Numbers count up from 1, so the highest is how many visits were emitted.
+            emitted = visits.where(closed).groupBy("visitor_id").agg(F.max("session_no").alias("emitted"))
+            if counts is not None:
+                emitted = emitted.unionByName(counts).groupBy("visitor_id").agg(F.sum("emitted").alias("emitted"))
+            emitted.write.mode("overwrite").parquet(f"{root}/counts/{snapshot_name(batch_id)}")
+            newest_seen = ts_lit(now) if now else F.lit(None).cast("timestamp_ntz")
+            spark.range(1).select(newest_seen.alias("newest")).write.mode("overwrite").parquet(
+                f"{root}/clock/{snapshot_name(batch_id)}")
         finally:
-            numbered.unpersist()
+            visits.unpersist()
+            first.unpersist()
 
-    raw = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(source))
+    raw = read_files(spark, source, WEB_EVENTS, files_per_trigger, bytes_per_trigger)
     trig = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     q = (raw.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(**trig).start())
@@ -130,12 +130,7 @@ def final_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> D
         emitted = emitted.drop("batch")
     if pending is None:
         return emitted
-    numbered = _numbered(pending, counts, gap_seconds)
-    tail = (session_summary(numbered)
-            .join(numbered.select("visitor_id", "_emitted").distinct(), "visitor_id")
-            .withColumn("session_no", (F.col("session_no") + F.col("_emitted")).cast("int"))
-            .drop("_emitted"))
-    return emitted.unionByName(tail)
+    return emitted.unionByName(_summaries(_visits(pending, gap_seconds), counts))
 
 
 def late_event_count(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplens.operators import orders as order_ops
+from shoplens.plans import jobs
 from shoplens.plans.reference_sql import reference_sql
+from shoplens.session import shared_root
 from shoplens.sources.tables import read_store_table
 from shoplens.streaming import events as stream_events
 from shoplens.streaming import orders as stream_orders
@@ -90,3 +92,19 @@ def test_session_stream_restart_matches_batch(spark, data_root, staged):
     stream_sessions.stream_sessions(spark, source, root)
     got = stream_sessions.final_sessions(spark, root)
     assert_same(got, small, reference_sql("stream_sessions"))
+
+
+@pytest.mark.parametrize("report, table, sort_by", [
+    ("stream_sessions", "web_events", "received_at")])
+def test_backlog_in_many_files_takes_one_batch(spark, data_root, staged, report, table, sort_by):
+    """Every micro-batch has its own price, so small files of an export are taken together."""
+    small, data = os.path.join(data_root, "sf0.001"), str(staged / "data")
+    feed(split_files(small, table, str(staged), 5, sort_by), f"{data}/{table}.parquet")
+    if table != "shop_orders":
+        shutil.copy(os.path.join(small, "shop_orders.parquet"), data)
+    runs = f"{shared_root(spark)}/shoplens/{report}"
+    before = set(os.listdir(runs)) if os.path.exists(runs) else set()
+    query = "merge_order_updates" if table == "order_updates" else report
+    assert_same(getattr(jobs, report)(spark, data), small, reference_sql(query))
+    run, = set(os.listdir(runs)) - before
+    assert [n for n in os.listdir(f"{runs}/{run}/checkpoint/commits") if n.isdigit()] == ["0"]
