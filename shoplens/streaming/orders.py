@@ -1,36 +1,59 @@
 """Streaming order jobs: status-feed upserts and hourly KPIs.
 
-Both sinks are ``foreachBatch`` functions that write one snapshot per
-micro-batch id, so a batch replayed after a restart rewrites the same folder
-and the final table is the same whatever point the job was stopped at.
+The status feed's state is kept per order month, and a micro-batch rewrites only the months
+that it touches, as ``state/batch=N/month_key=M``. A small manifest per batch maps every
+month to the batch holding its latest version. A batch counts once its manifest is
+committed, and a replayed batch reads only versions older than itself, so the final
+table is the same whatever point the job was stopped at.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money
 from shoplens.operators import orders as order_ops
 from shoplens.sources.schemas import ORDER_UPDATES, SHOP_ORDERS
-from shoplens.streaming.common import latest_snapshot, run_to_end, snapshot_name
+from shoplens.streaming.common import latest_snapshot, read_files, run_to_end, snapshot_name
+
+
+def order_month() -> Column:
+    return F.coalesce(F.date_format("order_ts", "yyyy-MM"), F.lit("none")).alias("order_month")
+
+
+def merge_months(partial: DataFrame, root: str, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Combine a micro-batch's ``partial`` state with that of the order months it touches."""
+    spark = partial.sparkSession
+    partial = partial.persist()
+    try:
+        # One entry per order month: bounded by the calendar, not by the data.
+        touched = sorted(r["order_month"] for r in partial.select("order_month").distinct().collect())
+        versions = month_versions(spark, root, below=batch_id)
+        prev = [state_path(root, versions[m], m) for m in touched if m in versions]
+        state = combine(spark.read.schema(partial.schema).parquet(*prev), partial) if prev else partial
+        if touched:
+            (state.withColumn("month_key", F.col("order_month")).hint("rebalance", "month_key")
+             .write.mode("overwrite").partitionBy("month_key").parquet(f"{root}/state/{snapshot_name(batch_id)}"))
+    finally:
+        partial.unpersist()
+    versions.update({m: batch_id for m in touched})
+    manifest = spark.createDataFrame(sorted(versions.items()), "month_key string, batch bigint")
+    manifest.coalesce(1).write.mode("overwrite").parquet(f"{root}/manifest/{snapshot_name(batch_id)}")
 
 
 def stream_order_updates(spark: SparkSession, orders: DataFrame, source: str, root: str,
-                         files_per_trigger: int = 1, available_now: bool = True):
+                         files_per_trigger: int = 1, available_now: bool = True,
+                         bytes_per_trigger: int | None = None):
     """Upsert each micro-batch of the status feed into the order status state by order.
 
     The state is the order-insensitive fold of :mod:`shoplens.operators.orders`
     (latest update, earliest milestone times): an older or repeated update can
     never overwrite a newer one. Updates for unknown orders are quarantined.
-
-    The state is stored per order month and each micro-batch rewrites only the
-    months its updates touch (status changes concern mostly recent orders), as
-    ``state/batch=N/month_key=M``. A small manifest per batch maps every month
-    to the batch holding its latest version; a batch counts once its manifest
-    is committed, and a replayed batch reads only versions older than itself.
     """
-    known = orders.select("order_id", F.date_format("order_ts", "yyyy-MM").alias("order_month"))
+    known = orders.select("order_id", order_month())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         norm = batch.withColumn("status", F.lower(F.trim("status")))
@@ -38,27 +61,10 @@ def stream_order_updates(spark: SparkSession, orders: DataFrame, source: str, ro
         bad = norm.join(known, "order_id", "left_anti").withColumn(
             "reject_reason", F.lit("unknown_order"))
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/{snapshot_name(batch_id)}")
-        partial = order_ops.fold_updates(good, carry=("order_month",)).persist()
-        # One entry per order month: bounded by the calendar, not by the data.
-        touched = sorted(r["order_month"] for r in partial.select("order_month").distinct()
-                         .collect())
-        versions = month_versions(spark, root, below=batch_id)
-        prev = [state_path(root, versions[m], m) for m in touched if m in versions]
-        state = partial
-        if prev:
-            state = order_ops.combine_states(spark.read.parquet(*prev), partial,
-                                             carry=("order_month",))
-        if touched:
-            (state.withColumn("month_key", F.col("order_month")).write.mode("overwrite")
-             .partitionBy("month_key").parquet(f"{root}/state/{snapshot_name(batch_id)}"))
-        partial.unpersist()
-        versions.update({m: batch_id for m in touched})
-        manifest = spark.createDataFrame(sorted(versions.items()), "month_key string, batch bigint")
-        manifest.coalesce(1).write.mode("overwrite").parquet(
-            f"{root}/manifest/{snapshot_name(batch_id)}")
+        merge_months(order_ops.fold_updates(good, carry=("order_month",)), root, batch_id,
+                     lambda *states: order_ops.combine_states(*states, carry=("order_month",)))
 
-    feed = (spark.readStream.schema(ORDER_UPDATES).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+    feed = read_files(spark, source, ORDER_UPDATES, files_per_trigger, bytes_per_trigger)
     trig = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     q = (feed.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(**trig).start())
