@@ -1,6 +1,6 @@
 """Streaming order jobs: status-feed upserts and hourly KPIs.
 
-The status feed's state is kept per order month, and a micro-batch rewrites only the months
+Both keep their state per order month, and a micro-batch rewrites only the months
 that it touches, as ``state/batch=N/month_key=M``. A small manifest per batch maps every
 month to the batch holding its latest version. A batch counts once its manifest is
 committed, and a replayed batch reads only versions older than itself, so the final
@@ -101,25 +101,28 @@ def hour_of(ts: str) -> Column:
     return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
 
 
+def _hourly(rows: DataFrame, orders: Column, revenue: str) -> DataFrame:
+    """Orders and revenue per hour and customer."""
+    return rows.groupBy("order_month", "hour_start", "customer_id").agg(
+        orders.alias("orders"), money(F.sum(revenue)).alias("revenue"))
+
+
 def stream_order_kpis(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
-                      available_now: bool = True):
+                      available_now: bool = True, bytes_per_trigger: int | None = None):
     """Hourly orders, revenue and buyers kept current as orders stream in.
 
-    A stateful streaming aggregation per ``(hour, customer)`` (checkpointed
-    state store, no watermark, so no order is ever dropped for being late) is
-    written as a complete snapshot each micro-batch; hourly buyers are the
-    distinct non-null customers of an hour in that snapshot.
+    The state has a row per hour and customer, so that hourly buyers are the distinct
+    non-null customers of an hour. No order is ever dropped for being late: it brings
+    back the month that it belongs to.
     """
-    stream = (spark.readStream.schema(SHOP_ORDERS).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source))
-    per = (stream.groupBy(hour_of("order_ts").alias("hour_start"), "customer_id")
-           .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")))
-
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/state/{snapshot_name(batch_id)}")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(order_month(), hour_of("order_ts").alias("hour_start"), "customer_id", "total_amount")
+        merge_months(_hourly(rows, F.count(F.lit(1)), "total_amount"), root, batch_id,
+                     lambda old, new: _hourly(old.unionByName(new), F.sum("orders"), "revenue"))
 
+    stream = read_files(spark, source, SHOP_ORDERS, files_per_trigger, bytes_per_trigger)
     trig = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    q = (per.writeStream.outputMode("complete").foreachBatch(snapshot)
+    q = (stream.writeStream.foreachBatch(add)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(**trig).start())
     if available_now:
         run_to_end(q)
@@ -127,10 +130,12 @@ def stream_order_kpis(spark: SparkSession, source: str, root: str, files_per_tri
 
 
 def hourly_kpis_from_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly KPIs from the last committed snapshot of :func:`stream_order_kpis`."""
-    state = latest_snapshot(spark, f"{root}/state")
-    if state is None:
+    """Hourly KPIs as of the last committed micro-batch of :func:`stream_order_kpis`."""
+    if latest_snapshot(spark, f"{root}/manifest") is None:
         raise ValueError("no committed micro-batch yet")
+    paths = [state_path(root, b, m) for m, b in month_versions(spark, root).items()]
+    schema = "hour_start timestamp_ntz, customer_id bigint, orders bigint, revenue decimal(38,2)"
+    state = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     return state.groupBy(F.col("hour_start").cast("timestamp_ntz").alias("hour_start")).agg(
         F.sum("orders").cast("bigint").alias("orders"), money(F.sum("revenue")).alias("revenue"),
         F.count("customer_id").cast("bigint").alias("buyers"))
