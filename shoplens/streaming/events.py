@@ -25,7 +25,7 @@ from shoplens.functions.joins import with_one_row
 from shoplens.sources.clean import CLEAN_EVENT_COLUMNS, event_reject_reason, parse_attrs
 from shoplens.sources.schemas import WEB_EVENTS
 from shoplens.sources.tables import write_table
-from shoplens.streaming.common import latest_snapshot, run_to_end, snapshot_name
+from shoplens.streaming.common import latest_snapshot, read_files, run_to_end, snapshot_name
 
 HORIZON_SECONDS = 24 * 3600
 
@@ -59,7 +59,8 @@ def dedup_batch(good: DataFrame, state: DataFrame | None, horizon_seconds: int =
 
 
 def stream_web_events(spark: SparkSession, source: str, table: str, quarantine: str,
-                      root: str, files_per_trigger: int = 1, available_now: bool = True):
+                      root: str, files_per_trigger: int = 1, available_now: bool = True,
+                      bytes_per_trigger: int | None = None):
     """Append valid, horizon-deduplicated events to ``table`` as files arrive.
 
     ``source`` is a folder (or glob) of raw parquet files arriving in
@@ -87,8 +88,7 @@ def stream_web_events(spark: SparkSession, source: str, table: str, quarantine:
         finally:
             tagged.unpersist()
 
-    raw = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(source))
+    raw = read_files(spark, source, WEB_EVENTS, files_per_trigger, bytes_per_trigger)
     trig = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     q = (raw.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(**trig).start())

@@ -95,8 +95,8 @@ def test_session_stream_restart_matches_batch(spark, data_root, staged):
 
 
 @pytest.mark.parametrize("report, table, sort_by", [
-    ("stream_sessions", "web_events", "received_at"), ("stream_order_updates", "order_updates", None),
-    ("stream_order_kpis", "shop_orders", None)])
+    ("stream_sessions", "web_events", "received_at"), ("stream_web_events", "web_events", "received_at"),
+    ("stream_order_updates", "order_updates", None), ("stream_order_kpis", "shop_orders", None)])
 def test_backlog_in_many_files_takes_one_batch(spark, data_root, staged, report, table, sort_by):
     """Every micro-batch has its own price, so small files of an export are taken together."""
     small, data = os.path.join(data_root, "sf0.001"), str(staged / "data")
