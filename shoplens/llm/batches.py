@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,22 @@ def slices(data, rows: int = 512) -> Iterator:
         yield data.slice(at, rows)
 
 
+_held: dict = {}
+
+
+def held_in_worker(make: Callable, *args):
+    """What ``make`` returns, kept by the Python worker until it is asked for anything else.
+
+    Spark's workers outlive their tasks. Holding one such object at a time keeps the memory
+    of earlier steps from adding up.
+    """
+    key = (make, *args)
+    if key not in _held:
+        _held.clear()
+        _held[key] = make(*args)
+    return _held[key]
+
+
 def raw_texts(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text, without decoding them; a null text is empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

@@ -20,7 +20,6 @@ import json
 import math
 import re
 import struct
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -29,13 +28,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import lists_of, slices
+from shoplens.llm.batches import held_in_worker, lists_of, slices
 
 #: How a text is cut into pieces before merging; merges never cross pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Encoded pieces that a task remembers; a full memory is emptied and filled anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -226,12 +225,6 @@ class Encoder(dict):
         return b"".join(found).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def _encoder(spec: str) -> Encoder:
-    """One encoder for each Python worker, whatever number of tasks it runs."""
-    return Encoder(spec)
-
-
 class BpeCodec:
     """Encodes and decodes text columns with a byte-level BPE vocabulary.
 
@@ -250,7 +243,7 @@ class BpeCodec:
         spec = self._spec
 
         def ids(texts: pa.Array) -> pa.Array:
-            codec = _encoder(spec.value)
+            codec = held_in_worker(Encoder, spec.value)
             packed = [codec.encode(t or "") for part in slices(texts) for t in part.to_pylist()]
             return lists_of(np.frombuffer(b"".join(packed), "<i4"), [len(p) // 4 for p in packed])
 
@@ -261,7 +254,7 @@ class BpeCodec:
         spec = self._spec
 
         def texts(lists: pa.Array) -> pa.Array:
-            codec = _encoder(spec.value)
+            codec = held_in_worker(Encoder, spec.value)
             values = lists.values.to_numpy(zero_copy_only=False)
             offsets = lists.offsets.to_numpy()
             return pa.array([codec.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)],

@@ -145,9 +145,9 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _text_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each of a text's copies adds its part of one."""
-    for batch in batches:
+    for some in (some for batch in batches for some in slices(batch, 2048)):
         found, parts = [np.zeros(0, np.uint64)], [np.zeros(0)]
-        for part in slices(batch):
+        for part in slices(some):
             for text, copies in zip(raw_texts(part.column(0)), part.column(1).to_pylist(), strict=True):
                 found.append(term_hashes(text))
                 parts.append(np.full(len(found[-1]), 1 / copies))
@@ -233,7 +233,8 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ge
 
     def rewrite(texts: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array([t if t is None or not s else rewritten(t, s, remove_at)
-                         for t, s in zip(texts.to_pylist(), found.to_pylist(), strict=True)], type=pa.string())
+                         for some, spans in zip(slices(texts), slices(found), strict=True)
+                         for t, s in zip(some.to_pylist(), spans.to_pylist(), strict=True)], type=pa.string())
 
     joined = _keyed(docs, id_col, text_col).join(spans, "_key", "left")
     return joined.withColumn(text_col, F.arrow_udf(rewrite, "string")(F.col(text_col), F.col("_spans"))).select(docs.columns)

@@ -21,7 +21,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import slices
+from shoplens.llm.batches import held_in_worker, slices
 
 MAGIC = b"HUFTOK01"
 LONGEST = 16
@@ -181,10 +180,9 @@ def _plain_word(word: str) -> str:
     return word if unicodedata.normalize("NFC", word).lower().isalpha() else ""
 
 
-@lru_cache(maxsize=1)
 def tokens_of(spec: str) -> WordTokens:
     """One memory of words for each Python worker."""
-    return WordTokens(spec)
+    return held_in_worker(WordTokens, spec)
 
 
 @dataclass

@@ -17,7 +17,6 @@ import math
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +24,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import lower_table, raw_texts
+from shoplens.llm.batches import held_in_worker, lower_table, raw_texts, slices
 
 LOWER = lower_table()
 RUN = 5  # bytes in a character run
 SIGNIFICANT = 4.5  # standard errors between the shares of toxic and ordinary documents
 LEVEL = 9
-REMEMBERED_WINDOWS = 1_000_000
+REMEMBERED_WINDOWS = 500_000
+#: Zstandard stores an input as it is unless that saves some bytes, and starts no match close to
+#: its end. Between runs of one byte, short words are looked up in full and every byte saved counts.
+BETWEEN = b"-" * 40 + b" %b " + b"-" * 24
 
 
 def windows(text: bytes) -> list[bytes]:
@@ -50,7 +52,7 @@ class ToxicityModel:
     def features(self, text: bytes) -> np.ndarray:
         """Shares of windows for which the toxic dictionary saves 1, 2 or 3 bytes or more,
         on a logarithmic scale on which a single hit in a short text weighs little."""
-        saved = _savings(self.toxic, self.ordinary)
+        saved = held_in_worker(Savings, self.toxic, self.ordinary)
         found = Counter(map(saved.__getitem__, windows(text)))
         n = sum(found.values())
         hits = [sum(k for byte_count, k in found.items() if byte_count >= least) for least in (1, 2, 3)]
@@ -78,17 +80,12 @@ class Savings(dict):
     def __missing__(self, window: bytes) -> int:
         if len(self) >= REMEMBERED_WINDOWS:
             self.clear()
-        # Repeated, since zstandard stores a text of a few bytes as it is.
-        ordinary, both = (len(f(b" %b " % window * 3)) for f in self.compressors)
+        ordinary, both = (len(f(BETWEEN % window)) for f in self.compressors)
         if len(window) < 64:
             self[window] = ordinary - both
         return ordinary - both
 
 
-#: One memory for each Python worker.
-_savings = lru_cache(maxsize=2)(Savings)
-
-
 def _dictionary(samples: list[bytes], size: int) -> bytes:
     size = min(size, max(512, sum(map(len, samples)) // 10))
     return zstandard.train_dictionary(size, samples, k=24, d=6).as_bytes()
@@ -170,6 +167,6 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
 def toxicity(model: ToxicityModel, text: Column) -> Column:
     """Score column from 0 to 1; higher means that label 1 is likelier. Null counts as empty."""
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in raw_texts(texts)], type=pa.float64())
+        return pa.array([model.score(t) for part in slices(texts) for t in raw_texts(part)], type=pa.float64())
 
     return F.arrow_udf(score, "double")(text)

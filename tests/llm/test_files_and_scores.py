@@ -7,6 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from shoplens.llm import imatch, token_files, toxicity, warc
+from shoplens.llm.batches import held_in_worker
 
 
 def test_pages_survive_archives(spark, tmp_path):
@@ -59,6 +60,20 @@ def test_toxicity_on_held_out_texts():
     assert toxicity.fit([], [], 0.0).score(b"any") == 0.0 and model.score(b"") == 0.3
 
 
+def test_short_toxic_words_save_bytes():
+    """The words are made up for the test."""
+    words = [b"grob", b"snark", b"blurgh", b"wretchling"]
+    saved = toxicity.Savings(b" " + b"  ".join(words) + b" ", b" plain words of an ordinary text " * 20)
+    assert all(saved[w] > 0 for w in words) and saved[b"ordinary"] == 0 == saved[b"unheardof"]
+
+
+def test_workers_hold_one_memory_at_a_time():
+    first = held_in_worker(dict, (("a", 1),))
+    assert held_in_worker(dict, (("a", 1),)) is first
+    held_in_worker(list, "b")
+    assert held_in_worker(dict, (("a", 1),)) is not first
+
+
 def test_toxicity_learns_from_all_ordinary_words(monkeypatch):
     sizes, plain = [], b"plain words of a text " * 100
     monkeypatch.setattr(toxicity, "_dictionary", lambda samples, size: sizes.append(len(samples)) or b"plain nastyword " * 50)
