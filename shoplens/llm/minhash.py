@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.graph import connected_components
@@ -144,6 +144,17 @@ def _size_class(n: Column) -> Column:
     return F.floor(F.log(n) * 50)
 
 
+def _telling_shingles(rows: DataFrame) -> DataFrame:
+    """Rows of ``hub``, ``node`` and ``shingle`` with ``place``, the shingle's number from the node's most common one.
+
+    Shingles of one node alone are left out, as are each node's ``least`` - 1 most common ones. Two nodes
+    that share at least as many as the ``least`` of each still have their rarest common one.
+    """
+    times = rows.groupBy("hub", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    by_times = Window.partitionBy("hub", "node").orderBy(F.desc("times"), "shingle")
+    return rows.join(times, ["hub", "shingle"]).withColumn("place", F.row_number().over(by_times)).where("place >= least")
+
+
 def _beside_hubs(placed: DataFrame, hubs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components that share a band and may still be similar enough.
 
@@ -151,6 +162,10 @@ def _beside_hubs(placed: DataFrame, hubs: DataFrame, nodes: DataFrame, docs: Dat
     share no more than the smaller of their own overlaps with the hub. So a similar pair either
     has a shingle in common that the hub lacks, or both overlaps are large enough by themselves.
     Copies of one text differ from it in few shingles, which other documents rarely have.
+
+    Shingles outside of the hub are numbered from the most common one. What two documents share
+    there is no more than the number of their rarest common one, so pairs that have only a
+    widespread passage in common are not sought by it.
     """
     near = placed.join(hubs, "band").select("hub", "node", "component").distinct()
     own = near.where("hub = node").select("hub", F.col("component").alias("hub_component"))
@@ -167,9 +182,13 @@ def _beside_hubs(placed: DataFrame, hubs: DataFrame, nodes: DataFrame, docs: Dat
     pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
     apart = (F.col("x.component") != F.col("y.component")) & _likely("x", "y", percent)
     kept = ["hub", "node", "component", "planes", "n_shingles"]
-    shared = rows.select(*kept, "outside", F.explode("rest").alias("shingle"))
+    shared = _telling_shingles(rows.select(*kept, "n", "inside", "outside", F.ceil((percent * F.col("n") - 100 * F.col("inside")) / 100).alias("least"),
+                                           F.explode("rest").alias("shingle")))
+    enough_from_here = ((100 + percent) * (F.least("x.inside", "y.inside") + F.least("x.place", "y.place"))
+                        >= percent * (F.col("x.n") + F.col("y.n")))
     by_shingle = (shared.where("outside").alias("x").join(shared.alias("y"), (F.col("x.hub") == F.col("y.hub"))
-                                                          & (F.col("x.shingle") == F.col("y.shingle")) & apart).select(*pair))
+                                                          & (F.col("x.shingle") == F.col("y.shingle"))
+                                                          & enough_from_here & apart).select(*pair))
 
     least, most = F.col("n") * percent / 100, F.col("inside") * (100 + percent) / percent - F.col("n")
     sized = (rows.where("outside").where(most >= least - 0.001)

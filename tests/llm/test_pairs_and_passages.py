@@ -158,3 +158,18 @@ def test_copies_far_from_the_hub_are_linked_through_others(make_docs, added):
              (103, " ".join(base[:60] + [f"z{i}" for i in range(140)]))]
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(make_docs(rows)).collect()}
     assert found == brute.shingle_groups(rows)
+
+
+def test_widespread_passages_alone_make_no_pairs(spark):
+    """Made-up copies of one text, too different to be linked, share a passage; two of them are alike."""
+    base, wide = [f"word{i}" for i in range(150)], [f"wide{i}" for i in range(12)]
+    copies = [base[:112] + [f"own{i}x{k}" for k in range(26)] + wide for i in range(12)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([base, *copies, [*copies[3][:-1], "end"]])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("key", minhash.row_key(F.col("doc_id"), F.col("text")))
+    nodes = docs.mapInArrow(minhash._describe, "doc_id bigint, key bigint, n_shingles bigint, node bigint, bands array<bigint>, "
+                                               "planes array<bigint>").localCheckpoint()
+    placed = nodes.select(F.lit(1).alias("band"), "node", F.col("node").alias("component"))
+    hubs = nodes.where("doc_id = 0").select(F.lit(1).alias("band"), F.col("node").alias("hub"))
+    found = minhash._beside_hubs(placed, hubs, nodes, docs, 75).collect()
+    names = {r.node: r.doc_id for r in nodes.collect()}
+    assert [{names[r.a], names[r.b]} for r in found] == [{4, 13}]
