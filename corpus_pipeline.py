@@ -50,9 +50,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, after a check that they decode to its text."""
     codec = BpeCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    ids = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), codec.encode(F.col("text")).alias("ids"))
-    same = codec.decode(F.col("ids")) == F.col("text")
-    return ids.select("doc_id", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids", same.alias("exact"))
+    coded = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), codec.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "source", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.ids",
+                        (F.col("coded.text") == F.col("text")).alias("exact"))
 
 
 STAGES = [

@@ -33,8 +33,8 @@ from shoplens.llm.batches import held_in_worker, lists_of, slices
 #: How a text is cut into pieces before merging; merges never cross pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Encoded pieces that a task remembers; a full memory is emptied and filled anew.
-REMEMBERED_PIECES = 500_000
+#: Encoded pieces that a worker remembers, and as many words.
+REMEMBERED_PIECES = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -145,26 +145,40 @@ class Merges:
         return self.automaton.longest_prefix(piece[at:at + self.longest])
 
 
-class Words(dict):
+class Remembered(dict):
+    """Packed ids by text. Once half of the memory is full, the half before it, which holds
+    what was not asked for since, makes room."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, text: str) -> bytes:
+        packed = self.older.get(text)
+        if packed is None:
+            packed = self.encoded(text)
+        if len(text) < 64:
+            if len(self) >= REMEMBERED_PIECES // 2:
+                self.older = dict(self)
+                self.clear()
+            self[text] = packed
+        return packed
+
+
+class Words(Remembered):
     """Packed ids of words that follow a space."""
 
     def __init__(self, pieces: Encoder):
         super().__init__()
         self.pieces = pieces
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
+    def encoded(self, word: str) -> bytes:
         if word.isalpha():  # one piece
-            packed = self.pieces.merges.encode((" " + word).encode().decode("latin-1"))
-        else:
-            packed = b"".join(map(self.pieces.__getitem__, self.pieces.pieces.findall(" " + word)))
-        if len(word) < 64:
-            self[word] = packed
-        return packed
+            return self.pieces.merges.encode((" " + word).encode().decode("latin-1"))
+        return b"".join(map(self.pieces.__getitem__, self.pieces.pieces.findall(" " + word)))
 
 
-class Encoder(dict):
+class Encoder(Remembered):
     """Maps a piece of text to its ids, packed as little-endian 32-bit integers."""
 
     def __init__(self, spec: str):
@@ -190,13 +204,8 @@ class Encoder(dict):
         np.cumsum([len(spelled.get(i, b"")) for i in range(size)], out=self.offsets[1:])
         self.spelling = np.frombuffer(b"".join(spelled.get(i, b"") for i in range(size)), np.uint8)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        packed = self.merges.encode(piece.encode().decode("latin-1"))
-        if len(piece) < 64:
-            self[piece] = packed
-        return packed
+    def encoded(self, piece: str) -> bytes:
+        return self.merges.encode(piece.encode().decode("latin-1"))
 
     def encode(self, text: str) -> bytes:
         if self.split_added is None or not self.split_added.search(text):
@@ -244,8 +253,7 @@ class BpeCodec:
 
         def ids(texts: pa.Array) -> pa.Array:
             codec = held_in_worker(Encoder, spec.value)
-            packed = [codec.encode(t or "") for part in slices(texts) for t in part.to_pylist()]
-            return lists_of(np.frombuffer(b"".join(packed), "<i4"), [len(p) // 4 for p in packed])
+            return _joined([_encoded(codec, part) for part in slices(texts)], IDS)
 
         return F.arrow_udf(ids, "array<int>")(text)
 
@@ -255,9 +263,38 @@ class BpeCodec:
 
         def texts(lists: pa.Array) -> pa.Array:
             codec = held_in_worker(Encoder, spec.value)
-            values = lists.values.to_numpy(zero_copy_only=False)
-            offsets = lists.offsets.to_numpy()
-            return pa.array([codec.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)],
-                            type=pa.string())
+            return _joined([_decoded(codec, part) for part in slices(lists)], pa.string())
 
         return F.arrow_udf(texts, "string")(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """Column of structs: the token ids ``ids``, and ``text``, which they decode to.
+
+        ``decode`` of an encoded column gives the same, but Spark then encodes each text twice.
+        """
+        spec = self._spec
+
+        def both(texts: pa.Array) -> pa.Array:
+            codec = held_in_worker(Encoder, spec.value)
+            ids = [_encoded(codec, part) for part in slices(texts)]
+            back = [_decoded(codec, part) for part in ids]
+            return pa.StructArray.from_arrays([_joined(ids, IDS), _joined(back, pa.string())], ["ids", "text"])
+
+        return F.arrow_udf(both, "ids array<int>, text string")(text)
+
+
+IDS = pa.list_(pa.int32())
+
+
+def _encoded(codec: Encoder, texts: pa.Array) -> pa.Array:
+    packed = [codec.encode(t or "") for t in texts.to_pylist()]
+    return lists_of(np.frombuffer(b"".join(packed), "<i4"), [len(p) // 4 for p in packed])
+
+
+def _decoded(codec: Encoder, lists: pa.Array) -> pa.Array:
+    values, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    return pa.array([codec.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], type=pa.string())
+
+
+def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays(parts) if parts else pa.array([], type=kind)

@@ -34,10 +34,10 @@ def _fold(id_col: str = "doc_id") -> Column:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode the ids, with hashes of both results."""
     codec = BpeCodec(spark, _tokenizer("byte_bpe_50k.json"))
-    ids = _table(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = _table(spark, data_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shoplens.llm import bpe
 from shoplens.llm.bpe import BpeCodec, Encoder
 
 ODD = ["", " ", "<|endoftext|>a <|endoftext|><|endoftext|", "a" * 5000, "  \n\n  x ", "   é́", "日本語🙂🙂", "it's I'LL", "\x00\x1f"]
@@ -31,3 +32,28 @@ def test_columns_keep_rows_and_nulls(make_docs, spark, tokenizers):
     assert len(rows) == len(ODD) + 2
     assert all(r.back == (r.text or "") and (r.coded == []) == (not r.text) for r in rows)
     assert docs.limit(0).select(codec.encode(F.col("text"))).count() == 0
+
+
+def test_round_trip_encodes_once(make_docs, spark, tokenizers):
+    docs = make_docs([*enumerate(ODD), (99, None)])
+    codec = BpeCodec(spark, os.path.join(tokenizers, "byte_bpe_50k.json"))
+    coded = docs.select("text", codec.encode(F.col("text")).alias("ids"), codec.round_trip(F.col("text")).alias("coded"))
+    rows = coded.select("text", "ids", F.col("coded.ids").alias("same"), F.col("coded.text").alias("back")).collect()
+    assert len(rows) == len(ODD) + 1
+    assert all(r.same == r.ids and r.back == (r.text or "") for r in rows)
+    # The plan names each call once: one to encode, and one that does both.
+    plan = docs.select(codec.round_trip(F.col("text")).alias("c")).select("c.ids", "c.text")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("both(text") == 1
+
+
+def test_a_full_memory_keeps_what_is_asked_for(tokenizers, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 20)
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        codec = Encoder(f.read())
+    learnt = []
+    encoded = codec.words.encoded
+    codec.words.encoded = lambda word: learnt.append(word) or encoded(word)
+    for i in range(200):
+        codec.encode(f"a usual word{i}")
+        assert len(codec.words) + len(codec.words.older) <= 20
+    assert learnt.count("usual") == 1
