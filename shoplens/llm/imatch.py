@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.batches import lower_table, raw_texts, slices, word_codes
 
 SUBSETS = 64
+TOGETHER = 128  # texts whose fingerprints are taken at once
 TERM_BYTES = lower_table(lambda b: b >= 128 or chr(b).isalnum())
 
 
@@ -31,20 +32,33 @@ class Lexicon:
     def __init__(self, hashes: np.ndarray):
         self.hashes = np.sort(hashes)
 
-    def band_terms(self, text: bytes) -> np.ndarray:
-        """Sorted distinct hashes of a text's band terms; of all its terms if none is in the band."""
-        terms = term_hashes(text)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, terms), len(self.hashes) - 1)
-            inside = terms[self.hashes[at] == terms]
-            return inside if len(inside) else terms
-        return terms
-
-    def fingerprint(self, text: bytes) -> str:
-        """``level:hashes`` for two neighbouring subset densities, joined by ``|``."""
-        terms = self.band_terms(text)
-        level = max(0, round(math.log2(max(1, len(terms)))))
-        return "|".join(f"{k}:{_subset_hashes(terms, k)}" for k in (level, level + 1))
+    def band_terms(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the texts' distinct band terms one after the other, and how many each text has.
+
+        A text without a term in the band has all its terms.
+        """
+        found = [term_hashes(text) for text in texts]
+        terms, sizes = np.concatenate([np.zeros(0, np.uint64), *found]), np.array([len(f) for f in found], np.int64)
+        if not len(self.hashes):
+            return terms, sizes
+        text_of = np.repeat(np.arange(len(texts)), sizes)
+        inside = self.hashes[np.minimum(np.searchsorted(self.hashes, terms), len(self.hashes) - 1)] == terms
+        inside |= (np.bincount(text_of[inside], minlength=len(texts)) == 0)[text_of]
+        return terms[inside], np.bincount(text_of[inside], minlength=len(texts))
+
+    def fingerprints(self, texts: list[bytes]) -> list[str]:
+        """``level:hashes`` of each text for two neighbouring subset densities, joined by ``|``."""
+        terms, sizes = self.band_terms(texts)
+        text_of = np.repeat(np.arange(len(texts)), sizes)
+        levels = np.array([max(0, round(math.log2(max(1, n)))) for n in sizes.tolist()], np.int64)
+        marks: list[list[str]] = [[] for _ in texts]
+        for level in sorted({*levels.tolist(), *(levels + 1).tolist()}):
+            wanted = (levels == level) | (levels + 1 == level)
+            mine, place = wanted[text_of], np.cumsum(wanted) - 1
+            hashes = _subset_hashes(terms[mine], place[text_of[mine]], int(wanted.sum()), level)
+            for i, found in zip(np.flatnonzero(wanted).tolist(), hashes, strict=True):
+                marks[i].append(f"{level}:{found}")
+        return ["|".join(m) for m in marks]
 
 
 def term_hashes(text: bytes) -> np.ndarray:
@@ -58,19 +72,18 @@ def _mixed(x: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _subset_hashes(terms: np.ndarray, level: int) -> str:
-    """Four hex digits for each of 64 subsets that hold one term in ``2 ** level``."""
+def _subset_hashes(terms: np.ndarray, text_of: np.ndarray, texts: int, level: int) -> list[str]:
+    """For each text four hex digits for each of 64 subsets that hold one term in ``2 ** level``."""
     cells = 1 << level
-    out = np.zeros(SUBSETS, dtype=np.uint64)
+    out = np.zeros(texts * SUBSETS, dtype=np.uint64)
     for k in range(max(1, SUBSETS // cells)):
-        mixed = _mixed(terms, level * SUBSETS + k + 1)
-        cell = mixed & np.uint64(cells - 1)
-        inside = cell < SUBSETS
-        # Terms are sorted and distinct, so adding their codes hashes the sorted set.
-        np.add.at(out, (cell[inside] + np.uint64(k * cells)).astype(np.int64) % SUBSETS,
+        cell = _mixed(terms, level * SUBSETS + k + 1) & np.uint64(cells - 1)
+        inside = np.flatnonzero(cell < SUBSETS)
+        # A text's terms are distinct, so adding their codes hashes the set.
+        np.add.at(out, text_of[inside] * SUBSETS + (cell[inside].astype(np.int64) + k * cells) % SUBSETS,
                   _mixed(terms[inside], 7) | np.uint64(1))
-    folded = np.where(out == 0, 0, _mixed(out, 3) % np.uint64(65535) + np.uint64(1)).astype(">u2")
-    return folded.tobytes().hex()
+    digits = np.where(out == 0, 0, _mixed(out, 3) % np.uint64(65535) + np.uint64(1)).astype(">u2").tobytes().hex()
+    return [digits[at:at + 4 * SUBSETS] for at in range(0, len(digits), 4 * SUBSETS)]
 
 
 def likeness(a: str, b: str) -> float:
@@ -118,7 +131,8 @@ def fingerprints(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> D
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def make(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.fingerprint(t) for t in raw_texts(texts)], type=pa.string())
+        return pa.array([mark for part in slices(texts, TOGETHER) for mark in shared.value.fingerprints(raw_texts(part))],
+                        type=pa.string())
 
     return docs.withColumn("fingerprint", F.arrow_udf(make, "string")(F.col(text_col)))
 
@@ -164,18 +178,17 @@ def edit_resistance(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", t
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None  # the document before, which waits for its successor
         for batch in batches:
-            for part in slices(batch):
-                out = []
-                for at, doc, text, extra in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    mark = shared.value.fingerprint(text.encode())
+            for part in slices(batch, TOGETHER):
+                rows, pairs = list(zip(*(c.to_pylist() for c in part.columns), strict=True)), []
+                for (at, doc, text, extra), mark in zip(rows, shared.value.fingerprints([r[2].encode() for r in rows]), strict=True):
                     if before is not None and before[0] == at:
-                        _, old_doc, old, old_mark = before
-                        third = len(old) // 3
-                        edited = (old[:len(old) - third] + text[:third]).encode()
-                        edited_mark = shared.value.fingerprint(edited)
-                        out.append((old_doc, len(old), hashlib.sha256(edited).hexdigest(), old_mark, edited_mark,
-                                    likeness(old_mark, edited_mark), likeness(old_mark, mark)))
+                        third = len(before[2]) // 3
+                        pairs.append((*before[1:], mark, (before[2][:len(before[2]) - third] + text[:third]).encode()))
                     before = None if extra else (at, doc, text, mark)
+                edited_marks = shared.value.fingerprints([p[-1] for p in pairs])
+                out = [(doc, len(text), hashlib.sha256(edited).hexdigest(), mark, edited_mark,
+                        likeness(mark, edited_mark), likeness(mark, next_mark))
+                       for (doc, text, mark, next_mark, edited), edited_mark in zip(pairs, edited_marks, strict=True)]
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, type=t) for c, t in zip(zip(*out, strict=True), (

@@ -79,3 +79,14 @@ def test_toxicity_learns_from_all_ordinary_words(monkeypatch):
     monkeypatch.setattr(toxicity, "_dictionary", lambda samples, size: sizes.append(len(samples)) or b"plain nastyword " * 50)
     toxicity.fit([b"nastyword " * 5 + plain] * 30, [plain] * 1500, 0.3)
     assert sizes[1] == 1000 * 500
+
+
+def test_fingerprints_taken_together_equal_those_taken_alone():
+    """Random texts made up for the test, from none to hundreds of terms."""
+    draw = np.random.default_rng(8)
+    texts = [b"", b"the", b"unheard words"] + [" ".join(f"w{k}" for k in draw.integers(0, 900, n)).encode() for n in (1, 5, 40, 300, 41)]
+    for words in (b"", b" ".join(b"w%d" % k for k in range(0, 900, 2))):
+        lexicon = imatch.Lexicon(imatch.term_hashes(words))
+        together = lexicon.fingerprints(texts)
+        assert together == [lexicon.fingerprints([text])[0] for text in texts]
+        assert len({*together}) == len(texts)
