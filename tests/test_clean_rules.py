@@ -18,6 +18,11 @@ def test_only_whole_json_objects_have_attributes(spark):
     assert [r.m for r in rows] == [{"a": "x", "b": "null"}, None, None, None, None, None, None, {}]
 
 
+def test_attributes_are_parsed_once(spark):
+    parsed = spark.range(1).select(F.col("id").cast("string").alias("payload")).select(parse_attrs().alias("m"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_numbers_keep_their_json_text(spark):
     texts = {'{"a":1.50,"b":-0,"c":1e3}': {"a": "1.50", "b": "-0", "c": "1e3"},
              '{"a": {"b": 2.10, "c": ["3.0", 4.0]}, "d": "5.0"}': {"a": '{"b":2.10,"c":["3.0",4.0]}', "d": "5.0"},
