@@ -2,6 +2,8 @@
 
 The network reads word embeddings. The probability of a word is that of its class, given
 all words before it, times that of the word among the words of its class, given the same.
+A class is a Huffman tree: its words are told apart by a few choices between two branches,
+about as many as the word's share has bits, so that large classes cost little more than small ones.
 Classes come from the company that words keep, by clustering the documents in which they
 occur, and from how frequent they are, so that the common words are in small classes.
 
@@ -18,6 +20,7 @@ it is.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,10 +85,39 @@ class Words:
         self.class_of = np.concatenate([self.classes[order], CLASSES + np.arange(SPELLINGS)])
         self.first = np.searchsorted(self.classes[order], np.arange(CLASSES + 1))
         self.log_counts = np.log(self.counts[order]).astype(np.float32)
+        self._plant(self.counts[order].tolist())
         self.start = len(order) + SPELLINGS
         # As many words are taken to be unseen as were seen once, and one more; each counts as half a word.
         self.rare_share = -np.log10(self.rare[:, 0] + 0.5 * (self.rare[:, 1] + self.rare[:, 2] + 1))
 
+    def _plant(self, counts: list[int]) -> None:
+        """A Huffman tree for each class, and the way from its root to each word.
+
+        A class of n words has n - 1 forks, which are numbered like its words. ``odds`` holds the
+        logarithm of how much more frequent a fork's first branch is.
+        """
+        size = len(counts)
+        self.odds = np.zeros(size, np.float32)
+        above, side = np.full(2 * size, -1), np.zeros(2 * size, np.float32)  # of words, then of forks
+        for a, b in zip(self.first[:-1].tolist(), self.first[1:].tolist(), strict=True):
+            branches = [(counts[i], i) for i in range(a, b)]
+            heapq.heapify(branches)
+            for fork in range(a, b - 1):
+                (n, one), (m, other) = heapq.heappop(branches), branches[0]
+                heapq.heapreplace(branches, (n + m, size + fork))
+                above[[one, other]], side[one], side[other] = fork, 1, -1
+                self.odds[fork] = np.log(n / m)
+        ways, words, at = [], np.arange(size), np.arange(size)
+        while len(at):
+            words, at = words[above[at] >= 0], at[above[at] >= 0]
+            ways.append((words, above[at], side[at]))
+            at = size + above[at]
+        words, forks, sides = map(np.concatenate, zip(*ways, strict=True)) if ways else (np.zeros(0, int),) * 3
+        order = np.argsort(words, kind="stable")
+        self.forks, self.sides = forks[order].astype(np.uint16 if size <= 1 << 16 else np.int64), sides[order]
+        self.choices = np.bincount(words, minlength=size)
+        self.way = np.cumsum(self.choices) - self.choices
+
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position of each code, and whether it is there at all."""
         if not len(self.codes):
@@ -95,28 +127,44 @@ class Words:
 
     def read(self, text: bytes) -> np.ndarray:
         """Numbers of a text's tokens."""
+        return self.numbered(text, tokens(text))
+
+    def numbered(self, text: bytes, codes: np.ndarray) -> np.ndarray:
+        """The same from the text's ``tokens``."""
         found = len(self.codes) + spellings(text)
-        at, there = self.find(tokens(text))
+        at, there = self.find(codes)
         found[there] = self.numbers[at[there]]
         return found
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+def _rows(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return np.take(table, at, axis=0, mode="clip")
+
+
+def _row_sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of rows; two columns are added at a time."""
+    return np.add.reduceat(rows.view(np.complex64), starts, axis=0).view(np.float32)
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
 
 class Network:
-    """Gated recurrent unit over word embeddings, with a softmax over the next class and one over its words."""
+    """Gated recurrent unit over word embeddings, with a softmax over the next class and a tree of choices over its words."""
 
     SHAPES = ((COMPANY, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES + SPELLINGS), (CLASSES + SPELLINGS,))
     SIZE = sum(int(np.prod(shape)) for shape in SHAPES)
-    WIDTH = COMPANY + HIDDEN  # of a word's row: its embedding, and its weights as an outcome
+    WIDTH = COMPANY + HIDDEN  # of a row: a word's embedding, and the weights of the fork with its number
 
     def __init__(self, words: Words, rows: np.ndarray):
         """``rows`` has one row for each number in ``words``, and then the common weights."""
-        self.words, self.rows = words, rows.astype(np.float32)
-        self.embedding, self.outcome = self.rows[:words.start + 1, :COMPANY], self.rows[:words.start, COMPANY:]
-        self.weights = self.rows[words.start + 1:].reshape(-1)[:self.SIZE]
+        self.words = words
+        self.embedding = rows[:words.start + 1, :COMPANY].astype(np.float32, order="C")
+        self.outcome = rows[:words.start + 1, COMPANY:].astype(np.float32, order="C")
+        self.common = rows[words.start + 1:].astype(np.float32)
+        self.weights = self.common.reshape(-1)[:self.SIZE]
         self.parts, at = [], 0
         for shape in self.SHAPES:
             self.parts.append(self.weights[at:at + int(np.prod(shape))].reshape(shape))
@@ -124,9 +172,13 @@ class Network:
         self.mean, self.square, self.steps = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
         self.moved = np.ones((2, words.start + 1), np.float32)  # squared slopes so far of embeddings and outcomes
 
+    @property
+    def rows(self) -> np.ndarray:
+        return np.concatenate([np.concatenate([self.embedding, self.outcome], axis=1), self.common])
+
     @classmethod
     def fresh(cls, words: Words, company: np.ndarray) -> Network:
-        """Small random weights; the softmaxes start as plain frequencies, the embeddings as the words' company."""
+        """Small random weights; all shares start as plain frequencies, the embeddings as the words' company."""
         draw = np.random.default_rng(5)
         shares = np.bincount(words.classes, words.counts, minlength=CLASSES + SPELLINGS) + 0.01
         shares[CLASSES:] += words.rare[:, 0]
@@ -139,91 +191,117 @@ class Network:
         table[words.numbers, :COMPANY] = company / np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-9)
         return cls(words, np.concatenate([table, common]))
 
-    def forward(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
+    def forward(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """States after each step. ``read`` holds numbers of words as (steps, streams)."""
         into, hold, _, _ = self.parts
-        start = self.words.start
-        kept, states = [], np.empty((len(read), *state.shape), np.float32)
-        for t, x in enumerate(read):
-            state = state * (x != start)[:, None]
-            given, past = self.embedding[x] @ into, state @ hold
-            gates = _sigmoid(given[:, :2 * HIDDEN] + past[:, :2 * HIDDEN])
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(given[:, 2 * HIDDEN:] + reset * past[:, 2 * HIDDEN:])
-            kept.append((state, keep, reset, new, past[:, 2 * HIDDEN:]))
-            state = new + keep * (state - new)
-            states[t] = state
-        return states, kept
-
-    def log_shares(self, states: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the next class's probabilities."""
-        out = states.reshape(-1, HIDDEN) @ self.parts[2] + self.parts[3]
-        out -= out.max(axis=1, keepdims=True)
-        out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
-        return out
+        given = (_rows(self.embedding, read.ravel()) @ into).reshape(*read.shape, 3 * HIDDEN)
+        going = (read != self.words.start).astype(np.float32)[:, :, None]
+        begins = (going == 0).any(axis=(1, 2)).tolist()
+        states, before, new = (np.empty((*read.shape, HIDDEN), np.float32) for _ in range(3))
+        gates, past = np.empty((*read.shape, 2 * HIDDEN), np.float32), np.empty_like(given)
+        for t in range(len(read)):
+            state = np.multiply(state, going[t] if begins[t] else 1, out=before[t])
+            held = np.matmul(state, hold, out=past[t])
+            gate = np.add(given[t, :, :2 * HIDDEN], held[:, :2 * HIDDEN], out=gates[t])
+            gate *= 0.5
+            np.tanh(gate, out=gate)
+            gate *= 0.5
+            gate += 0.5
+            fresh = np.multiply(gate[:, HIDDEN:], held[:, 2 * HIDDEN:], out=new[t])
+            fresh += given[t, :, 2 * HIDDEN:]
+            np.tanh(fresh, out=fresh)
+            state = np.subtract(state, fresh, out=states[t])
+            state *= gate[:, :HIDDEN]
+            state += fresh
+        return states, (going, begins, before, gates[:, :, :HIDDEN], gates[:, :, HIDDEN:], new, past[:, :, 2 * HIDDEN:])
+
+    def backward(self, from_output: np.ndarray, kept: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """The loss's slopes by what the words gave to each step, and by the weights of the state."""
+        going, begins, before, keep, reset, new, past = kept
+        hold = np.ascontiguousarray(self.parts[1].T)
+        by_new, by_keep = (1 - keep) * (1 - new * new), (before - new) * keep * (1 - keep)
+        by_reset = by_new * past * reset * (1 - reset)
+        by_gate = np.concatenate([by_keep, by_reset, by_new * reset], axis=2).reshape(*keep.shape[:2], 3, HIDDEN)
+        back = np.zeros_like(before[0])
+        for t in range(len(before) - 1, -1, -1):
+            slope = np.add(from_output[t], back, out=from_output[t])
+            by_gate[t] *= slope[:, None]
+            back = slope * keep[t]
+            back += by_gate[t].reshape(-1, 3 * HIDDEN) @ hold
+            if begins[t]:
+                back *= going[t]
+        by_gate = by_gate.reshape(-1, 3 * HIDDEN)
+        d_hold = before.reshape(-1, HIDDEN).T @ by_gate
+        by_gate[:, 2 * HIDDEN:] = (from_output * by_new).reshape(-1, HIDDEN)
+        return by_gate, d_hold
+
+    def next_class(self, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Natural logarithm of each class's probability, and all classes' shares with the sums that they are of."""
+        out = states @ self.parts[2]
+        out += self.parts[3]
+        if (np.abs(self.parts[2]).sum(axis=0) + np.abs(self.parts[3])).max() > 80:  # else no exponential can overflow
+            out -= out.max(axis=1, keepdims=True)
+        found = out[np.arange(len(out)), classes]
+        np.exp(out, out=out)
+        sums = out @ np.ones(out.shape[1], np.float32)
+        return found - np.log(sums), out, sums
 
     def within(self, states: np.ndarray, numbers: np.ndarray, rate: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Natural logarithm of each frequent word's probability in its class, and the loss's slope by state.
 
-        With a ``rate``, the words' weights learn.
+        With a ``rate``, the weights of the forks on the words' ways learn.
         """
-        found, slopes = np.zeros(len(numbers), np.float32), np.zeros_like(states)
-        classes = self.words.class_of[numbers]
-        order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            mine, words = order[cuts[c]:cuts[c + 1]], slice(self.words.first[c], self.words.first[c + 1])
-            x, weights, at = states[mine], self.outcome[words], (np.arange(len(mine)), numbers[mine] - words.start)
-            out = x @ weights.T + self.words.log_counts[words]
-            out -= out.max(axis=1, keepdims=True)
-            found[mine] = out[at]
-            np.exp(out, out=out)
-            sums = out.sum(axis=1)
-            found[mine] -= np.log(sums)
-            if rate:
-                out /= sums[:, None]
-                out[at] -= 1
-                slopes[mine] = out @ weights
-                slope = out.T @ x
-                self.moved[1, words] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-                weights -= rate * slope / np.sqrt(self.moved[1, words])[:, None]
+        slopes, choices = np.zeros_like(states), self.words.choices[numbers]
+        ends = np.cumsum(choices)
+        asked = np.repeat(np.arange(len(numbers)), choices)
+        if not len(asked):
+            return np.zeros(len(numbers), np.float32), slopes
+        at = np.arange(len(asked)) + np.repeat(self.words.way[numbers] - ends + choices, choices)
+        forks, sides = self.words.forks[at], self.words.sides[at]
+        x, weights = _rows(states, asked), _rows(self.outcome, forks)
+        wrong = np.exp(np.clip(-sides * (np.einsum("ij,ij->i", x, weights) + self.words.odds[forks]), -80, 80))
+        found = -np.bincount(asked, np.log(1 + wrong), len(numbers)).astype(np.float32)
+        if rate:
+            slope = -sides * wrong / (1 + wrong)
+            weights *= slope[:, None]
+            some = np.flatnonzero(choices)
+            slopes[some] = _row_sums(weights, (ends - choices)[some])
+            order = np.argsort(forks, kind="stable")
+            starts = _runs(forks[order])
+            x = _rows(x, order)
+            x *= slope[order][:, None]
+            self._adapt(self.outcome, 1, forks[order[starts]], _row_sums(x, starts), rate)
         return found, slopes
 
+    def _adapt(self, table: np.ndarray, kind: int, at: np.ndarray, slope: np.ndarray, rate: float) -> None:
+        """Adagrad, with one rate for each row."""
+        moved = self.moved[kind, at] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+        self.moved[kind, at] = moved
+        table[at] -= slope * (rate / np.sqrt(moved))[:, None]
+
     def learn(self, read: np.ndarray, wanted: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
         """One window of truncated backpropagation; ``wanted`` is -1 where a stream has ended."""
         states, kept = self.forward(read, state)
-        into, hold, out, _ = self.parts
-        error = np.exp(self.log_shares(states))
+        last, flat_states = states[-1], states.reshape(-1, HIDDEN)
+        into, _, out, _ = self.parts
         flat, real = wanted.ravel(), (wanted.ravel() >= 0)
-        error[np.arange(len(flat)), self.words.class_of[np.maximum(flat, 0)]] -= 1
-        n = max(1, int(real.sum()))
-        error *= (real / n)[:, None].astype(np.float32)
-        flat_states = states.reshape(-1, HIDDEN)
+        classes = self.words.class_of[np.maximum(flat, 0)]
+        _, error, sums = self.next_class(flat_states, classes)
+        share = real.astype(np.float32) / max(1, int(real.sum()))
+        error *= (share / sums)[:, None]
+        error[np.arange(len(flat)), classes] -= share
         frequent = np.flatnonzero(real & (flat < len(self.words.codes)))
-        from_words = np.zeros_like(flat_states)
-        from_words[frequent] = self.within(flat_states[frequent], flat[frequent], 10 * rate)[1] / n
-        d_out, d_bias = flat_states.T @ error, error.sum(axis=0)
-        from_output = (error @ out.T + from_words).reshape(states.shape)
-        d_hold = np.zeros_like(hold)
-        back, given = np.zeros_like(state), np.empty((len(read), state.shape[0], 3 * HIDDEN), np.float32)
-        for t in range(len(read) - 1, -1, -1):
-            before, keep, reset, new, past = kept[t]
-            d = back + from_output[t]
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (before - new) * keep * (1 - keep)
-            d_reset = d_new * past * reset * (1 - reset)
-            given[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-            d_past = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            d_hold += before.T @ d_past
-            back = (d * keep + d_past @ hold.T) * (read[t] != self.words.start)[:, None]
-        given, order = given.reshape(-1, 3 * HIDDEN), np.argsort(read, axis=None, kind="stable")
-        d_into = self.embedding[read.ravel()].T @ given
-        used, starts = np.unique(read.ravel()[order], return_index=True)
-        slope = np.add.reduceat((given @ into.T)[order], starts, axis=0) * n
-        self.moved[0, used] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-        self.embedding[used] -= 10 * rate * slope / np.sqrt(self.moved[0, used])[:, None]
+        from_output = error @ out.T
+        from_output[frequent] += self.within(flat_states[frequent], flat[frequent], 10 * rate)[1] * share[frequent, None]
+        d_out, d_bias = flat_states.T @ error, np.ones(len(error), np.float32) @ error
+        given, d_hold = self.backward(from_output.reshape(states.shape), kept)
+        d_into = _rows(self.embedding, read.ravel()).T @ given
+        order = np.argsort(read, axis=None, kind="stable")
+        starts = _runs(read.ravel()[order])
+        slope = _row_sums(_rows(given @ into.T, order), starts) * max(1, int(real.sum()))
+        self._adapt(self.embedding, 0, read.ravel()[order[starts]], slope, 10 * rate)
         self._step(np.concatenate([g.ravel() for g in (d_into, d_hold, d_out, d_bias)]), rate)
-        return states[-1]
+        return last
 
     def _step(self, slope: np.ndarray, rate: float) -> None:
         """Adam."""
@@ -238,15 +316,13 @@ def in_streams(lengths: np.ndarray) -> tuple[list[list[int]], int]:
     """Spread documents over streams of about equal length, longest first."""
     total, longest = int(lengths.sum()), int(lengths.max())
     n = max(1, min(STREAMS, len(lengths), total // max(longest, WINDOW) + 1))
-    order = np.argsort(-lengths, kind="stable")
     streams: list[list[int]] = [[] for _ in range(n)]
-    filled = np.zeros(n, dtype=np.int64)
-    for start in range(0, len(order), n):
-        row = order[start:start + n]
-        for doc, s in zip(row, np.argsort(filled, kind="stable"), strict=False):
-            streams[s].append(int(doc))
-            filled[s] += lengths[doc]
-    return streams, int(filled.max())
+    filled = [(0, s) for s in range(n)]
+    for doc in np.argsort(-lengths, kind="stable").tolist():
+        steps, s = filled[0]
+        streams[s].append(doc)
+        heapq.heapreplace(filled, (steps + int(lengths[doc]), s))
+    return streams, max(filled)[0]
 
 
 def laid_out(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
@@ -305,7 +381,7 @@ def _scored(batch: pa.RecordBatch, network: Network) -> pa.RecordBatch:
     texts, rare, plain, model, frequent = [], [], np.zeros(batch.num_rows), np.zeros(batch.num_rows), []
     for i, text in enumerate(raw_texts(batch.column(2))):
         codes = tokens(text)
-        texts.append(words.read(text))
+        texts.append(words.numbered(text, codes))
         there = texts[-1] < len(words.codes)
         rare.append(codes[~there].view(np.int64))
         frequent.append(int(there.sum()))
@@ -318,8 +394,8 @@ def _scored(batch: pa.RecordBatch, network: Network) -> pa.RecordBatch:
     for t in range(0, len(read), steps):
         states, _ = network.forward(read[t:t + steps], state)
         state = states[-1]
-        log_shares, aim = network.log_shares(states), wanted[t:t + steps].ravel()
-        share = log_shares[np.arange(len(aim)), words.class_of[np.maximum(aim, 0)]]
+        aim = wanted[t:t + steps].ravel()
+        share = network.next_class(states.reshape(-1, HIDDEN), words.class_of[np.maximum(aim, 0)])[0]
         known = np.flatnonzero((aim >= 0) & (aim < len(words.codes)))
         share[known] += network.within(states.reshape(-1, HIDDEN)[known], aim[known])[0]
         found[t:t + steps] = share.reshape(-1, read.shape[1])
@@ -431,7 +507,7 @@ def _anchors(words: Words) -> np.ndarray:
 def _trained(texts: DataFrame, words: Words, weights: np.ndarray, rate: float) -> np.ndarray:
     """Train in every task from the same weights; returns the average by number of tokens.
 
-    Words that a task has not met count as unchanged there.
+    Rows that a task has not learned about count as unchanged there.
     """
     shared = texts.sparkSession.sparkContext.broadcast((words, weights))
     columns = [f"w{k}" for k in range(Network.WIDTH)]
@@ -439,7 +515,6 @@ def _trained(texts: DataFrame, words: Words, weights: np.ndarray, rate: float) -
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, start = shared.value
         network, seen = Network(known, start.copy()), 0
-        met = np.arange(len(start)) >= known.start
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -449,12 +524,11 @@ def _trained(texts: DataFrame, words: Words, weights: np.ndarray, rate: float) -
             steps = min(8 * WINDOW, max(WINDOW, 1024 // read.shape[1]))
             for t in range(0, len(read), steps):
                 state = network.learn(read[t:t + steps], wanted[t:t + steps], state, rate)
-            for some in numbers:
-                met[some] = True
-                seen += len(some)
+            seen += sum(map(len, numbers))
         if seen:
-            at = np.flatnonzero(met)
-            change = (network.rows[at] - start[at]) * np.float32(seen)
+            change = network.rows - start
+            at = np.flatnonzero(change.any(axis=1) | (np.arange(len(start)) == known.start))
+            change = change[at] * np.float32(seen)
             for part in range(0, len(at), 8192):
                 some = slice(part, part + 8192)
                 yield pa.RecordBatch.from_arrays(

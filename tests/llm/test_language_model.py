@@ -44,3 +44,46 @@ def test_every_word_has_a_class(model):
     """Words without parameters of their own are told apart by their spelling."""
     numbers = model.words.read("ab 12 unheardof É left".encode())
     assert len(set(numbers)) == 6 and (numbers[:4] >= len(model.words.codes)).all() and numbers[4] < len(model.words.codes)
+
+
+def test_a_word_takes_about_as_many_choices_as_its_share_has_bits():
+    """The work for a word follows how rare it is, not how many words its class has."""
+    counts = (1e6 / np.arange(1, 4001)).astype(np.int64)
+    words = gru_lm.Words(np.arange(4000, dtype=np.uint64), counts, np.zeros(4000, np.int64), int(counts.sum()), 4000,
+                         np.zeros((gru_lm.SPELLINGS, 3), np.int64))
+    share = counts / counts.sum()
+    assert (share * words.choices).sum() < 1 - (share * np.log2(share)).sum()
+    network = gru_lm.Network.fresh(words, np.ones((4000, gru_lm.COMPANY)))
+    network.outcome[:] = np.random.default_rng(2).normal(size=network.outcome.shape)
+    for state, near in ((0.0, share), (0.5, None)):
+        found = np.exp(network.within(np.full((4000, gru_lm.HIDDEN), state, np.float32), np.arange(4000))[0].astype(float))
+        assert found.sum() == pytest.approx(1, abs=1e-4)
+        assert near is None or found == pytest.approx(near, rel=1e-3)
+
+
+def test_slopes_agree_with_small_changes_of_the_weights():
+    """The slope of the loss by each common weight, against the difference that moving it makes."""
+    draw = np.random.default_rng(3)
+    words = gru_lm.Words(np.arange(50, dtype=np.uint64), draw.integers(2, 90, 50), draw.integers(0, 3, 50), 2000, 50,
+                         np.ones((gru_lm.SPELLINGS, 3), np.int64))
+    network = gru_lm.Network.fresh(words, draw.normal(size=(50, gru_lm.COMPANY)))
+    read, wanted = draw.integers(0, words.start + 1, (6, 8)), draw.integers(0, words.start, (6, 8))
+    start, slopes = np.zeros((8, gru_lm.HIDDEN), np.float32), []
+    network._step = lambda slope, rate: slopes.append(slope)
+
+    def loss():
+        states = network.forward(read, start)[0].reshape(-1, gru_lm.HIDDEN)
+        aim = wanted.ravel()
+        known = aim < 50
+        found = network.next_class(states, words.class_of[aim])[0].astype(float)
+        found[known] += network.within(states[known], aim[known])[0]
+        return -found.mean()
+
+    network.learn(read, wanted, start, 0.0)
+    for at in draw.integers(0, network.SIZE, 40):
+        kept = network.weights[at]
+        network.weights[at] = kept + 0.02
+        more = loss()
+        network.weights[at] = kept - 0.02
+        assert (more - loss()) / 0.04 == pytest.approx(slopes[0][at], abs=2e-4, rel=0.02)
+        network.weights[at] = kept
