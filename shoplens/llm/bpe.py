@@ -20,6 +20,7 @@ import json
 import math
 import re
 import struct
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -240,7 +241,8 @@ class BpeCodec:
     ``tokenizer_file`` is read once where the job is planned (a vocabulary file has a
     few MB at most) and broadcast, so executors need no copy of it. Null texts encode
     as empty lists and null lists decode as empty texts. The strings of the file's
-    added tokens become those tokens' ids wherever they stand in a text.
+    added tokens become those tokens' ids wherever they stand in a text. Results leave a
+    task a few hundred rows at a time, so long texts do not add up in memory.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
@@ -251,9 +253,11 @@ class BpeCodec:
         """Column of token ids (array of int)."""
         spec = self._spec
 
-        def ids(texts: pa.Array) -> pa.Array:
+        def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = held_in_worker(Encoder, spec.value)
-            return _joined([_encoded(codec, part) for part in slices(texts)], IDS)
+            for texts in batches:
+                for part in slices(texts):
+                    yield _encoded(codec, part)
 
         return F.arrow_udf(ids, "array<int>")(text)
 
@@ -261,31 +265,31 @@ class BpeCodec:
         """Column of texts."""
         spec = self._spec
 
-        def texts(lists: pa.Array) -> pa.Array:
+        def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = held_in_worker(Encoder, spec.value)
-            return _joined([_decoded(codec, part) for part in slices(lists)], pa.string())
+            for lists in batches:
+                for part in slices(lists):
+                    yield _decoded(codec, part)
 
         return F.arrow_udf(texts, "string")(ids)
 
     def round_trip(self, text: Column) -> Column:
         """Column of structs: the token ids ``ids``, and ``text``, which they decode to.
 
-        ``decode`` of an encoded column gives the same, but Spark then encodes each text twice.
+        ``decode`` of an encoded column gives the same, but the ids then travel to Python again.
         """
         spec = self._spec
 
-        def both(texts: pa.Array) -> pa.Array:
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = held_in_worker(Encoder, spec.value)
-            ids = [_encoded(codec, part) for part in slices(texts)]
-            back = [_decoded(codec, part) for part in ids]
-            return pa.StructArray.from_arrays([_joined(ids, IDS), _joined(back, pa.string())], ["ids", "text"])
+            for texts in batches:
+                for part in slices(texts):
+                    ids = _encoded(codec, part)
+                    yield pa.StructArray.from_arrays([ids, _decoded(codec, ids)], ["ids", "text"])
 
         return F.arrow_udf(both, "ids array<int>, text string")(text)
 
 
-IDS = pa.list_(pa.int32())
-
-
 def _encoded(codec: Encoder, texts: pa.Array) -> pa.Array:
     packed = [codec.encode(t or "") for t in texts.to_pylist()]
     return lists_of(np.frombuffer(b"".join(packed), "<i4"), [len(p) // 4 for p in packed])
@@ -294,7 +298,3 @@ def _encoded(codec: Encoder, texts: pa.Array) -> pa.Array:
 def _decoded(codec: Encoder, lists: pa.Array) -> pa.Array:
     values, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
     return pa.array([codec.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], type=pa.string())
-
-
-def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
-    return pa.concat_arrays(parts) if parts else pa.array([], type=kind)

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -57,3 +58,20 @@ def test_a_full_memory_keeps_what_is_asked_for(tokenizers, monkeypatch):
         codec.encode(f"a usual word{i}")
         assert len(codec.words) + len(codec.words.older) <= 20
     assert learnt.count("usual") == 1
+
+
+def test_results_leave_a_few_hundred_rows_at_a_time(spark, tokenizers, monkeypatch):
+    monkeypatch.setattr(bpe.F, "arrow_udf", lambda function, kind: lambda column: function)
+    codec = BpeCodec(spark, os.path.join(tokenizers, "byte_bpe_50k.json"))
+    asked = []
+
+    def batches():
+        for k in range(2):
+            asked.append(k)
+            yield pa.array([f"text {i}" for i in range(1500)])
+
+    for call in (codec.encode, codec.round_trip):
+        asked.clear()
+        found = call("text")(batches())
+        assert len(next(found)) <= 512 and asked == [0]
+        assert sum(map(len, found)) > 2400
